@@ -84,3 +84,30 @@ def py_split_ready(text: Column) -> Column:
 def hours_between(later: Column, earlier: Column) -> Column:
     """Exact hours from ``earlier`` to ``later`` as a double."""
     return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(3_600_000_000.0)
+
+
+def relative_age_hours(updated_text: Column, posted_date: Column, as_of: Column) -> Column:
+    """Estimated age in hours from a relative-age text and a posting date.
+
+    The first of: ``N hour(s)`` gives N; ``N day(s)`` gives 24N; any text
+    containing ``hour`` gives 1; otherwise the hours from midnight UTC of the
+    ``Month D, YYYY`` posting date to ``as_of``, floored at 0; else null.
+    ``1 day 3 hours`` is 3 (hours are looked for first); ``30 minutes``
+    falls through to the date.
+    """
+    text = F.coalesce(updated_text, F.lit(""))
+    hours = F.regexp_extract(text, "(?i)([0-9]+)\\s+hour", 1)
+    days = F.regexp_extract(text, "(?i)([0-9]+)\\s+day", 1)
+    posted = month_day_year(posted_date)
+    from_date = F.greatest(hours_between(as_of, posted), F.lit(0.0))
+    return (
+        F.when(hours != "", hours.try_cast("double"))
+        .when(days != "", days.try_cast("double") * 24.0)
+        .when(F.lower(text).contains("hour"), F.lit(1.0))
+        .when(posted.isNotNull(), from_date)
+    )
+
+
+def minus_hours(ts: Column, hours: Column) -> Column:
+    """``ts - hours`` at microsecond precision."""
+    return F.timestamp_micros(F.unix_micros(ts) - F.round(hours * 3_600_000_000).cast("long"))

@@ -24,6 +24,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
 from ..functions import rules
 from ..functions.text import normalize_title
@@ -68,7 +69,7 @@ def title_dictionary(titles: DataFrame) -> DataFrame:
     return norm.groupBy("title_norm").agg(F.count(F.lit(1)).alias("n"))
 
 
-@F.pandas_udf("int")
+@F.pandas_udf(IntegerType())
 def matching_characters(terms: pd.Series, titles: pd.Series) -> pd.Series:
     """Ratcliff/Obershelp matching-character count with the term first."""
     from difflib import SequenceMatcher

@@ -10,12 +10,14 @@ the arrival-order columns used to de-duplicate across providers.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import rules
 from ..functions.text import iso_utc
-from ..operators.records import POSTING_COLUMNS, conform_postings, dedupe_by_url
+from ..functions.times import epoch_instant, hours_between, minus_hours, month_day_year, parse_instant, relative_age_hours
+from ..operators import details, paging
+from ..operators.records import POSTING_COLUMNS, conform_postings, dedupe_by_url, keep_first
 from ..operators.screening import (
     experience_gate,
     recency_filter,
@@ -25,7 +27,8 @@ from ..operators.screening import (
     with_description,
     with_times,
 )
-from ..sources import ingest
+from ..sources import ingest, registry
+from ..sources.landing import first_landings, provider_responses
 
 # Arrival order inside one provider's output.
 ORDER = ["board", "query_rank", "page", "pos", "response_id"]
@@ -98,3 +101,203 @@ def ashby_scan(responses: DataFrame, windows: DataFrame, vocab: DataFrame, usa_v
         F.col("published_raw").alias("original_published_at"),
     )
     return _finish(c, ["board"])
+
+
+def smartrecruiters_scan(responses: DataFrame, windows: DataFrame, vocab: DataFrame,
+                         usa_vocabulary: str = "base") -> DataFrame:
+    """SmartRecruiters boards plus detail pages to early-career postings.
+
+    Detail pages are joined only after the cheap screens; a posting with no
+    usable detail keeps an empty description, which passes the experience
+    screens.
+    """
+    c = _board_scan(ingest.ingest_smartrecruiters(responses), windows, vocab, "smartrecruiters", usa_vocabulary)
+    c = details.detail_join_optional(c.drop("description_html"), details.smartrecruiters_details(responses))
+    c = with_times(experience_gate(with_description(c)))
+    c = c.select(
+        "*",
+        F.concat(F.lit("smartrecruiters:"), F.col("board")).alias("source"),
+        F.col("updated_raw").alias("posted_at"),
+        repost_flag(F.col("updated_ts"), F.col("published_ts")).alias("is_reposted"),
+        F.col("published_raw").alias("original_published_at"),
+    )
+    return _finish(c, ["board"])
+
+
+def smartrecruiters_worklist(responses: DataFrame, windows: DataFrame, vocab: DataFrame,
+                             usa_vocabulary: str = "base") -> DataFrame:
+    """Detail URLs still needed by SmartRecruiters candidates that passed the cheap screens."""
+    c = _board_scan(ingest.ingest_smartrecruiters(responses), windows, vocab, "smartrecruiters", usa_vocabulary)
+    needed = c.filter(F.col("detail_url").isNotNull()).select(
+        "run_id", F.lit("smartrecruiters").alias("provider"), "board", "detail_url"
+    )
+    have = details.smartrecruiters_details(responses).filter("detail_ok").select("run_id", "detail_url")
+    return needed.join(have, ["run_id", "detail_url"], "left_anti").dropDuplicates(["run_id", "detail_url"])
+
+
+def recency_filter_label(cands: DataFrame, hours: Column) -> DataFrame:
+    """Workday posted labels: windows up to 24 h keep labels containing ``today``; wider keep all."""
+    today = F.coalesce(F.lower(F.col("updated_raw")).contains("today"), F.lit(False))
+    return cands.filter((hours > 24) | today)
+
+
+def _workday_screen(cands: DataFrame, windows: DataFrame, vocab: DataFrame, usa_vocabulary: str) -> DataFrame:
+    c = _with_window(cands, windows)
+    c = recency_filter_label(c, F.col("hours"))
+    c = region_classify(c)
+    return role_gate(c, vocab, usa_vocabulary)
+
+
+def _workday_finish(c: DataFrame, responses: DataFrame, source: Column, scope: list[str]) -> DataFrame:
+    c = details.detail_join_required(c.drop("description_html"), details.workday_details(responses))
+    c = experience_gate(with_description(c, "detail_html"))
+    c = c.select(
+        "*",
+        source.alias("source"),
+        F.col("updated_raw").alias("posted_at"),
+        F.lit(False).alias("is_reposted"),
+        F.lit(None).cast("string").alias("original_published_at"),
+    )
+    return _finish(c, scope)
+
+
+def kept_workday_pages(responses: DataFrame) -> DataFrame:
+    """Feed list pages a sequential pager would have read (see :mod:`paging`)."""
+    return paging.page_prefix_complete(paging.workday_pages(responses))
+
+
+def workday_feed_scan(responses: DataFrame, feed_entries: DataFrame, windows: DataFrame, vocab: DataFrame,
+                      usa_vocabulary: str = "base") -> DataFrame:
+    """Career-site feeds to postings, de-duplicated across all feeds of a run."""
+    feeds = registry.resolve_feeds(registry.feed_registry_expand(feed_entries))
+    cands = ingest.ingest_workday(responses, feeds)
+    cands = cands.join(kept_workday_pages(responses), ["run_id", "board", "page", "response_id"], "left_semi")
+    c = _workday_screen(cands, windows, vocab, usa_vocabulary)
+    source = F.concat(F.lit("workday:"), F.col("tenant"), F.lit("/"), F.col("site"))
+    return _workday_finish(c, responses, source, [])
+
+
+def workday_tenant_scan(responses: DataFrame, windows: DataFrame, vocab: DataFrame,
+                        usa_vocabulary: str = "base") -> DataFrame:
+    """Workday responses keyed by ``tenant[/site]`` to postings, de-duplicated per board."""
+    c = _workday_screen(ingest.ingest_workday_tenant(responses), windows, vocab, usa_vocabulary)
+    return _workday_finish(c, responses, F.concat(F.lit("workday:"), F.col("tenant")), ["board"])
+
+
+def _amazon_screened(responses: DataFrame, windows: DataFrame, vocab: DataFrame) -> DataFrame:
+    """Amazon candidates passing recency (by estimated age), region and role."""
+    c = _with_window(ingest.ingest_amazon(responses), windows)
+    c = c.withColumn("age_hours", relative_age_hours(F.col("updated_raw"), F.col("published_raw"), F.col("as_of")))
+    c = c.filter(F.col("age_hours").isNull() | (F.col("age_hours") <= F.col("hours")))
+    c = region_classify(c)
+    return role_gate(c, vocab, "extended")
+
+
+def amazon_fresh_pages(responses: DataFrame, windows: DataFrame, vocab: DataFrame) -> DataFrame:
+    """Pages per search term kept by the freshness stop rule."""
+    landed = first_landings(provider_responses(responses, "amazon"))
+    pages = landed.select("run_id", "query_rank", "page").dropDuplicates()
+    fresh = _amazon_screened(responses, windows, vocab).select("run_id", "query_rank", "page").distinct()
+    flags = pages.join(fresh.withColumn("fresh", F.lit(True)), ["run_id", "query_rank", "page"], "left")
+    flags = flags.withColumn("fresh", F.coalesce(F.col("fresh"), F.lit(False)))
+    return paging.page_prefix_fresh(flags)
+
+
+def amazon_scan(responses: DataFrame, windows: DataFrame, vocab: DataFrame) -> DataFrame:
+    """Amazon search pages to fresh postings, de-duplicated across all terms, 48-hour reposts."""
+    c = _amazon_screened(responses, windows, vocab)
+    c = c.join(amazon_fresh_pages(responses, windows, vocab), ["run_id", "query_rank", "page"], "left_semi")
+    c = experience_gate(with_description(c))
+    posted_est = minus_hours(F.col("as_of"), F.col("age_hours"))
+    published = month_day_year(F.col("published_raw"))
+    c = c.select(
+        "*",
+        F.lit("amazon").alias("source"),
+        F.when(F.col("age_hours").isNotNull(), iso_utc(posted_est))
+        .otherwise(F.coalesce(F.col("published_raw"), F.lit("")))
+        .alias("posted_at"),
+        repost_flag(posted_est, published, rules.SEARCH_REPOST_HOURS).alias("is_reposted"),
+        F.coalesce(F.col("published_raw"), F.lit("")).alias("original_published_at"),
+    )
+    return _finish(c, ["board"])
+
+
+def google_scan(responses: DataFrame, windows: DataFrame, vocab: DataFrame) -> DataFrame:
+    """Google results pages to fresh postings, de-duplicated across terms, 48-hour reposts."""
+    cands = ingest.ingest_google(responses)
+    active = F.coalesce(F.when(F.col("updated_raw") != "0", F.col("updated_raw")),
+                        F.when(F.col("published_raw") != "0", F.col("published_raw")))
+    c = recency_filter(_with_window(cands.withColumn("active_raw", active), windows), "google", F.col("active_raw"))
+    c = region_classify(c)
+    c = role_gate(c, vocab, "extended")
+    c = experience_gate(with_description(c))
+    active_ts = epoch_instant(F.col("active_raw"))
+    published_ts = epoch_instant(F.col("published_raw"))
+    both = F.col("updated_raw").isNotNull() & F.col("published_raw").isNotNull()
+    c = c.select(
+        "*",
+        F.lit("google").alias("source"),
+        iso_utc(active_ts).alias("posted_at"),
+        F.when(both, repost_flag(active_ts, published_ts, rules.SEARCH_REPOST_HOURS)).otherwise(F.lit(False))
+        .alias("is_reposted"),
+        F.when(both, iso_utc(published_ts)).otherwise(F.lit("")).alias("original_published_at"),
+    )
+    return _finish(c, ["board"])
+
+
+def meta_hits(responses: DataFrame, offices: DataFrame, vocab: DataFrame) -> DataFrame:
+    """Search hits passing the title and office tests, first hit per id: ``run_id, id, title, query_rank``."""
+    hits = ingest.ingest_meta_search(responses).withColumn("region", F.lit("USA"))
+    hits = role_gate(hits, vocab, "extended", india=False)
+    hits = details.office_semi_join(hits, offices)
+    hits = hits.filter(F.coalesce(F.col("id"), F.lit("")) != "")
+    first = keep_first(hits, ["run_id", "id"], ["query_rank", "pos", "response_id"])
+    return first.select("run_id", "id", "title", "query_rank", "pos", "response_id")
+
+
+def iso_keep_offset(raw: Column, ts: Column) -> Column:
+    """ISO text keeping its own offset (``Z`` written ``+00:00``); other forms re-rendered in UTC."""
+    canonical = raw.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]{6})?([+-][0-9]{2}:[0-9]{2}|Z)$")
+    return F.when(canonical, F.regexp_replace(raw, "Z$", "+00:00")).otherwise(iso_utc(ts))
+
+
+def meta_scan(responses: DataFrame, windows: DataFrame, vocab: DataFrame, offices: DataFrame) -> DataFrame:
+    """Meta search hits and JSON-LD detail pages to fresh postings at US offices."""
+    hits = meta_hits(responses, offices, vocab).withColumnRenamed("title", "search_title")
+    docs = ingest.ingest_jsonld(responses).filter("ok").drop("request_url")
+    docs = keep_first(docs, ["run_id", "id"], ["id"])
+    c = _with_window(hits.join(docs, ["run_id", "id"], "inner"), windows)
+    posted = parse_instant(F.col("date_posted"))
+    valid = parse_instant(F.col("valid_through"))
+    c = c.withColumn("posted_ts", posted["ts"]).withColumn("valid_ts", valid["ts"])
+    c = c.filter(F.col("posted_ts") >= minus_hours(F.col("as_of"), F.col("hours")))
+    html = F.concat(F.coalesce(F.col("description"), F.lit("")), F.lit(" "),
+                    F.coalesce(F.col("qualifications"), F.lit("")))
+    c = c.withColumn("description_html", html).drop("description")
+    c = experience_gate(with_description(c), india_rule=False)
+    gap_days = F.floor(hours_between(F.col("valid_ts"), F.col("posted_ts")) / 24)
+    horizon = minus_hours(F.col("as_of"), F.lit(-24.0 * 60))
+    reposted = F.coalesce((gap_days > 90) & (F.col("valid_ts") < horizon), F.lit(False))
+    posted_iso = iso_keep_offset(F.col("date_posted"), F.col("posted_ts"))
+    c = c.select(
+        "run_id",
+        F.lit("meta").alias("board"),
+        F.coalesce(F.when(F.col("title") != "", F.col("title")), F.col("search_title"), F.lit("")).alias("title"),
+        F.coalesce(F.when(F.col("company") != "", F.col("company")), F.lit("Meta")).alias("company"),
+        "location",
+        F.concat(F.lit(rules.META_JOBS_BASE + "/"), F.col("id"), F.lit("/")).alias("url"),
+        "description",
+        F.lit("meta").alias("source"),
+        posted_iso.alias("posted_at"),
+        F.array(F.coalesce(F.when(F.col("employment_type") != "", F.col("employment_type")),
+                           F.lit("Engineering"))).alias("tags"),
+        reposted.alias("is_reposted"),
+        posted_iso.alias("original_published_at"),
+        F.lit("USA").alias("region"),
+        "query_rank",
+        F.lit(None).cast("int").alias("page"),
+        "pos",
+        "response_id",
+    )
+    postings, _ = conform_postings(c, keep=["query_rank", "page", "pos", "response_id"])
+    return postings.select(*POSTING_COLUMNS, "query_rank", "page", "pos", "response_id")
