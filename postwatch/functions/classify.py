@@ -7,8 +7,6 @@ boundaries, so the known false positives (``Indianapolis`` is India,
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,9 +14,18 @@ from . import rules
 from .text import normalize_title, py_strip
 
 
+def any_substring_regex(needles: list[str]) -> str:
+    """A Java regex matching wherever any of ``needles`` occurs literally."""
+    return "|".join(f"\\Q{n}\\E" for n in needles)
+
+
 def contains_any(col: Column, needles: list[str]) -> Column:
-    """True when ``col`` contains any of ``needles`` as a substring."""
-    return reduce(lambda acc, n: acc | col.contains(n), needles[1:], col.contains(needles[0]))
+    """True when ``col`` contains any of ``needles`` as a substring (null stays null).
+
+    One regex test instead of a chain of ``contains`` calls keeps the
+    expression tree small, which matters for plan analysis time.
+    """
+    return col.rlike(any_substring_regex(needles))
 
 
 def target_region(location: Column) -> Column:

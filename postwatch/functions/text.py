@@ -68,11 +68,14 @@ def _codepoint_char(code: Column) -> Column:
     return F.when(valid, F.decode(utf32, "UTF-32")).otherwise(F.lit("�"))
 
 
+def _sql_string(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def _entity_map() -> Column:
-    args = []
-    for name, char in NAMED_ENTITIES.items():
-        args += [F.lit(name), F.lit(char)]
-    return F.create_map(*args)
+    """The named references as one map literal (a single expression)."""
+    pairs = ", ".join(f"{_sql_string(k)}, {_sql_string(v)}" for k, v in NAMED_ENTITIES.items())
+    return F.expr(f"map({pairs})")
 
 
 def decode_entities(col: Column) -> Column:

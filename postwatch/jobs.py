@@ -666,7 +666,7 @@ def detail_worklist(spark: SparkSession, data_dir: str, hours: float = 1.0) -> D
     meta_needed = hits.select("run_id", F.lit("meta").alias("provider"), F.lit("meta").alias("board"),
                               "detail_url").join(details.meta_details(r), ["run_id", "detail_url"], "left_anti")
     out = sr.unionByName(wd_needed).unionByName(meta_needed)
-    return out.dropDuplicates(["run_id", "detail_url"])
+    return out.dropDuplicates(["run_id", "detail_url"]).select("run_id", "provider", "board", "detail_url")
 
 
 def dedupe_by_url_job(spark: SparkSession, data_dir: str, hours: float = 1.0) -> DataFrame:

@@ -48,6 +48,21 @@ def conform_postings(df: DataFrame, keep: list[str] | None = None) -> tuple[Data
     return postings, rejects
 
 
+def compute_once(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add ``columns`` so that later steps read their values instead of re-deriving them.
+
+    A filter over a plain ``withColumn`` is pushed below it with the column's
+    expression substituted into every reference, so an expensive expression
+    (HTML to text, timestamp parsing) tested by several predicates would be
+    evaluated once per reference. Columns added through a one-row generator
+    are values of the generator's output, which filters cannot be pushed
+    through; the generator runs inside whole-stage code generation and
+    neither adds nor drops rows.
+    """
+    packed = F.struct(*[expr.alias(name) for name, expr in columns.items()])
+    return df.select("*", F.inline(F.array(packed)))
+
+
 def url_dedup_key(url: Column, company: Column, title: Column, location: Column) -> Column:
     """The URL when non-empty, else ``company:title:location``."""
     fallback = F.concat_ws(":", F.coalesce(company, F.lit("")), F.coalesce(title, F.lit("")),

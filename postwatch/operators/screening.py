@@ -17,6 +17,7 @@ from ..functions.experience import passes_default_gate, passes_india_years
 from ..functions.text import html_to_text, normalize_title
 from ..functions.times import hours_between, parse_instant
 from .matching import title_matches
+from .records import compute_once
 
 # How each provider treats a missing or unreadable active time.
 MISSING_KEEP = {"amazon"}
@@ -39,16 +40,13 @@ def cutoff(as_of: Column, hours: Column) -> Column:
 
 def with_times(cands: DataFrame) -> DataFrame:
     """Add parsed ``updated_ts/status`` and ``published_ts/status``."""
-    up = parse_instant(F.col("updated_raw"))
-    pub = parse_instant(F.col("published_raw"))
-    return (
-        cands.withColumn("_u", up)
-        .withColumn("_p", pub)
-        .withColumn("updated_ts", F.col("_u.ts"))
-        .withColumn("updated_status", F.col("_u.status"))
-        .withColumn("published_ts", F.col("_p.ts"))
-        .withColumn("published_status", F.col("_p.status"))
-        .drop("_u", "_p")
+    parsed = compute_once(cands, _u=parse_instant(F.col("updated_raw")), _p=parse_instant(F.col("published_raw")))
+    return parsed.select(
+        *[c for c in cands.columns if c not in ("updated_ts", "updated_status", "published_ts", "published_status")],
+        F.col("_u.ts").alias("updated_ts"),
+        F.col("_u.status").alias("updated_status"),
+        F.col("_p.ts").alias("published_ts"),
+        F.col("_p.status").alias("published_status"),
     )
 
 
@@ -63,7 +61,7 @@ def recency_filter(cands: DataFrame, provider: str, active_raw: Column | None =
     """
     raw = active_raw if active_raw is not None else F.col("updated_raw")
     parsed = parse_instant(raw)
-    df = cands.withColumn("_a", parsed)
+    df = compute_once(cands, _a=parsed)
     ts, status = F.col("_a.ts"), F.col("_a.status")
     fresh = ts >= cutoff(F.col("as_of"), F.col("hours"))
     keep = (
@@ -81,7 +79,7 @@ def recency_filter(cands: DataFrame, provider: str, active_raw: Column | None =
 
 def region_classify(cands: DataFrame, drop_unknown: bool = True) -> DataFrame:
     """Add ``region`` (``INDIA``, ``USA`` or null); filtering jobs drop null."""
-    out = cands.withColumn("region", target_region(F.col("location")))
+    out = compute_once(cands.drop("region"), region=target_region(F.col("location")))
     return out.filter(F.col("region").isNotNull()) if drop_unknown else out
 
 
@@ -114,7 +112,7 @@ def role_gate(cands: DataFrame, vocab: DataFrame, usa_vocabulary: str = "base",
 
 def with_description(cands: DataFrame, html_col: str = "description_html") -> DataFrame:
     """Add the plain-text ``description`` of ``html_col``."""
-    return cands.withColumn("description", html_to_text(F.col(html_col)))
+    return compute_once(cands.drop("description"), description=html_to_text(F.col(html_col)))
 
 
 def experience_ok(description: Column, region: Column, title: Column, india_rule: bool = True) -> Column:
