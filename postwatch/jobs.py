@@ -134,29 +134,35 @@ def meta_scan(spark: SparkSession, data_dir: str, hours: float = 1.0) -> DataFra
 # ---------------------------------------------------------------- flagship and reports
 
 
-def _fresh(t: Tables) -> DataFrame:
-    return flagship.fresh_postings(t.responses, t.scan_runs, _vocab(t), t.feed_entries, t.offices,
-                                   t.registry_lines)
+def _union(t: Tables) -> DataFrame:
+    return flagship.scan_union(t.responses, t.scan_runs, _vocab(t), t.feed_entries, t.offices, t.registry_lines)
+
+
+def _fresh(t: Tables, union: DataFrame | None = None) -> DataFrame:
+    return flagship.unique_postings(union if union is not None else _union(t))
 
 
 def fresh_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly job over every run: unique postings routed to USA and India.
 
-    Writes the JSON snapshot, one output per channel, board status, run
-    summary and the digest outbox, and records the processed runs last.
+    The provider scans run once: their union is written to the shared folder
+    and every output (JSON snapshot, one output per channel, board status,
+    run summary, digest outbox) is derived from the stored copy. The
+    processed runs are recorded last.
     """
     t = _tables(spark, data_dir)
     base = output_dir(spark, "fresh_postings")
     windows = flagship.scan_windows(t.scan_runs)
-    outputs = flagship.provider_scans(t.responses, windows, _vocab(t), t.feed_entries, t.offices,
-                                      flagship.registry_boards(t.registry_lines))
-    unique = dedupe_by_identity(flagship.union_providers(outputs), flagship.ORDER)
+    union_path = os.path.join(base, "union")
+    flagship.scan_union(t.responses, t.scan_runs, _vocab(t), t.feed_entries, t.offices, t.registry_lines,
+                        windows).write.mode("overwrite").parquet(union_path)
+    union = spark.read.parquet(union_path)
     full_path = os.path.join(base, "ordered")
-    unique.write.mode("overwrite").parquet(full_path)
+    flagship.unique_postings(union).write.mode("overwrite").parquet(full_path)
     stored = spark.read.parquet(full_path)
     writers.write_json_snapshot(stored, os.path.join(base, "postings.json"))
     writers.write_channels(stored, os.path.join(base, "channels"))
-    status = flagship.board_run_status(t.responses, flagship.token_postings(outputs))
+    status = flagship.board_run_status(t.responses, flagship.token_postings(union))
     status.write.mode("overwrite").parquet(os.path.join(base, "board_run_status"))
     summary = flagship.run_summary(t.responses, stored, spark.read.parquet(os.path.join(base, "board_run_status")))
     summary.write.mode("overwrite").parquet(os.path.join(base, "run_summary"))
@@ -169,10 +175,7 @@ def fresh_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 def union_providers(spark: SparkSession, data_dir: str) -> DataFrame:
     """All eight provider scans' postings per run, with provider order kept."""
     t = _tables(spark, data_dir)
-    windows = flagship.scan_windows(t.scan_runs)
-    outputs = flagship.provider_scans(t.responses, windows, _vocab(t), t.feed_entries, t.offices,
-                                      flagship.registry_boards(t.registry_lines))
-    return flagship.union_providers(outputs).select(*POSTING_COLUMNS, F.col("provider_rank").cast("int"))
+    return _union(t).select(*POSTING_COLUMNS, F.col("provider_rank").cast("int"))
 
 
 def dedupe_by_identity_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,18 +198,20 @@ def scan_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return flagship.scan_windows(t.scan_runs)
 
 
-def _status(t: Tables) -> DataFrame:
-    windows = flagship.scan_windows(t.scan_runs)
-    boards = flagship.registry_boards(t.registry_lines)
-    token_responses = t.responses.join(boards, ["provider", "board"], "left_semi")
-    vocab = _vocab(t)
-    outputs = {
-        "greenhouse": scans.greenhouse_scan(token_responses, windows, vocab),
-        "lever": scans.lever_scan(token_responses, windows, vocab),
-        "ashby": scans.ashby_scan(token_responses, windows, vocab),
-        "smartrecruiters": scans.smartrecruiters_scan(token_responses, windows, vocab),
-    }
-    return flagship.board_run_status(t.responses, flagship.token_postings(outputs))
+def _status(t: Tables, union: DataFrame | None = None) -> DataFrame:
+    """Board status from the scan union; only the four token-provider scans are built when no union is given."""
+    if union is None:
+        windows = flagship.scan_windows(t.scan_runs)
+        boards = flagship.registry_boards(t.registry_lines)
+        token_responses = t.responses.join(boards, ["provider", "board"], "left_semi")
+        vocab = _vocab(t)
+        union = flagship.union_providers({
+            "greenhouse": scans.greenhouse_scan(token_responses, windows, vocab),
+            "lever": scans.lever_scan(token_responses, windows, vocab),
+            "ashby": scans.ashby_scan(token_responses, windows, vocab),
+            "smartrecruiters": scans.smartrecruiters_scan(token_responses, windows, vocab),
+        })
+    return flagship.board_run_status(t.responses, flagship.token_postings(union))
 
 
 def board_run_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -217,7 +222,8 @@ def board_run_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run: unique, USA and India posting counts and failed boards."""
     t = _tables(spark, data_dir)
-    return flagship.run_summary(t.responses, _fresh(t), _status(t))
+    union = _union(t)
+    return flagship.run_summary(t.responses, _fresh(t, union), _status(t, union))
 
 
 def board_error_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -703,15 +709,17 @@ def posting_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- streaming
 
 
-def _stream_process(t: Tables):
+def _stream_process(t: Tables, staging: str):
+    """Per micro-batch: scan the ready runs once into ``staging``, then derive the outputs from it."""
+
     def process(ready: DataFrame) -> dict[str, DataFrame]:
         responses = t.responses.join(ready, "run_id", "left_semi")
         windows = flagship.scan_windows(t.scan_runs)
-        vocab = _vocab(t)
-        outputs = flagship.provider_scans(responses, windows, vocab, t.feed_entries, t.offices,
-                                          flagship.registry_boards(t.registry_lines))
-        postings = dedupe_by_identity(flagship.union_providers(outputs), flagship.ORDER).select(*POSTING_COLUMNS)
-        status = flagship.board_run_status(responses, flagship.token_postings(outputs))
+        union = flagship.scan_union(responses, t.scan_runs, _vocab(t), t.feed_entries, t.offices,
+                                    t.registry_lines, windows)
+        stored = incremental.stage_runs(union, staging, ready)
+        postings = flagship.unique_postings(stored).select(*POSTING_COLUMNS)
+        status = flagship.board_run_status(responses, flagship.token_postings(stored))
         summary = flagship.run_summary(responses, postings, status)
         return {"postings": postings, "board_status": status, "summary": summary}
 
@@ -727,8 +735,8 @@ def incremental_scan(spark: SparkSession, data_dir: str, state_dir: str | None =
     t = _tables(spark, data_dir)
     base = state_dir or output_dir(spark, "incremental_scan")
     out = os.path.join(base, "tables")
-    incremental.run_incremental(spark, data_dir, "scan_runs.parquet", out, _stream_process(t),
-                                os.path.join(base, "checkpoint"))
+    incremental.run_incremental(spark, data_dir, "scan_runs.parquet", out,
+                                _stream_process(t, os.path.join(base, "staging")), os.path.join(base, "checkpoint"))
     return incremental.read_postings(spark, out)
 
 
@@ -737,8 +745,8 @@ def cross_run_new_postings(spark: SparkSession, data_dir: str, state_dir: str |
     t = _tables(spark, data_dir)
     base = state_dir or output_dir(spark, "cross_run_new_postings")
     tables = os.path.join(base, "tables")
-    incremental.run_incremental(spark, data_dir, "scan_runs.parquet", tables, _stream_process(t),
-                                os.path.join(base, "checkpoint"))
+    incremental.run_incremental(spark, data_dir, "scan_runs.parquet", tables,
+                                _stream_process(t, os.path.join(base, "staging")), os.path.join(base, "checkpoint"))
     new_dir = os.path.join(base, "new_urls")
     incremental.run_new_urls(spark, data_dir, "scan_runs.parquet", tables, new_dir,
                              os.path.join(base, "checkpoint_new"))

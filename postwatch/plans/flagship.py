@@ -75,9 +75,10 @@ def provider_scans(responses: DataFrame, windows: DataFrame, vocab: DataFrame, f
 
 
 def union_providers(outputs: dict[str, DataFrame]) -> DataFrame:
-    """Union-all of the provider outputs with ``provider_rank`` 1-8 in provider order."""
+    """Union-all of the provider outputs with ``provider_rank`` 1-8 in provider order, and ``provider``."""
     parts = [
         outputs[name].withColumn("provider_rank", F.lit(rules.PROVIDER_ORDER.index(name) + 1))
+        .withColumn("provider", F.lit(name))
         for name in rules.PROVIDER_ORDER
         if name in outputs
     ]
@@ -87,18 +88,35 @@ def union_providers(outputs: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+def scan_union(responses: DataFrame, scan_runs: DataFrame, vocab: DataFrame, feed_entries: DataFrame,
+               offices: DataFrame, registry_lines: DataFrame, windows: DataFrame | None = None) -> DataFrame:
+    """The eight provider scans of every run, each with its run's look-back, as one union.
+
+    Token providers read registry boards only. Both the unique postings
+    (:func:`unique_postings`) and board status (:func:`token_postings`) are
+    derived from this one table, so a job that needs both computes the scans
+    once: by writing it, or within one plan, where Spark reuses the shared
+    exchanges.
+    """
+    if windows is None:
+        windows = scan_windows(scan_runs)
+    outputs = provider_scans(responses, windows, vocab, feed_entries, offices, registry_boards(registry_lines))
+    return union_providers(outputs)
+
+
+def unique_postings(union: DataFrame) -> DataFrame:
+    """First posting per run and identity across providers, in arrival order."""
+    return dedupe_by_identity(union, ORDER)
+
+
 def fresh_postings(responses: DataFrame, scan_runs: DataFrame, vocab: DataFrame, feed_entries: DataFrame,
                    offices: DataFrame, registry_lines: DataFrame, windows: DataFrame | None = None) -> DataFrame:
     """Unique postings of every run, routed to USA or INDIA, with arrival-order columns.
 
     Returns the posting record plus ``run_id, board`` and the ordering columns
-    ``provider_rank, query_rank, page, pos, response_id``.
+    ``provider_rank, provider, query_rank, page, pos, response_id``.
     """
-    if windows is None:
-        windows = scan_windows(scan_runs)
-    outputs = provider_scans(responses, windows, vocab, feed_entries, offices, registry_boards(registry_lines))
-    unioned = union_providers(outputs)
-    return dedupe_by_identity(unioned, ORDER)
+    return unique_postings(scan_union(responses, scan_runs, vocab, feed_entries, offices, registry_lines, windows))
 
 
 def board_run_status(responses: DataFrame, postings: DataFrame) -> DataFrame:
@@ -136,13 +154,9 @@ def board_run_status(responses: DataFrame, postings: DataFrame) -> DataFrame:
     )
 
 
-def token_postings(outputs: dict[str, DataFrame]) -> DataFrame:
-    """Token-provider scan outputs with their provider name, for board status."""
-    parts = [outputs[p].withColumn("provider", F.lit(p)).select("run_id", "provider", "board") for p in TOKEN_PROVIDERS]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def token_postings(union: DataFrame) -> DataFrame:
+    """Token-provider rows of :func:`scan_union` (per-board de-duplicated), for board status."""
+    return union.filter(F.col("provider").isin(TOKEN_PROVIDERS)).select("run_id", "provider", "board")
 
 
 def run_summary(responses: DataFrame, postings: DataFrame, status: DataFrame) -> DataFrame:

@@ -35,6 +35,16 @@ def _overwrite_runs(df: DataFrame, path: str) -> None:
     )
 
 
+def stage_runs(df: DataFrame, path: str, runs: DataFrame) -> DataFrame:
+    """Write ``df`` over its runs' partitions at ``path`` and return the stored rows of ``runs``.
+
+    Later outputs of the same batch read this copy instead of recomputing
+    ``df``; a replayed batch overwrites the same partitions.
+    """
+    _overwrite_runs(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).join(runs.select("run_id"), "run_id", "left_semi")
+
+
 def _runs_stream(spark: SparkSession, runs_dir: str, runs_file: str) -> DataFrame:
     """Ready runs of the run log, read as a file stream (one file per trigger)."""
     return (
