@@ -6,6 +6,8 @@ code generation and never leaves the JVM.
 
 from __future__ import annotations
 
+import html.entities
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,20 +18,21 @@ PY_WHITESPACE = (
 )
 _STRIP_RE = f"^[{PY_WHITESPACE}]+|[{PY_WHITESPACE}]+$"
 
-# Named character references decoded by extract_text. Numeric references
-# (&#NNN; and &#xHH;) are decoded for every code point.
-NAMED_ENTITIES = {
-    "amp": "&", "lt": "<", "gt": ">", "quot": '"', "apos": "'", "nbsp": " ",
-    "copy": "©", "reg": "®", "trade": "™", "middot": "·", "bull": "•",
-    "hellip": "…", "ndash": "–", "mdash": "—", "lsquo": "‘",
-    "rsquo": "’", "ldquo": "“", "rdquo": "”", "laquo": "«",
-    "raquo": "»", "deg": "°", "euro": "€", "pound": "£", "yen": "¥",
-    "cent": "¢", "sect": "§", "para": "¶", "times": "×", "divide": "÷",
-    "shy": "­", "eacute": "é", "egrave": "è", "aacute": "á",
-    "agrave": "à", "uuml": "ü", "ouml": "ö", "auml": "ä", "szlig": "ß",
-    "ccedil": "ç", "ntilde": "ñ", "iacute": "í", "oacute": "ó",
-    "uacute": "ú", "ecirc": "ê", "acirc": "â", "ocirc": "ô",
-}
+# Named character references: the HTML5 table shipped with Python's standard
+# library (2,231 names; the 106 legacy names also match without ``;``).
+NAMED_ENTITIES = html.entities.html5
+_LEGACY_MAX = max(len(k) for k in NAMED_ENTITIES if not k.endswith(";"))
+
+# Numeric references to C1 controls stand for the Windows-1252 characters
+# (bytes the code page leaves undefined keep their own code point).
+def _windows_1252(code: int) -> str:
+    try:
+        return bytes([code]).decode("cp1252")
+    except UnicodeDecodeError:
+        return chr(code)
+
+
+C1_REPLACEMENTS = {code: _windows_1252(code) for code in range(0x80, 0xA0)}
 
 # Markup that separates text nodes: comments, whole script/style/template
 # elements (their text is not page text), other tags, declarations and
@@ -43,7 +46,8 @@ _MARKUP_RE = (
 )
 
 # One token per character reference or per run of plain text.
-_TOKEN_RE = "&(?:#[0-9]+|#[xX][0-9a-fA-F]+|[A-Za-z][-.A-Za-z0-9]*);?|[^&]+|&"
+_NAME_CHARS = "[^\\t\\n\\f <&#;]"
+_TOKEN_RE = f"&(?:#[0-9]+;?|#[xX][0-9a-fA-F]+;?|{_NAME_CHARS}{{1,32}};?)|[^&]+|&"
 
 
 def py_strip(col: Column) -> Column:
@@ -61,44 +65,66 @@ def capitalize_first(col: Column) -> Column:
     return F.concat(F.upper(F.substring(col, 1, 1)), F.lower(F.substring(col, 2, 2147483647)))
 
 
-def _codepoint_char(code: Column) -> Column:
-    """The character for a Unicode code point, or U+FFFD when out of range."""
-    valid = (code > 0) & (code <= 0x10FFFF) & ~((code >= 0xD800) & (code <= 0xDFFF))
-    utf32 = F.unhex(F.lpad(F.hex(code), 8, "0"))
-    return F.when(valid, F.decode(utf32, "UTF-32")).otherwise(F.lit("�"))
+def _sql_string(value: str) -> str:
+    escaped = value.replace("\\", "\\\\").replace("'", "\\'").replace("\n", "\\n").replace("\t", "\\t")
+    return "'" + escaped.replace("\r", "\\r") + "'"
 
 
-def _sql_string(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def _sql_map(pairs: dict) -> Column:
+    """A constant map built in one expression (folded once per query)."""
+    body = ", ".join(f"{k if isinstance(k, int) else _sql_string(k)}, {_sql_string(v)}" for k, v in pairs.items())
+    return F.expr(f"map({body})")
+
 
+def _codepoint_char(code: Column) -> Column:
+    """The character a numeric reference stands for.
 
-def _entity_map() -> Column:
-    """The named references as one map literal (a single expression)."""
-    pairs = ", ".join(f"{_sql_string(k)}, {_sql_string(v)}" for k, v in NAMED_ENTITIES.items())
-    return F.expr(f"map({pairs})")
+    U+FFFD for 0, surrogates and numbers past U+10FFFF (or too long to
+    read); Windows-1252 characters for 0x80-0x9F; carriage return for 0x0D;
+    nothing for other control characters and non-characters.
+    """
+    c = F.coalesce(code, F.lit(-1))
+    utf32 = F.decode(F.unhex(F.lpad(F.hex(c), 8, "0")), "UTF-32")
+    non_character = (
+        c.between(0x1, 0x8) | (c == 0xB) | c.between(0xE, 0x1F) | (c == 0x7F) | c.between(0xFDD0, 0xFDEF)
+        | (F.pmod(c, F.lit(0x10000)) >= 0xFFFE)
+    )
+    return (
+        F.when((c <= 0) | (c > 0x10FFFF) | c.between(0xD800, 0xDFFF), F.lit("\ufffd"))
+        .when(c == 0xD, F.lit("\r"))
+        .when(c.between(0x80, 0x9F), _sql_map(C1_REPLACEMENTS)[c])
+        .when(non_character, F.lit(""))
+        .otherwise(utf32)
+    )
 
 
 def decode_entities(col: Column) -> Column:
-    """Decode character references once, left to right, in a single pass.
+    """Decode character references once, left to right, as ``html.unescape`` does.
 
-    ``&amp;lt;`` becomes ``&lt;`` (not ``<``). An unknown named reference keeps
-    its name and loses its semicolon, as an HTML tokenizer reports it.
+    ``&amp;lt;`` becomes ``&lt;`` (not ``<``). A name is looked up with its
+    ``;``; failing that, the longest legacy name at its start is decoded and
+    the rest kept (``&notit;`` is ``¬it;``); an unknown reference stays as
+    written.
     """
-    names = _entity_map()
+    names = _sql_map(NAMED_ENTITIES)
     tokens = F.regexp_extract_all(col, F.lit(_TOKEN_RE), 0)
 
     def one(tok: Column) -> Column:
-        body = F.regexp_replace(F.regexp_replace(tok, "^&", ""), ";$", "")
+        ref = F.substring(tok, 2, 64)
+        digits = F.regexp_replace(ref, ";$", "")
         is_hex = tok.rlike("^&#[xX][0-9a-fA-F]+;?$")
         is_dec = tok.rlike("^&#[0-9]+;?$")
-        is_named = tok.rlike("^&[A-Za-z][-.A-Za-z0-9]*;?$")
-        hex_code = F.conv(F.substring(body, 3, 64), 16, 10).try_cast("long")
-        dec_code = F.substring(body, 2, 64).try_cast("long")
-        named = names[body]
+        is_named = tok.rlike(f"^&{_NAME_CHARS}{{1,32}};?$")
+        hex_code = F.conv(F.substring(digits, 3, 64), 16, 10).try_cast("long")
+        dec_code = F.substring(digits, 2, 64).try_cast("long")
+        prefixes = [
+            F.when(F.length(ref) > n, F.concat(names[F.substring(ref, 1, n)], F.substring(ref, n + 1, 64)))
+            for n in range(_LEGACY_MAX, 1, -1)
+        ]
         return (
-            F.when(is_hex, _codepoint_char(F.coalesce(hex_code, F.lit(-1))))
-            .when(is_dec, _codepoint_char(F.coalesce(dec_code, F.lit(-1))))
-            .when(is_named, F.coalesce(named, F.concat(F.lit("&"), body)))
+            F.when(is_hex, _codepoint_char(hex_code))
+            .when(is_dec, _codepoint_char(dec_code))
+            .when(is_named, F.coalesce(names[ref], *prefixes, tok))
             .otherwise(tok)
         )
 
