@@ -36,6 +36,18 @@ def base_vocabulary(role_terms: DataFrame) -> DataFrame:
     return base.groupBy("term").agg(F.min("rank").alias("position"))
 
 
+# The same vocabulary in SQL over a ``role_terms`` view (DuckDB dialect).
+ROLE_VOCABULARY_SQL = """
+WITH t AS (
+  SELECT trim(term) AS term, CASE WHEN vocabulary = 'extended' THEN 0 ELSE 1 END AS part, rank
+  FROM role_terms WHERE vocabulary IN ('extended', 'base')),
+firsts AS (
+  SELECT term, part, rank, row_number() OVER (PARTITION BY term ORDER BY part, rank) AS k FROM t)
+SELECT term, CAST(row_number() OVER (ORDER BY part, rank, term) AS INTEGER) AS position
+FROM firsts WHERE k = 1
+"""
+
+
 def role_vocabulary(role_terms: DataFrame) -> DataFrame:
     """Extended terms by rank, then base terms by rank; first occurrence kept.
 

@@ -91,6 +91,16 @@ def registry_refresh(registry_lines: DataFrame, probes: DataFrame) -> DataFrame:
     return attributed.unionByName(unresolved).distinct().orderBy(F.col("provider").asc_nulls_last(), "entry")
 
 
+# The same counts in SQL over a ``registry_lines`` view (DuckDB dialect).
+REGISTRY_COUNTS_SQL = """
+SELECT regexp_replace(path, '_boards\\.txt$', '') AS provider, count(*) AS n_boards
+FROM (SELECT DISTINCT path, trim(line, chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) AS board
+      FROM registry_lines) AS t
+WHERE board <> '' AND ends_with(path, '_boards.txt')
+GROUP BY 1
+"""
+
+
 def registry_counts(registry_lines: DataFrame) -> DataFrame:
     """Distinct boards per provider registry file (``companies.txt`` excluded)."""
     tokens = registry.board_registry_scan(registry_lines).filter(F.col("path").endswith(registry.BOARDS_SUFFIX))

@@ -16,6 +16,20 @@ from ..sources import ingest
 from .details import smartrecruiters_details, workday_details
 
 
+# The same report in SQL over ``responses`` and ``scan_runs`` views (DuckDB dialect).
+LATE_LANDINGS_SQL = """
+WITH runs AS (SELECT DISTINCT run_id, as_of FROM scan_runs),
+starts AS (SELECT as_of, lead(as_of) OVER (ORDER BY as_of) AS next_as_of FROM (SELECT DISTINCT as_of FROM runs)),
+known AS (SELECT runs.run_id, starts.next_as_of FROM runs JOIN starts USING (as_of)),
+landed AS (SELECT DISTINCT response_id, run_id, provider, board, fetched_at FROM responses)
+SELECT l.response_id, l.run_id, l.provider, l.board, l.fetched_at,
+       k.next_as_of,
+       CASE WHEN k.run_id IS NULL THEN 'unknown_run' ELSE 'late' END AS reason
+FROM landed AS l LEFT JOIN known AS k ON l.run_id = k.run_id
+WHERE k.run_id IS NULL OR l.fetched_at > k.next_as_of
+"""
+
+
 def late_landings(responses: DataFrame, scan_runs: DataFrame) -> DataFrame:
     """Responses that landed after the next run started, or whose run is unknown.
 

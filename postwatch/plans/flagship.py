@@ -23,6 +23,18 @@ TOKEN_PROVIDERS = ["greenhouse", "lever", "ashby", "smartrecruiters"]
 ORDER = ["provider_rank", "board", "query_rank", "page", "pos", "response_id"]
 
 
+# The same windows in SQL over a ``scan_runs`` view (DuckDB dialect).
+SCAN_WINDOWS_SQL = """
+WITH starts AS (SELECT DISTINCT as_of FROM scan_runs),
+prev AS (SELECT as_of, lag(as_of) OVER (ORDER BY as_of) AS previous_as_of FROM starts)
+SELECT r.run_id, r.as_of, p.previous_as_of,
+       CASE WHEN p.previous_as_of IS NULL THEN 1.0
+            ELSE least(greatest((epoch_us(r.as_of) - epoch_us(p.previous_as_of)) / 3600000000.0, 0.25), 24.0)
+       END AS hours
+FROM scan_runs AS r JOIN prev AS p ON r.as_of = p.as_of
+"""
+
+
 def scan_windows(scan_runs: DataFrame) -> DataFrame:
     """Look-back per run: hours since the previous run's start, clamped to 0.25-24, else 1.
 

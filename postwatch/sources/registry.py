@@ -21,6 +21,17 @@ BOARDS_SUFFIX = "_boards.txt"
 _URL_HEAD = "^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//"
 
 
+# The same result in SQL over a ``registry_lines`` view (DuckDB dialect):
+# trimmed, non-blank, distinct tokens per file, sorted.
+BOARD_REGISTRY_SQL = """
+SELECT DISTINCT path, board
+FROM (SELECT path, trim(line, chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) AS board
+      FROM registry_lines) AS t
+WHERE board <> ''
+ORDER BY path, board
+"""
+
+
 def board_registry_scan(registry_lines: DataFrame) -> DataFrame:
     """Trimmed, non-blank, distinct ``(path, board)`` tokens, sorted by board within path.
 
