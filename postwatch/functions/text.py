@@ -117,14 +117,19 @@ def decode_entities(col: Column) -> Column:
         is_named = tok.rlike(f"^&{_NAME_CHARS}{{1,32}};?$")
         hex_code = F.conv(F.substring(digits, 3, 64), 16, 10).try_cast("long")
         dec_code = F.substring(digits, 2, 64).try_cast("long")
-        prefixes = [
-            F.when(F.length(ref) > n, F.concat(names[F.substring(ref, 1, n)], F.substring(ref, n + 1, 64)))
-            for n in range(_LEGACY_MAX, 1, -1)
-        ]
+        # The whole reference, then its first 6..2 characters (legacy names),
+        # looked up through one occurrence of the name table.
+        lengths = F.array(F.length(ref), *[F.lit(n) for n in range(_LEGACY_MAX, 1, -1)])
+
+        def lookup(n: Column, i: Column) -> Column:
+            usable = (i == 0) | (F.length(ref) > n)
+            return F.when(usable, F.concat(names[F.substring(ref, 1, n)], F.substring(ref, n + 1, 64)))
+
+        found = F.get(F.filter(F.transform(lengths, lookup), lambda v: v.isNotNull()), 0)
         return (
             F.when(is_hex, _codepoint_char(hex_code))
             .when(is_dec, _codepoint_char(dec_code))
-            .when(is_named, F.coalesce(names[ref], *prefixes, tok))
+            .when(is_named, F.coalesce(found, tok))
             .otherwise(tok)
         )
 

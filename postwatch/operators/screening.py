@@ -16,6 +16,7 @@ from ..functions.classify import is_staff_title, is_tech_internship, target_regi
 from ..functions.experience import passes_default_gate, passes_india_years
 from ..functions.text import html_to_text, normalize_title
 from ..functions.times import hours_between, parse_instant
+from ..functions.memo import on_columns
 from .matching import title_matches
 from .records import compute_once
 
@@ -40,7 +41,7 @@ def cutoff(as_of: Column, hours: Column) -> Column:
 
 def with_times(cands: DataFrame) -> DataFrame:
     """Add parsed ``updated_ts/status`` and ``published_ts/status``."""
-    parsed = compute_once(cands, _u=parse_instant(F.col("updated_raw")), _p=parse_instant(F.col("published_raw")))
+    parsed = compute_once(cands, _u=_instant("updated_raw"), _p=_instant("published_raw"))
     return parsed.select(
         *[c for c in cands.columns if c not in ("updated_ts", "updated_status", "published_ts", "published_status")],
         F.col("_u.ts").alias("updated_ts"),
@@ -50,17 +51,17 @@ def with_times(cands: DataFrame) -> DataFrame:
     )
 
 
-def recency_filter(cands: DataFrame, provider: str, active_raw: Column | None = None) -> DataFrame:
+def recency_filter(cands: DataFrame, provider: str, active_raw: Column | str | None = None) -> DataFrame:
     """Keep rows active at or after ``as_of - hours`` (inclusive; future passes).
 
     ``cands`` must carry ``as_of`` and ``hours``. The active time is
-    ``active_raw`` (default ``updated_raw``). A missing time drops the row
+    ``active_raw``, a column or column name (default ``updated_raw``). A missing time drops the row
     (Amazon keeps it); an unreadable one keeps it for Greenhouse,
     SmartRecruiters and Amazon, drops it for Meta, and for Lever, Ashby and
     Google drops every row of the same response.
     """
-    raw = active_raw if active_raw is not None else F.col("updated_raw")
-    parsed = parse_instant(raw)
+    raw = active_raw if active_raw is not None else "updated_raw"
+    parsed = _instant(raw) if isinstance(raw, str) else parse_instant(raw)
     df = compute_once(cands, _a=parsed)
     ts, status = F.col("_a.ts"), F.col("_a.status")
     fresh = ts >= cutoff(F.col("as_of"), F.col("hours"))
@@ -79,7 +80,7 @@ def recency_filter(cands: DataFrame, provider: str, active_raw: Column | None =
 
 def region_classify(cands: DataFrame, drop_unknown: bool = True) -> DataFrame:
     """Add ``region`` (``INDIA``, ``USA`` or null); filtering jobs drop null."""
-    out = compute_once(cands.drop("region"), region=target_region(F.col("location")))
+    out = compute_once(cands.drop("region"), region=_region("location"))
     return out.filter(F.col("region").isNotNull()) if drop_unknown else out
 
 
@@ -93,7 +94,7 @@ def role_gate(cands: DataFrame, vocab: DataFrame, usa_vocabulary: str = "base",
     broadcasts the match table when it is small and otherwise shuffles both
     sides, splitting a hot title across tasks.
     """
-    df = cands.withColumn("title_norm", normalize_title(F.col("title"))).filter(~is_staff_title(F.col("title")))
+    df = cands.withColumn("title_norm", _title_norm("title")).filter(~_staff("title"))
     matches = title_matches(df.select("title_norm"), vocab).withColumnRenamed("vocabulary", "_vocab")
     wanted = F.when(F.col("region") == "INDIA", F.lit("base")).otherwise(F.lit(usa_vocabulary)) if india else F.lit(
         usa_vocabulary
@@ -106,13 +107,13 @@ def role_gate(cands: DataFrame, vocab: DataFrame, usa_vocabulary: str = "base",
     ).drop(matches["title_norm"])
     keep = F.coalesce(F.col("_matched"), F.lit(False))
     if india:
-        keep = keep | ((F.col("region") == "INDIA") & is_tech_internship(F.col("title")))
+        keep = keep | ((F.col("region") == "INDIA") & _internship("title"))
     return joined.filter(keep).drop("_want", "_vocab", "_matched")
 
 
 def with_description(cands: DataFrame, html_col: str = "description_html") -> DataFrame:
     """Add the plain-text ``description`` of ``html_col``."""
-    return compute_once(cands.drop("description"), description=html_to_text(F.col(html_col)))
+    return compute_once(cands.drop("description"), description=_text(html_col))
 
 
 def experience_ok(description: Column, region: Column, title: Column, india_rule: bool = True) -> Column:
@@ -134,7 +135,17 @@ def experience_ok(description: Column, region: Column, title: Column, india_rule
 
 def experience_gate(cands: DataFrame, india_rule: bool = True) -> DataFrame:
     """Keep rows passing the experience screen for their region."""
-    return cands.filter(experience_ok(F.col("description"), F.col("region"), F.col("title"), india_rule))
+    return cands.filter(_experience("description", "region", "title", india_rule=india_rule))
+
+
+# The screens' expressions over their fixed input columns, built once per process.
+_instant = on_columns(parse_instant)
+_region = on_columns(target_region)
+_text = on_columns(html_to_text)
+_title_norm = on_columns(normalize_title)
+_staff = on_columns(is_staff_title)
+_internship = on_columns(is_tech_internship)
+_experience = on_columns(experience_ok)
 
 
 def repost_flag(updated_ts: Column, published_ts: Column, hours: int = rules.REPOST_HOURS) -> Column:

@@ -62,7 +62,7 @@ def greenhouse_scan(responses: DataFrame, windows: DataFrame, vocab: DataFrame,
     cands = ingest.ingest_greenhouse(responses)
     active = F.coalesce(F.when(F.col("updated_raw") != "", F.col("updated_raw")), F.col("published_raw"))
     c = _board_scan(cands.withColumn("active_raw", active), windows, vocab, "greenhouse", usa_vocabulary,
-                    F.col("active_raw"))
+                    "active_raw")
     c = experience_gate(with_description(c))
     c = with_times(c.withColumn("updated_raw", F.col("active_raw")))
     c = c.select(
@@ -227,7 +227,7 @@ def google_scan(responses: DataFrame, windows: DataFrame, vocab: DataFrame) -> D
     cands = ingest.ingest_google(responses)
     active = F.coalesce(F.when(F.col("updated_raw") != "0", F.col("updated_raw")),
                         F.when(F.col("published_raw") != "0", F.col("published_raw")))
-    c = recency_filter(_with_window(cands.withColumn("active_raw", active), windows), "google", F.col("active_raw"))
+    c = recency_filter(_with_window(cands.withColumn("active_raw", active), windows), "google", "active_raw")
     c = region_classify(c)
     c = role_gate(c, vocab, "extended")
     c = experience_gate(with_description(c))
