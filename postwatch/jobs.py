@@ -24,7 +24,7 @@ from .functions.experience import year_mentions
 from .functions.text import html_to_text, normalize_title
 from .functions.times import minus_hours, parse_instant, relative_age_hours
 from .operators import details, digest, matching, paging, quarantine, registry as registry_ops, reports
-from .operators.records import POSTING_COLUMNS, conform_postings, dedupe_by_identity, dedupe_by_url, keep_first
+from .operators.records import POSTING_COLUMNS, compute_once, conform_postings, dedupe_by_identity, dedupe_by_url, keep_first
 from .operators.screening import (
     experience_ok,
     recency_filter,
@@ -474,7 +474,7 @@ def role_gate_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _greenhouse_text(t: Tables) -> DataFrame:
     c = ingest.ingest_greenhouse(t.responses)
-    return c.withColumn("description", html_to_text(F.col("description_html")))
+    return compute_once(c, description=html_to_text(F.col("description_html")))
 
 
 def experience_mentions(spark: SparkSession, data_dir: str) -> DataFrame:

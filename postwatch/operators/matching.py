@@ -83,9 +83,15 @@ def title_dictionary(titles: DataFrame) -> DataFrame:
 
 @F.pandas_udf(IntegerType())
 def matching_characters(terms: pd.Series, titles: pd.Series) -> pd.Series:
-    """Ratcliff/Obershelp matching-character count with the term first."""
+    """Ratcliff/Obershelp matching-character count with the term first.
+
+    Pairs whose character-multiset bound (``quick_ratio``, never below the
+    exact ratio) is under the threshold get 0 without the full comparison;
+    any value under the threshold is rejected the same way downstream.
+    """
     from difflib import SequenceMatcher
 
+    threshold = rules.MATCH_NUMERATOR / rules.MATCH_DENOMINATOR
     out = []
     matcher = SequenceMatcher(None)
     last_title = None
@@ -94,7 +100,10 @@ def matching_characters(terms: pd.Series, titles: pd.Series) -> pd.Series:
             matcher.set_seq2(title)
             last_title = title
         matcher.set_seq1(term)
-        out.append(sum(block.size for block in matcher.get_matching_blocks()))
+        if matcher.quick_ratio() < threshold:
+            out.append(0)
+        else:
+            out.append(sum(block.size for block in matcher.get_matching_blocks()))
     return pd.Series(out, dtype="int32")
 
 
