@@ -7,6 +7,10 @@ parity sketch of it: equal parts have equal sketches, so an equi-join on sketche
 finds every pair that can qualify. The number of parts depends on a size band, and
 a set is also sketched for the next bands if a partner may lie there.
 
+There are more parts than needed, so similar sets share several sketches, and each set
+can leave out as many of its most frequent ones, as in prefix filtering. That
+keeps texts apart that merely share a widespread passage.
+
 Copies are joined first, by a fingerprint of the whole set. Sketches then compare
 each set with the first set that has the same sketch, which ties together
 groups of any size by as many pairs as they have members. Sets that share a
@@ -22,7 +26,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .common import documents, stored
@@ -76,25 +80,33 @@ def size_bands(largest: int) -> list[int]:
     return starts
 
 
-def part_sketches(grams: np.ndarray, sim: Similarity) -> np.ndarray:
-    """The sketches by which a set meets all sets it may be similar to."""
+def part_sketches(grams: np.ndarray, sim: Similarity) -> tuple[np.ndarray, np.ndarray]:
+    """The sketches by which a set meets all sets it may be similar to.
+
+    A sketch's last two bits tell its band. Similar sets have more equal parts than
+    one; the second array says, by those bits, how many sketches a set can spare.
+    """
     partner = len(grams) * sim.den // sim.num
-    bands, out = size_bands(partner), []
+    bands, out, spare = size_bands(partner), [], np.zeros(4, "i8")
     for band, (start, end) in enumerate(zip(bands, bands[1:])):
         if end <= len(grams) or start > partner:
             continue
         allowed = sim.difference(2 * (end - 1))
-        parts = allowed + 3 + allowed // 8
+        if not allowed:
+            continue  # only equal sets are similar here, and those are joined already
+        parts = allowed + 4 + allowed // 2
         part = (grams >> np.uint64(20)) % np.uint64(parts)
         order = np.argsort(part, kind="stable")
         filled, first = np.unique(part[order], return_index=True)
         sketch = np.bitwise_xor.reduceat(grams[order], first)
-        if parts - len(filled) >= parts - allowed:
+        spare[band % 4] = max(0, len(filled) - allowed - 1)
+        if len(filled) <= allowed:
             # So many parts are empty that all equal ones may be: empty parts then count as well.
             empty = np.setdiff1d(np.arange(parts, dtype="u8"), filled)
             filled, sketch = np.append(filled, empty), np.append(sketch, np.zeros(len(empty), "u8"))
-        out.append(mixed(sketch + mixed(filled + np.uint64(band << 32))))
-    return np.concatenate(out) if out else np.empty(0, "u8")
+        named = mixed(sketch + mixed(filled + np.uint64(band << 32)))
+        out.append(named & ~np.uint64(3) | np.uint64(band % 4))
+    return np.concatenate(out) if out else np.empty(0, "u8"), spare
 
 
 def long_sketch(grams: np.ndarray) -> np.ndarray:
@@ -110,21 +122,23 @@ def sketched(docs: DataFrame, sim: Similarity) -> DataFrame:
         hasher = Hasher()
         for batch, texts in slabs(batches, 1):
             hashes, counts, _ = hasher(texts)
-            sizes, prints, parts, longs = [], [], [], []
+            sizes, prints, parts, spares, longs = [], [], [], [], []
             for grams in ngram_sets(hashes, counts, sim.words):
                 sizes.append(len(grams))
                 prints.append((int(np.bitwise_xor.reduce(grams)) if len(grams) else 0, int(mixed(grams).sum())))
-                parts.append(part_sketches(grams, sim).view("i8"))
+                part, spare = part_sketches(grams, sim)
+                parts.append(part.view("i8"))
+                spares.append(spare)
                 longs.append(long_sketch(grams))
             x, y = np.array(prints, "u8").reshape(-1, 2).T.copy().view("i8")
             lists = lambda rows: pa.ListArray.from_arrays(
                 pa.array(np.cumsum([0, *map(len, rows)]), pa.int32()), pa.array(np.concatenate(rows)))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(x), pa.array(y), lists(parts), lists(longs)],
-                ["doc_id", "n", "x", "y", "parts", "long"])
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(x), pa.array(y), lists(parts), lists(spares), lists(longs)],
+                ["doc_id", "n", "x", "y", "parts", "spare", "long"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        sketch, "doc_id long, n long, x long, y long, parts array<long>, long array<long>")
+        sketch, "doc_id long, n long, x long, y long, parts array<long>, spare array<long>, long array<long>")
 
 
 def similar_pairs(pairs: DataFrame, docs: DataFrame, sim: Similarity) -> DataFrame:
@@ -169,11 +183,17 @@ def near_duplicates(docs: DataFrame, sim: Similarity) -> DataFrame:
     real = rows.filter(F.col("doc_id").isNotNull() & (F.col("n") > 0))
     # Equal sets have equal sketches, so any copy's will do.
     copies = stored(real.groupBy("x", "y", "n").agg(
-        F.min("doc_id").alias("node"), F.first("parts").alias("parts"), F.first("long").alias("long")), "ngram_classes")
+        F.min("doc_id").alias("node"), *(F.first(c).alias(c) for c in ("parts", "spare", "long"))), "ngram_classes")
 
     parts = copies.select("node", F.explode("parts").alias("part"))
-    shared = parts.groupBy("part").agg(F.min("node").alias("pivot"), F.max("node").alias("last")).filter("pivot <> last")
-    met = stored(parts.join(shared.select("part", "pivot"), "part"), "sketch_groups")
+    shared = parts.groupBy("part").agg(F.min("node").alias("pivot"), F.max("node").alias("last"), F.count("*").alias("members")).filter(
+        "pivot <> last")
+    met = parts.join(shared.select("part", "pivot", "members"), "part").withColumn("band", F.col("part").bitwiseAND(F.lit(3)).cast("int"))
+    # Each set leaves the largest groups it can spare. They come from passages that many texts share.
+    largest = F.row_number().over(Window.partitionBy("node", "band").orderBy(F.desc("members"), "part"))
+    met = met.withColumn("nth", largest).join(copies.select("node", "spare"), "node").filter(
+        F.col("nth") > F.get("spare", F.col("band"))).select("part", "node", "pivot")
+    met = stored(met, "sketch_groups")
 
     sizes = copies.select("node", F.col("n").alias("size"), "long")
     side = lambda name: sizes.select(*(F.col(c).alias(n) for c, n in (("node", name), ("size", f"{name}_n"), ("long", f"{name}_long"))))
@@ -183,21 +203,23 @@ def near_duplicates(docs: DataFrame, sim: Similarity) -> DataFrame:
         F.least("a_n", "b_n") * sim.den >= F.greatest("a_n", "b_n") * sim.num)
 
     def linked(pairs: DataFrame, name: str) -> DataFrame:
-        likely = stored(pairs.join(side("a"), "a").join(side("b"), "b").filter(possible).select("a", "b").distinct(), name)
-        return stored(similar_pairs(likely, docs, sim), f"{name}_links")
+        return stored(similar_pairs(stored(pairs.select("a", "b").distinct(), name), docs, sim), f"{name}_links")
 
-    first = linked(met.filter("node <> pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct(), "first_pairs")
+    stars = met.filter("node <> pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct()
+    first = linked(stars.join(side("a"), "a").join(side("b"), "b").filter(possible), "first_pairs")
     joined = connected_components(first)
 
     def named(df: DataFrame) -> DataFrame:
         return df.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
     apart = stored(named(met.select("part", "node")), "apart")
-    open_parts = apart.groupBy("part").agg(F.min("component").alias("m"), F.max("component").alias("l")).filter("m <> l").select("part")
-    rest = apart.join(open_parts, "part")
-    others = rest.select("part", F.col("node").alias("b"), F.col("component").alias("other"))
-    pairs = rest.withColumnRenamed("node", "a").join(others, "part").filter("component < other").select("a", "b").distinct()
-    second = linked(pairs, "second_pairs")
+    several = apart.groupBy("part").agg(F.min("component").alias("m"), F.max("component").alias("l")).filter("m <> l").select("part")
+    # The long sketches take part in the join, so pairs they rule out never leave it.
+    members = apart.join(several, "part").join(sizes, "node").select(
+        "part", "component", *(F.col(c).alias(n) for c, n in (("node", "a"), ("size", "a_n"), ("long", "a_long"))))
+    others = members.select(F.col("part").alias("_part"), F.col("component").alias("other"), F.col("a").alias("b"),
+                            F.col("a_n").alias("b_n"), F.col("a_long").alias("b_long"))
+    second = linked(members.join(others, (F.col("part") == F.col("_part")) & (F.col("component") < F.col("other")) & possible), "second_pairs")
 
     components = connected_components(first.union(second)).withColumnRenamed("node", "_node")
     classes = copies.select("x", "y", "n", F.col("node")).join(components, F.col("node") == F.col("_node"), "left").select(
