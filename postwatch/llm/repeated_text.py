@@ -32,7 +32,7 @@ from .common import documents, stored
 
 LENGTH = 200
 #: Bytes of an anchor's first name, and how many neighbouring starts compete for an anchor.
-SEED = 48
+SEED = 100
 REACH = LENGTH - SEED
 #: Starts worked on at once in a very long text.
 SLAB = 1 << 22
@@ -60,8 +60,8 @@ def stretches(text: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
     for at in range(0, len(text) - LENGTH + 1, SLAB):
         part = text[at : at + SLAB + LENGTH - 1]
         names16 = doubled(_VALUES[part], 1, 16)
-        names48 = doubled(names16, 16, SEED)
-        windows = doubled(names48, SEED, LENGTH)
+        seeds = doubled(names16, 16, SEED)
+        windows = doubled(seeds, SEED, LENGTH)
         # The least name wins; its place is carried in the low half.
         least = (names16[: len(part) - SEED + 1] & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(part) - SEED + 1, dtype="u8")
         span = 1
@@ -72,8 +72,9 @@ def stretches(text: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         anchor = (least[: len(windows)] & np.uint64(0xFFFFFFFF)).astype("i8")
         first = np.flatnonzero(np.diff(anchor, prepend=-1))
         last = np.append(first[1:], len(anchor)) - 1
-        whole = _pair(_pair(windows[first], windows[last]), (last - first).astype("u8"))
-        yield names48[anchor[first]], whole, first + at, last + at
+        seed = seeds[anchor[first]]
+        whole = _pair(_pair(windows[first], windows[last]), _pair(seed, (last - first).astype("u8")))
+        yield seed, whole, first + at, last + at
 
 
 def _bytes(text: pa.Scalar) -> np.ndarray:
@@ -101,9 +102,10 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for text, chosen in zip(batch.column(2), batch.column(3)):
             data, out = _bytes(text), []
             for s in chosen.as_py():
-                names = doubled(doubled(doubled(_VALUES[data[s["first"] : s["last"] + LENGTH]], 1, 16), 16, SEED), SEED, LENGTH)
-                out.append((np.full(len(names), s["seed"]), np.full(len(names), s["name"]), names.view("i8"), np.arange(len(names), dtype="i4")))
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*out)], ["seed", "name", "window", "nth"])
+                part = _VALUES[data[s["first"] : s["last"] + LENGTH]]
+                out.append(doubled(doubled(doubled(part, 1, 16), 16, SEED), SEED, LENGTH).view("i8"))
+            names = pa.array([s["name"] for s in chosen.as_py()], pa.int64())
+            yield pa.RecordBatch.from_arrays([names, _lists(out, "i8")], ["name", "windows"])
 
 
 def _kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,23 +144,23 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     places = anchors.select("key", F.explode(F.arrays_zip("seed", "name", "first", "last")).alias("s")).select("key", "s.*")
     places = stored(places.join(again, "seed"), "repeated_anchors")
 
-    names = places.groupBy("seed", "name").agg(F.count("*").alias("n"), F.first("key").alias("key"), F.first("first").alias("first"),
-                                               F.first("last").alias("last"))
-    names = stored(names, "stretch_names")
+    names = stored(places.groupBy("name").agg(
+        F.count("*").alias("n"), *(F.first(c).alias(c) for c in ("seed", "key", "first", "last"))), "stretch_names")
     mixed = names.groupBy("seed").agg(F.count("*").alias("names")).filter("names > 1").select("seed")
-    chosen = names.join(mixed, "seed").groupBy("key").agg(F.collect_list(F.struct("seed", "name", "first", "last")).alias("chosen"))
+    chosen = names.join(mixed, "seed").groupBy("key").agg(F.collect_list(F.struct("name", "first", "last")).alias("chosen"))
 
     windows = stored(texts.join(chosen.hint("shuffle_hash"), "key").select("key", "doc_id", "text", "chosen").mapInArrow(
-        _windows, "seed long, name long, window long, nth int"), "window_names")
-    twice = windows.groupBy("seed", "window").agg(F.count("*").alias("n")).filter("n > 1").select("seed", "window")
-    partly = windows.join(twice, ["seed", "window"]).groupBy("seed", "name").agg(F.sort_array(F.collect_list("nth")).alias("nth"))
+        _windows, "name long, windows array<long>"), "window_names")
+    twice = windows.select(F.explode("windows").alias("window")).groupBy("window").agg(F.count("*").alias("n")).filter("n > 1").select("window")
+    partly = windows.select("name", F.posexplode("windows").alias("nth", "window")).join(twice, "window").groupBy("name").agg(
+        F.sort_array(F.collect_list("nth")).alias("nth"))
     edge = lambda side: F.filter("nth", lambda x, i: F.coalesce(F.get(F.col("nth"), i + side) != x + side, F.lit(True)))
-    runs = partly.select("seed", "name", F.arrays_zip(edge(-1).alias("from"), edge(1).alias("to")).alias("runs"))
+    runs = partly.select("name", F.arrays_zip(edge(-1).alias("from"), edge(1).alias("to")).alias("runs"))
 
     whole = F.array(F.struct(F.lit(0).alias("from"), (F.col("last") - F.col("first")).alias("to")))
-    verdict = names.join(runs, ["seed", "name"], "left").select(
-        "seed", "name", F.when(F.col("n") > 1, whole).otherwise(F.col("runs")).alias("runs")).filter("runs is not null")
-    removed = places.join(verdict, ["seed", "name"]).select("key", "first", F.explode("runs").alias("r")).groupBy("key").agg(
+    verdict = names.join(runs, "name", "left").select(
+        "name", F.when(F.col("n") > 1, whole).otherwise(F.col("runs")).alias("runs")).filter("runs is not null")
+    removed = places.join(verdict, "name").select("key", "first", F.explode("runs").alias("r")).groupBy("key").agg(
         F.collect_set(F.struct((F.col("first") + F.col("r.from")).alias("start"), (F.col("first") + F.col("r.to")).alias("end"))).alias("runs"))
     return texts.join(removed.hint("shuffle_hash"), "key", "left").select("key", "doc_id", "text", "runs").mapInArrow(
         _kept, "doc_id long, n_bytes long, n_removed long, spans array<long>, kept_sha256 string")
