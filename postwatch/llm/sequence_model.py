@@ -235,9 +235,9 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     same = Window.partitionBy("word")
     counted = entries.withColumn("n", F.sum("train").over(same)).withColumn(
         "first", F.row_number().over(same.orderBy("block")) == 1)
-    counts = stored(counted.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("pos", "n", "first"))).alias("e")).select(
+    counted_words = stored(counted.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("pos", "n", "first"))).alias("e")).select(
         "block", F.col("e.n").alias("counts"), F.col("e.first").alias("firsts")), "word_counts")
-    known = blocks.select("block", "classes").join(counts, "block")
+    known = blocks.select("block", "classes").join(counted_words, "block")
 
     def by_class(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((2, CLASSES))
@@ -276,7 +276,9 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
                      pa.array(total(single - unit)), pa.array(likely)], names)
 
     names = ["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score"]
-    scored = blocks.join(counts, "block").select("doc_ids", "held", "sizes", "classes", "numbers", "counts").mapInArrow(
+    # A block of empty texts has no words and so no counts.
+    counts = F.coalesce("counts", F.array().cast("array<long>"))
+    scored = blocks.join(counted_words, "block", "left").select("doc_ids", "held", "sizes", "classes", "numbers", counts).mapInArrow(
         score, "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double")
     return scored.withColumn("train_tokens", F.lit(tokens).cast("long"))
 
