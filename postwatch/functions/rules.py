@@ -94,12 +94,6 @@ PROVIDER_ORDER = [
     "greenhouse", "lever", "ashby", "smartrecruiters", "workday", "amazon", "google", "meta",
 ]
 
-# Month names of Amazon's "Month D, YYYY" posting dates.
-MONTHS = [
-    "january", "february", "march", "april", "may", "june",
-    "july", "august", "september", "october", "november", "december",
-]
-
 # Public hosts used to build posting URLs that a payload leaves out.
 AMAZON_JOBS_HOST = "https://jobs.amazon.example"
 SMARTRECRUITERS_JOBS_HOST = "https://jobs.smartrecruiters.example"

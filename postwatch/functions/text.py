@@ -34,14 +34,18 @@ def _windows_1252(code: int) -> str:
 
 C1_REPLACEMENTS = {code: _windows_1252(code) for code in range(0x80, 0xA0)}
 
+# The inside of a tag: a quoted value may hold ">".
+_ATTRIBUTES = "(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+"
+
 # Markup that separates text nodes: comments, whole script/style/template
-# elements (their text is not page text), other tags, declarations and
+# elements (their text is not page text; one left open runs to the end), other tags, declarations and
 # processing instructions.
 _MARKUP_RE = (
     "(?is)<!--.*?-->"
-    "|<script\\b[^>]*>.*?</script\\s*>"
-    "|<style\\b[^>]*>.*?</style\\s*>"
-    "|<template\\b[^>]*>.*?</template\\s*>"
+    f"|<script\\b{_ATTRIBUTES}>.*?(?:</script\\s*>|\\z)"
+    f"|<style\\b{_ATTRIBUTES}>.*?(?:</style\\s*>|\\z)"
+    f"|<template\\b{_ATTRIBUTES}>.*?(?:</template\\s*>|\\z)"
+    f"|</?[a-z]{_ATTRIBUTES}>"
     "|<(?:/?[a-z][^>]*|![^>]*|\\?[^>]*)>"
 )
 
@@ -111,12 +115,14 @@ def decode_entities(col: Column) -> Column:
 
     def one(tok: Column) -> Column:
         ref = F.substring(tok, 2, 64)
-        digits = F.regexp_replace(ref, ";$", "")
+        # Leading zeros say nothing; more than eight digits are past every character.
+        digits = F.regexp_extract(tok, "^&#[xX]?0*([0-9a-fA-F]*)", 1)
+        readable = F.when(F.length(digits) <= 8, F.when(digits == "", "0").otherwise(digits))
         is_hex = tok.rlike("^&#[xX][0-9a-fA-F]+;?$")
         is_dec = tok.rlike("^&#[0-9]+;?$")
         is_named = tok.rlike(f"^&{_NAME_CHARS}{{1,32}};?$")
-        hex_code = F.conv(F.substring(digits, 3, 64), 16, 10).try_cast("long")
-        dec_code = F.substring(digits, 2, 64).try_cast("long")
+        hex_code = F.conv(readable, 16, 10).try_cast("long")
+        dec_code = readable.try_cast("long")
         # The whole reference, then its first 6..2 characters (legacy names),
         # looked up through one occurrence of the name table.
         lengths = F.array(F.length(ref), *[F.lit(n) for n in range(_LEGACY_MAX, 1, -1)])

@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from . import rules
 
 # ISO-8601 shapes accepted: a date, optionally a time with optional fraction,
 # optionally an offset (Z, +HH:MM, +HHMM or +HH).
@@ -42,7 +41,7 @@ def epoch_instant(x: Column) -> Column:
     """Epoch number (or its text) to an instant: above 1e11 is milliseconds, else seconds."""
     v = x.try_cast("double")
     micros = F.when(v > 1e11, v * 1000.0).otherwise(v * 1_000_000.0)
-    return F.timestamp_micros(F.round(micros).cast("long"))
+    return F.timestamp_micros(F.round(micros).try_cast("long"))
 
 
 def parse_instant(raw: Column) -> Column:
@@ -65,20 +64,8 @@ def parse_instant(raw: Column) -> Column:
 
 def month_day_year(text: Column) -> Column:
     """Midnight UTC of a ``Month D, YYYY`` date, else null."""
-    parts = F.split(py_split_ready(text), " ")
-    month_names = F.array(*[F.lit(m) for m in rules.MONTHS])
-    month = F.array_position(month_names, F.lower(F.get(parts, 0))).cast("int")
-    day = F.get(parts, 1).try_cast("int")
-    year = F.get(parts, 2).try_cast("int")
-    ok = (F.size(parts) == 3) & (month > 0)
-    made = F.try_make_timestamp(year, month, day, F.lit(0), F.lit(0), F.lit(0))
-    return F.when(ok, made)
-
-
-def py_split_ready(text: Column) -> Column:
-    """Drop commas and collapse white space so the text splits into words."""
-    t = F.regexp_replace(text, ",", "")
-    return F.trim(F.regexp_replace(t, "\\s+", " "))
+    spaced = F.trim(F.regexp_replace(text, "[\\s,]+", " "))
+    return F.try_to_timestamp(spaced, F.lit("MMMM d yyyy"))
 
 
 def hours_between(later: Column, earlier: Column) -> Column:
@@ -100,14 +87,15 @@ def relative_age_hours(updated_text: Column, posted_date: Column, as_of: Column)
     days = F.regexp_extract(text, "(?i)([0-9]+)\\s+day", 1)
     posted = month_day_year(posted_date)
     from_date = F.greatest(hours_between(as_of, posted), F.lit(0.0))
-    return (
+    return F.floor(
         F.when(hours != "", hours.try_cast("double"))
         .when(days != "", days.try_cast("double") * 24.0)
         .when(F.lower(text).contains("hour"), F.lit(1.0))
         .when(posted.isNotNull(), from_date)
-    )
+    ).cast("double")
 
 
 def minus_hours(ts: Column, hours: Column) -> Column:
-    """``ts - hours`` at microsecond precision."""
-    return F.timestamp_micros(F.unix_micros(ts) - F.round(hours * 3_600_000_000).cast("long"))
+    """``ts - hours`` at microsecond precision; null beyond a thousand years."""
+    near = F.when(F.abs(hours) < 24 * 366 * 1000, hours)
+    return F.timestamp_micros(F.unix_micros(ts) - F.round(near * 3_600_000_000).cast("long"))

@@ -38,7 +38,7 @@ from .plans import flagship, scans
 from .sinks import writers
 from .sources import ingest, registry
 from .streaming import incremental
-from .tables import Tables, output_dir, prepare_session
+from .tables import Tables, job_dir, output_dir, prepare_session
 
 SCAN_COLUMNS = POSTING_COLUMNS
 CANDIDATE_KEY = ["run_id", "board", "response_id", "pos"]
@@ -57,6 +57,12 @@ def _windows(t: Tables, hours: float) -> DataFrame:
     return run_windows(t.scan_runs, hours=hours)
 
 
+def _set_aside(t: Tables, provider: str, base: str | None = None) -> None:
+    """Write one provider's failed or malformed responses, with their reasons."""
+    quarantine.response_quarantine(t.responses.filter(F.col("provider") == provider)).write.parquet(
+        os.path.join(base or output_dir(t.spark, f"{provider}_scan"), "quarantine"))
+
+
 # ---------------------------------------------------------------- provider scans
 
 
@@ -65,9 +71,7 @@ def greenhouse_scan(spark: SparkSession, data_dir: str, hours: float = 1.0) -> D
     t = _tables(spark, data_dir)
     out = scans.greenhouse_scan(t.responses, _windows(t, hours), _vocab(t)).select(*SCAN_COLUMNS)
     base = output_dir(spark, "greenhouse_scan")
-    quarantine.response_quarantine(t.responses.filter(F.col("provider") == "greenhouse")).write.mode(
-        "overwrite"
-    ).parquet(os.path.join(base, "quarantine"))
+    _set_aside(t, "greenhouse", base)
     writers.write_json_snapshot(out, os.path.join(base, "postings.json"))
     snapshot = writers.read_json_snapshot(spark, os.path.join(base, "postings.json"))
     writers.write_csv_export(snapshot, os.path.join(base, "postings.csv"))
@@ -75,14 +79,16 @@ def greenhouse_scan(spark: SparkSession, data_dir: str, hours: float = 1.0) -> D
 
 
 def lever_scan(spark: SparkSession, data_dir: str, hours: float = 1.0) -> DataFrame:
-    """Lever boards to early-career postings (epoch times rendered as ISO UTC)."""
+    """Lever boards to early-career postings (epoch times rendered as ISO UTC); writes the quarantine."""
     t = _tables(spark, data_dir)
+    _set_aside(t, "lever")
     return scans.lever_scan(t.responses, _windows(t, hours), _vocab(t)).select(*SCAN_COLUMNS)
 
 
 def ashby_scan(spark: SparkSession, data_dir: str, hours: float = 1.0) -> DataFrame:
-    """Ashby boards to early-career postings."""
+    """Ashby boards to early-career postings; writes the quarantine."""
     t = _tables(spark, data_dir)
+    _set_aside(t, "ashby")
     return scans.ashby_scan(t.responses, _windows(t, hours), _vocab(t)).select(*SCAN_COLUMNS)
 
 
@@ -168,7 +174,7 @@ def fresh_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     summary.write.mode("overwrite").parquet(os.path.join(base, "run_summary"))
     outbox = digest.digest_outbox(digest.digest_batches(stored), windows)
     outbox.write.mode("overwrite").parquet(os.path.join(base, "outbox"))
-    stored.select("run_id").distinct().write.mode("overwrite").parquet(os.path.join(base, "processed_runs"))
+    windows.select("run_id").distinct().write.mode("overwrite").parquet(os.path.join(base, "processed_runs"))
     return writers.read_json_snapshot(spark, os.path.join(base, "postings.json"))
 
 
@@ -540,9 +546,8 @@ def resolve_relative_age(spark: SparkSession, data_dir: str) -> DataFrame:
     runs = t.scan_runs.select("run_id", "as_of").dropDuplicates(["run_id"])
     c = ingest.ingest_amazon(t.responses).join(runs, "run_id")
     age = relative_age_hours(F.col("updated_raw"), F.col("published_raw"), F.col("as_of"))
-    whole = F.floor(age).cast("int")
-    return c.select(*CANDIDATE_KEY, "query_rank", "page", whole.alias("age_hours"),
-                    minus_hours(F.col("as_of"), whole.cast("double")).alias("posted_ts"))
+    return c.select(*CANDIDATE_KEY, "query_rank", "page", age.try_cast("int").alias("age_hours"),
+                    minus_hours(F.col("as_of"), age).alias("posted_ts"))
 
 
 def recency_filter_job(spark: SparkSession, data_dir: str, hours: float = 1.0) -> DataFrame:
@@ -600,8 +605,8 @@ def repost_flag_job(spark: SparkSession, data_dir: str) -> DataFrame:
     parts.append(a.select(*CANDIDATE_KEY, F.lit("amazon").alias("provider"), repost_flag(
         minus_hours(F.col("as_of"), age), month_day_year(F.col("published_raw")), 48).alias("is_reposted")))
     feeds = registry.resolve_feeds(registry.feed_registry_expand(t.feed_entries))
-    parts.append(ingest.ingest_workday(r, feeds).select(*CANDIDATE_KEY, F.lit("workday").alias("provider"),
-                                                         F.lit(False).alias("is_reposted")))
+    for d in (ingest.ingest_workday(r, feeds), ingest.ingest_workday_tenant(r)):
+        parts.append(d.select(*CANDIDATE_KEY, F.lit("workday").alias("provider"), F.lit(False).alias("is_reposted")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -729,13 +734,15 @@ def _stream_process(t: Tables, staging: str):
 def incremental_scan(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Streams the run log and writes each ready run's postings, status and summary once.
 
-    ``state_dir`` holds the output tables and the stream checkpoint; reusing
-    it resumes where the last run stopped.
+    ``state_dir`` holds the output tables and the stream checkpoint; each
+    start processes the runs that became ready since the last one. By default
+    it is one folder per data folder under the session's shared folder.
     """
     t = _tables(spark, data_dir)
-    base = state_dir or output_dir(spark, "incremental_scan")
-    out = os.path.join(base, "tables")
-    incremental.run_incremental(spark, data_dir, "scan_runs.parquet", out,
+    base = state_dir or job_dir(spark, "incremental_scan", data_dir)
+    out, announced = os.path.join(base, "tables"), os.path.join(base, "ready_runs")
+    incremental.announce_ready(t.scan_runs, announced)
+    incremental.run_incremental(spark, announced, out,
                                 _stream_process(t, os.path.join(base, "staging")), os.path.join(base, "checkpoint"))
     return incremental.read_postings(spark, out)
 
@@ -743,11 +750,12 @@ def incremental_scan(spark: SparkSession, data_dir: str, state_dir: str | None =
 def cross_run_new_postings(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Streams ready runs and emits each posting URL only the first time a run lists it."""
     t = _tables(spark, data_dir)
-    base = state_dir or output_dir(spark, "cross_run_new_postings")
-    tables = os.path.join(base, "tables")
-    incremental.run_incremental(spark, data_dir, "scan_runs.parquet", tables,
+    base = state_dir or job_dir(spark, "cross_run_new_postings", data_dir)
+    tables, announced = os.path.join(base, "tables"), os.path.join(base, "ready_runs")
+    incremental.announce_ready(t.scan_runs, announced)
+    incremental.run_incremental(spark, announced, tables,
                                 _stream_process(t, os.path.join(base, "staging")), os.path.join(base, "checkpoint"))
     new_dir = os.path.join(base, "new_urls")
-    incremental.run_new_urls(spark, data_dir, "scan_runs.parquet", tables, new_dir,
+    incremental.run_new_urls(spark, announced, tables, new_dir,
                              os.path.join(base, "checkpoint_new"))
     return spark.read.parquet(new_dir).select(*POSTING_COLUMNS)

@@ -21,7 +21,10 @@ Plan shape:
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
@@ -81,6 +84,11 @@ def title_dictionary(titles: DataFrame) -> DataFrame:
     return norm.groupBy("title_norm").agg(F.count(F.lit(1)).alias("n"))
 
 
+# The comparison runs in workers, which get it by value and so need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+LEAST_RATIO = 2 * rules.MATCH_NUMERATOR / rules.MATCH_DENOMINATOR
+
+
 @F.pandas_udf(IntegerType())
 def matching_characters(terms: pd.Series, titles: pd.Series) -> pd.Series:
     """Ratcliff/Obershelp matching-character count with the term first.
@@ -91,7 +99,6 @@ def matching_characters(terms: pd.Series, titles: pd.Series) -> pd.Series:
     """
     from difflib import SequenceMatcher
 
-    threshold = rules.MATCH_NUMERATOR / rules.MATCH_DENOMINATOR
     out = []
     matcher = SequenceMatcher(None)
     last_title = None
@@ -100,7 +107,7 @@ def matching_characters(terms: pd.Series, titles: pd.Series) -> pd.Series:
             matcher.set_seq2(title)
             last_title = title
         matcher.set_seq1(term)
-        if matcher.quick_ratio() < threshold:
+        if matcher.quick_ratio() < LEAST_RATIO:
             out.append(0)
         else:
             out.append(sum(block.size for block in matcher.get_matching_blocks()))
@@ -126,13 +133,13 @@ def score_titles(titles: DataFrame, vocab: DataFrame) -> DataFrame:
         "title_norm", F.explode(_band(F.length("title_norm"))).alias("term_len")
     )
     terms = vocab.select("term_norm").distinct().withColumn("term_len", F.length("term_norm"))
-    pairs = banded.join(F.broadcast(terms), "term_len")
+    pairs = banded.join(terms, "term_len")
     scored = pairs.withColumn("m", matching_characters(F.col("term_norm"), F.col("title_norm")))
     total = F.length("term_norm") + F.length("title_norm")
     passing = scored.filter(F.col("m") * rules.MATCH_DENOMINATOR >= total * rules.MATCH_NUMERATOR).select(
         "title_norm", "term_norm", (F.col("m") * 2.0 / total).alias("score")
     )
-    return passing.join(F.broadcast(vocab), "term_norm").select(
+    return passing.join(vocab, "term_norm").select(
         "vocabulary", "title_norm", "term", "position", "score"
     )
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.text import py_strip
+
 # The eleven posting fields, in record order.
 RECORD_FIELDS = [
     "title", "company", "location", "url", "description", "source", "posted_at", "tags",
@@ -93,7 +95,7 @@ def dedupe_by_url(postings: DataFrame, scope: list[str], order: list[str]) -> Da
 
 def identity_key(df: DataFrame) -> list[Column]:
     """Trimmed title, company, location, url and raw posted_at, null as empty."""
-    return [F.trim(F.coalesce(F.col(c), F.lit(""))) for c in ["title", "company", "location", "url", "posted_at"]]
+    return [py_strip(F.coalesce(F.col(c), F.lit(""))) for c in ["title", "company", "location", "url", "posted_at"]]
 
 
 def dedupe_by_identity(postings: DataFrame, order: list[str]) -> DataFrame:

@@ -115,7 +115,7 @@ def _looks_like_locale(segment: Column) -> Column:
 
 def _query_pairs(query: Column) -> Column:
     """``array<struct<k, v>>`` of decoded, non-blank query parameters in order."""
-    pairs = F.filter(F.split(query, "[&;]"), lambda p: p != "")
+    pairs = F.filter(F.split(query, "&"), lambda p: p != "")
 
     def decode(s: Column) -> Column:
         return F.try_url_decode(F.regexp_replace(s, "\\+", " "))

@@ -1,7 +1,8 @@
 """Incremental processing of the run log with Structured Streaming.
 
-The run log (``scan_runs``) is read as a file stream. A run is ready once its
-``finished_at`` is set, meaning all its responses have landed. Each
+A run of the run log (``scan_runs``) is ready once its ``finished_at`` is set,
+meaning all its responses have landed. Each start announces the runs that became
+ready since the last one in a folder, which is read as a file stream. Each
 micro-batch computes the hourly job for its ready runs with the batch plan
 (:func:`postwatch.plans.flagship.fresh_postings`), the look-back coming from
 the whole run log, not just the batch, and overwrites those runs' partitions
@@ -45,26 +46,34 @@ def stage_runs(df: DataFrame, path: str, runs: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path).join(runs.select("run_id"), "run_id", "left_semi")
 
 
-def _runs_stream(spark: SparkSession, runs_dir: str, runs_file: str) -> DataFrame:
-    """Ready runs of the run log, read as a file stream (one file per trigger)."""
-    return (
-        spark.readStream.schema(RUNS_SCHEMA)
-        .option("maxFilesPerTrigger", 1)
-        .option("pathGlobFilter", runs_file)
-        .parquet(runs_dir)
-        .filter(F.col("finished_at").isNotNull())
-    )
+def announce_ready(scan_runs: DataFrame, announced_dir: str) -> None:
+    """Add the runs that became ready since the last start to the folder the stream watches.
+
+    The run log is rewritten in place, and a file stream reads a path only
+    once, so new runs reach the stream as new files. A start that stops after
+    this step leaves them for the next one.
+    """
+    spark = scan_runs.sparkSession
+    ready = scan_runs.filter(F.col("finished_at").isNotNull()).select("run_id", "as_of", "finished_at").dropDuplicates(["run_id"])
+    known = _read_if_present(spark, announced_dir)
+    new = ready if known is None else ready.join(known.select("run_id"), "run_id", "left_anti")
+    if known is None or not new.isEmpty():
+        new.coalesce(1).write.mode("append").parquet(announced_dir)  # one row per hourly run
+
+
+def _runs_stream(spark: SparkSession, announced_dir: str) -> DataFrame:
+    """Announced runs as a file stream, one announcement per trigger."""
+    return spark.readStream.schema(RUNS_SCHEMA).option("maxFilesPerTrigger", 1).parquet(announced_dir)
 
 
 def run_incremental(
     spark: SparkSession,
-    runs_dir: str,
-    runs_file: str,
+    announced_dir: str,
     out_dir: str,
     process: Callable[[DataFrame], dict[str, DataFrame]],
     checkpoint_dir: str,
 ) -> None:
-    """Stream ready runs from ``runs_dir/runs_file`` and write each run's outputs under ``out_dir``.
+    """Stream the runs of :func:`announce_ready` and write each run's outputs under ``out_dir``.
 
     ``process`` maps a DataFrame of ready ``run_id`` values to named outputs
     (each with a ``run_id`` column), for example ``postings``,
@@ -72,7 +81,7 @@ def run_incremental(
     ``out_dir/<name>`` partitioned by run. Runs until the log is drained
     (``availableNow``) and can be restarted at any time.
     """
-    stream = _runs_stream(spark, runs_dir, runs_file).select("run_id")
+    stream = _runs_stream(spark, announced_dir).select("run_id")
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         ready = batch.select("run_id").distinct()
@@ -96,8 +105,7 @@ def read_postings(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def run_new_urls(
     spark: SparkSession,
-    runs_dir: str,
-    runs_file: str,
+    announced_dir: str,
     postings_dir: str,
     out_dir: str,
     checkpoint_dir: str,
@@ -111,7 +119,7 @@ def run_new_urls(
     and overwrites its own runs' partitions. Rows with an empty URL are always
     emitted.
     """
-    stream = _runs_stream(spark, runs_dir, runs_file).select("run_id", "as_of")
+    stream = _runs_stream(spark, announced_dir).select("run_id", "as_of")
     postings_path = os.path.join(postings_dir, "postings")
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:

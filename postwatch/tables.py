@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -68,3 +69,8 @@ def shared_dir(spark: SparkSession) -> str:
 def output_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared folder for one job's written output."""
     return os.path.join(shared_dir(spark), "postwatch-out", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def job_dir(spark: SparkSession, name: str, data_dir: str) -> str:
+    """The lasting folder of a resumable job over one data folder: the same on every start."""
+    return os.path.join(shared_dir(spark), "postwatch-jobs", f"{name}-{hashlib.sha256(data_dir.encode()).hexdigest()[:12]}")

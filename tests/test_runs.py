@@ -7,7 +7,9 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from postwatch import jobs
+from postwatch.operators.records import POSTING_COLUMNS
 from postwatch.plans.flagship import scan_windows
+from postwatch.streaming import incremental
 
 
 def test_scan_windows(spark):
@@ -45,3 +47,37 @@ def test_incremental_resume_leaves_one_copy(spark, data_dir):
     assert {r["run_id"] for r in first} <= ready
     batch = [r for r in jobs.fresh_postings(spark, data_dir).collect() if r["run_id"] in ready]
     assert sorted(map(tuple, batch)) == sorted(map(tuple, first))
+
+
+def test_incremental_picks_up_runs_finished_or_added_later(spark, data_dir, tmp_path):
+    """The run log is rewritten between two starts: run 2 finishes and run 3 is new."""
+    start = datetime(2026, 1, 1)
+    seen = []
+
+    def log(finished: dict[int, bool]):
+        rows = [(r, start.replace(hour=r), start.replace(hour=r, minute=5) if done else None) for r, done in finished.items()]
+        return spark.createDataFrame(rows, "run_id bigint, as_of timestamp, finished_at timestamp")
+
+    def process(ready):
+        seen.append(sorted(r["run_id"] for r in ready.collect()))
+        return {"runs": ready.withColumn("seen", F.lit(True))}
+
+    announced, out, checkpoint = (str(tmp_path / n) for n in ("announced", "out", "checkpoint"))
+    for finished in ({1: True, 2: False}, {1: True, 2: True, 3: True}, {1: True, 2: True, 3: True}):
+        incremental.announce_ready(log(finished), announced)
+        incremental.run_incremental(spark, announced, out, process, checkpoint)
+    assert seen == [[1], [2, 3]]
+
+
+def test_new_urls_are_emitted_once_across_batches(spark, tmp_path):
+    """A second batch of runs repeats one URL of the first."""
+    start = datetime(2026, 1, 1)
+    postings, announced, out, checkpoint = (str(tmp_path / n) for n in ("p", "a", "o", "c"))
+    for run, urls in ((1, ["u1", "u2"]), (2, ["u2", "u3"])):
+        rows = [tuple(run if c == "run_id" else u if c == "url" else None if c == "tags" else "x" for c in POSTING_COLUMNS) for u in urls]
+        kinds = ", ".join(f"{c} {'bigint' if c == 'run_id' else 'array<string>' if c == 'tags' else 'string'}" for c in POSTING_COLUMNS)
+        spark.createDataFrame(rows, kinds).write.mode("append").partitionBy("run_id").parquet(f"{postings}/postings")
+        log = [(r, start.replace(hour=r), start.replace(hour=r, minute=5)) for r in range(1, run + 1)]
+        incremental.announce_ready(spark.createDataFrame(log, "run_id bigint, as_of timestamp, finished_at timestamp"), announced)
+        incremental.run_new_urls(spark, announced, postings, out, checkpoint)
+    assert sorted((r["run_id"], r["url"]) for r in spark.read.parquet(out).collect()) == [(1, "u1"), (1, "u2"), (2, "u3")]

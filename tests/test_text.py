@@ -63,3 +63,13 @@ def test_normalize_title(spark):
     got = [r[0] for r in df.select(normalize_title(F.col("title"))).collect()]
     want = [None if t is None else re.sub(r"[^a-z0-9+#]+", " ", t.lower()).strip() for t in titles]
     assert got == want
+
+
+def test_markup_with_quoted_brackets_open_scripts_and_long_references(spark):
+    pages = {
+        '<a title="x > y">link</a>': "link",
+        "before<script>var a = 1;": "before",
+        "&#xFFFFFFFFFFFFFFFFFFFFFFF;|&#0000000000000000000000065;": "\ufffd|A",
+    }
+    df = spark.createDataFrame(list(pages.items()), "page string, text string")
+    assert [r["got"] for r in df.select(html_to_text(F.col("page")).alias("got")).collect()] == list(pages.values())

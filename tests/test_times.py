@@ -4,7 +4,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import functions as F
 
-from postwatch.functions.times import parse_instant, relative_age_hours
+from postwatch.functions.times import minus_hours, parse_instant, relative_age_hours
 
 
 def _utc(*a):
@@ -42,3 +42,10 @@ def test_relative_age(spark):
                                "i int, up string, posted string, as_of timestamp")
     got = dict(df.select("i", relative_age_hours(F.col("up"), F.col("posted"), F.col("as_of"))).collect())
     assert [got[i] for i in range(len(rows))] == [3.0, 48.0, 3.0, 1.0, 36.0, 12.0, None, None]
+
+
+def test_values_out_of_range_do_not_stop_the_job(spark):
+    row = spark.createDataFrame([("9" * 26, "Posted 99999999999999999999 hours ago", datetime(2026, 1, 1))], "t string, up string, as_of timestamp")
+    age = relative_age_hours(F.col("up"), F.lit(None).cast("string"), F.col("as_of"))
+    got = row.select(parse_instant(F.col("t")).alias("p"), minus_hours(F.col("as_of"), age).alias("posted")).first()
+    assert (got["p"]["status"], got["posted"]) == ("invalid", None)
