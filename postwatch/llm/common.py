@@ -22,10 +22,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
     Cuts the lineage: later steps read files that survive the loss of any
     executor, and values that depend on how rows were dealt out stay fixed.
+
+    The shuffles that led to the table are of no more use, but Spark keeps
+    their files on the executors' disks until the driver's JVM next collects
+    garbage, which may take half an hour. So that is asked for here.
     """
-    path = output_dir(df.sparkSession, name)
+    spark = df.sparkSession
+    path = output_dir(spark, name)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark.sparkContext._jvm.System.gc()
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
