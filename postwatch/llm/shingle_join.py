@@ -36,6 +36,8 @@ from .words import Hasher, mixed, slabs
 #: Growth from one size band to the next, and bits of the long parity sketch.
 BAND = 1.4
 SKETCH_BITS = 1024
+#: A set gets one part more than needed for so many n-grams, to leave out frequent ones.
+GRAMS_PER_SPARE = 19
 
 
 class Similarity(NamedTuple):
@@ -94,7 +96,7 @@ def part_sketches(grams: np.ndarray, sim: Similarity) -> tuple[np.ndarray, np.nd
         allowed = sim.difference(2 * (end - 1))
         if not allowed:
             continue  # only equal sets are similar here, and those are joined already
-        parts = allowed + 4 + allowed // 2
+        parts = allowed + 4 + (end - 1) // GRAMS_PER_SPARE
         part = (grams >> np.uint64(20)) % np.uint64(parts)
         order = np.argsort(part, kind="stable")
         filled, first = np.unique(part[order], return_index=True)
@@ -181,21 +183,21 @@ def near_duplicates(docs: DataFrame, sim: Similarity) -> DataFrame:
     """
     rows = stored(sketched(docs, sim), "ngram_sketches")
     real = rows.filter(F.col("doc_id").isNotNull() & (F.col("n") > 0))
-    # Equal sets have equal sketches, so any copy's will do.
-    copies = stored(real.groupBy("x", "y", "n").agg(
-        F.min("doc_id").alias("node"), *(F.first(c).alias(c) for c in ("parts", "spare", "long"))), "ngram_classes")
+    # Equal sets have equal sketches, so those of the copy with the smallest id will do.
+    classes = stored(real.groupBy("x", "y", "n").agg(F.min("doc_id").alias("node")), "ngram_classes")
+    copies = real.withColumnRenamed("doc_id", "node").join(classes, ["node", "x", "y", "n"], "left_semi")
+    sizes = stored(copies.select("node", F.col("n").alias("size"), "spare", "long").distinct(), "ngram_sizes")
 
     parts = copies.select("node", F.explode("parts").alias("part"))
-    shared = parts.groupBy("part").agg(F.min("node").alias("pivot"), F.max("node").alias("last"), F.count("*").alias("members")).filter(
-        "pivot <> last")
-    met = parts.join(shared.select("part", "pivot", "members"), "part").withColumn("band", F.col("part").bitwiseAND(F.lit(3)).cast("int"))
+    # Stored by itself: its shuffle is gone before the sketches are shuffled to meet it.
+    shared = stored(parts.groupBy("part").agg(F.min("node").alias("pivot"), F.count("*").alias("members")).filter("members > 1"), "shared_sketches")
+    met = parts.join(shared, "part").withColumn("band", F.col("part").bitwiseAND(F.lit(3)).cast("int"))
     # Each set leaves the largest groups it can spare. They come from passages that many texts share.
     largest = F.row_number().over(Window.partitionBy("node", "band").orderBy(F.desc("members"), "part"))
-    met = met.withColumn("nth", largest).join(copies.select("node", "spare"), "node").filter(
+    met = met.withColumn("nth", largest).join(sizes.select("node", "spare"), "node").filter(
         F.col("nth") > F.get("spare", F.col("band"))).select("part", "node", "pivot")
     met = stored(met, "sketch_groups")
 
-    sizes = copies.select("node", F.col("n").alias("size"), "long")
     side = lambda name: sizes.select(*(F.col(c).alias(n) for c, n in (("node", name), ("size", f"{name}_n"), ("long", f"{name}_long"))))
     # The long sketches' distance never exceeds the difference of the sets.
     possible = (F.aggregate(F.zip_with("a_long", "b_long", lambda p, q: F.bit_count(p.bitwiseXOR(q))), F.lit(0), lambda s, x: s + x)
@@ -212,7 +214,7 @@ def near_duplicates(docs: DataFrame, sim: Similarity) -> DataFrame:
     def named(df: DataFrame) -> DataFrame:
         return df.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
-    apart = stored(named(met.select("part", "node")), "apart")
+    apart = stored(named(met.select("part", "node").distinct()), "apart")
     several = apart.groupBy("part").agg(F.min("component").alias("m"), F.max("component").alias("l")).filter("m <> l").select("part")
     # The long sketches take part in the join, so pairs they rule out never leave it.
     members = apart.join(several, "part").join(sizes, "node").select(
@@ -222,9 +224,9 @@ def near_duplicates(docs: DataFrame, sim: Similarity) -> DataFrame:
     second = linked(members.join(others, (F.col("part") == F.col("_part")) & (F.col("component") < F.col("other")) & possible), "second_pairs")
 
     components = connected_components(first.union(second)).withColumnRenamed("node", "_node")
-    classes = copies.select("x", "y", "n", F.col("node")).join(components, F.col("node") == F.col("_node"), "left").select(
+    named_classes = classes.join(components, F.col("node") == F.col("_node"), "left").select(
         "x", "y", "n", F.coalesce("component", "node").alias("component"))
-    return rows.select("doc_id", "n", "x", "y").join(classes, ["x", "y", "n"], "left").select(
+    return rows.select("doc_id", "n", "x", "y").join(named_classes, ["x", "y", "n"], "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id"))
 
 
