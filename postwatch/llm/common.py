@@ -11,6 +11,7 @@ from ..tables import output_dir, read_table
 
 #: What separates words: the ASCII white space characters.
 SPACES = r"\x20\x09-\x0D"
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,14 +24,18 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     Cuts the lineage: later steps read files that survive the loss of any
     executor, and values that depend on how rows were dealt out stay fixed.
 
-    The shuffles that led to the table are of no more use, but Spark keeps
+    The shuffles that led to the table are of no more use. Spark would keep
     their files on the executors' disks until the driver's JVM next collects
-    garbage, which may take half an hour. So that is asked for here.
+    garbage, so it is told to remove them with the end of the write.
     """
     spark = df.sparkSession
     path = output_dir(spark, name)
-    df.write.parquet(path)
-    spark.sparkContext._jvm.System.gc()
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.select("*").write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
