@@ -238,6 +238,12 @@ def board_error_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.board_error_history(_status(t), t.scan_runs)
 
 
+def repost_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per provider and day, the share of kept postings that are flagged as reposts."""
+    t = _tables(spark, data_dir)
+    return reports.repost_rate(_fresh(t), t.scan_runs)
+
+
 def digest_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's postings numbered per channel in arrival order, in batches of ten."""
     t = _tables(spark, data_dir)

@@ -63,6 +63,18 @@ def board_error_history(status: DataFrame, scan_runs: DataFrame) -> DataFrame:
     )
 
 
+def repost_rate(postings: DataFrame, scan_runs: DataFrame) -> DataFrame:
+    """Per provider and UTC day of the run: kept postings, how many are flagged as reposts, and their share.
+
+    A posting kept in several runs counts in each.
+    """
+    runs = scan_runs.select("run_id", F.to_date("as_of").alias("day")).dropDuplicates(["run_id"])
+    reposted = F.count_if("is_reposted")
+    return postings.join(runs, "run_id").groupBy(F.substring_index("source", ":", 1).alias("provider"), "day").agg(
+        F.count(F.lit(1)).alias("n_postings"), reposted.alias("n_reposted"),
+        (reposted / F.count(F.lit(1))).alias("repost_share"))
+
+
 def list_candidates(responses: DataFrame, feed_entries: DataFrame) -> DataFrame:
     """Candidate rows of every list ingest, with their provider (no screening)."""
     from ..sources import registry
