@@ -13,7 +13,9 @@ repeated text goes on to the next:
 2. The windows of one anchor form a stretch. Stretches with the same name are
    repeated as a whole. If an anchor's name occurs with several stretches, they may
    still share some windows:
-3. there one stretch of each name is named window by window.
+3. there one stretch of each name is cut into blocks of neighbouring windows. What all
+   windows of a block have in common is almost as long as a window, so blocks where
+   even that is unique drop out, and the others are named window by window.
 
 Windows found twice are removed from all places where their stretch occurs.
 """
@@ -34,8 +36,11 @@ LENGTH = 200
 #: Bytes of an anchor's first name, and how many neighbouring starts compete for an anchor.
 SEED = 100
 REACH = LENGTH - SEED
+#: Neighbouring windows that are first looked at together.
+BLOCK = 12
 #: Starts worked on at once in a very long text.
 SLAB = 1 << 22
+_HIGH = np.uint64(0xFFFFFFFF00000000)
 _VALUES = np.random.default_rng(9).integers(1, 1 << 63, 256, dtype="u8")
 
 
@@ -63,7 +68,7 @@ def stretches(text: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         seeds = doubled(names16, 16, SEED)
         windows = doubled(seeds, SEED, LENGTH)
         # The least name wins; its place is carried in the low half.
-        least = (names16[: len(part) - SEED + 1] & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(part) - SEED + 1, dtype="u8")
+        least = (names16[: len(part) - SEED + 1] & _HIGH) | np.arange(len(part) - SEED + 1, dtype="u8")
         span = 1
         while span < REACH:
             step = min(span, REACH - span)
@@ -96,16 +101,32 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["key", "seed", "name", "first", "last"])
 
 
+def blocks(part: np.ndarray) -> Iterator[tuple[np.uint64, int, np.ndarray]]:
+    """For every block of a stretch: the name of what its windows share, its first window, and their names.
+
+    Blocks are counted from the anchor, so that equal windows lie in equal blocks.
+    """
+    names16 = doubled(_VALUES[part], 1, 16)
+    cores = doubled(names16, 16, LENGTH - BLOCK + 1)
+    windows = doubled(cores, LENGTH - BLOCK + 1, LENGTH)
+    anchor = int(np.argmin(names16[:REACH] & _HIGH))
+    for core in range(anchor % BLOCK, len(windows) + BLOCK - 1, BLOCK):
+        first = max(core - BLOCK + 1, 0)
+        yield cores[core], first, windows[first : core + 1]
+
+
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Names of all windows of the chosen stretches."""
+    """Names of all windows of the chosen stretches, by block."""
     for batch in batches:
         for text, chosen in zip(batch.column(2), batch.column(3)):
-            data, out = _bytes(text), []
-            for s in chosen.as_py():
-                part = _VALUES[data[s["first"] : s["last"] + LENGTH]]
-                out.append(doubled(doubled(doubled(part, 1, 16), 16, SEED), SEED, LENGTH).view("i8"))
-            names = pa.array([s["name"] for s in chosen.as_py()], pa.int64())
-            yield pa.RecordBatch.from_arrays([names, _lists(out, "i8")], ["name", "windows"])
+            data = _bytes(text)
+            for at in range(0, len(chosen), 4096):
+                some = chosen.values[at : at + 4096].to_pylist()
+                rows = [(s["name"], *b) for s in some for b in blocks(data[s["first"] : s["last"] + LENGTH])]
+                names, cores, firsts, windows = zip(*rows)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(names, pa.int64()), pa.array(np.array(cores, "u8").view("i8")), pa.array(firsts, pa.int32()),
+                     _lists([w.view("i8") for w in windows], "i8")], ["name", "core", "start", "windows"])
 
 
 def _kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,8 +159,8 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     windows are repeated. An empty table gives an empty result; columns other than the two are not read.
     """
     texts = docs.select(F.xxhash64("doc_id", "text").alias("key"), F.col("doc_id").cast("long"), F.col("text").cast("binary"))
-    anchors = stored(texts.mapInArrow(
-        _anchors, "key long, seed array<long>, name array<long>, first array<int>, last array<int>"), "anchors")
+    # Finding the anchors twice costs less than keeping a table half as large as the texts.
+    anchors = texts.mapInArrow(_anchors, "key long, seed array<long>, name array<long>, first array<int>, last array<int>")
     again = anchors.select(F.explode("seed").alias("seed")).groupBy("seed").agg(F.count("*").alias("n")).filter("n > 1").select("seed")
     places = anchors.select("key", F.explode(F.arrays_zip("seed", "name", "first", "last")).alias("s")).select("key", "s.*")
     places = stored(places.join(again, "seed"), "repeated_anchors")
@@ -149,10 +170,13 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     mixed = names.groupBy("seed").agg(F.count("*").alias("names")).filter("names > 1").select("seed")
     chosen = names.join(mixed, "seed").groupBy("key").agg(F.collect_list(F.struct("name", "first", "last")).alias("chosen"))
 
-    windows = stored(texts.join(chosen.hint("shuffle_hash"), "key").select("key", "doc_id", "text", "chosen").mapInArrow(
-        _windows, "name long, windows array<long>"), "window_names")
+    named = stored(texts.join(chosen.hint("shuffle_hash"), "key").select("key", "doc_id", "text", "chosen").mapInArrow(
+        _windows, "name long, core long, start int, windows array<long>"), "window_names")
+    shared = named.groupBy("core").agg(F.count("*").alias("n")).filter("n > 1").select("core")
+    windows = stored(named.join(shared, "core").select("name", "start", "windows"), "shared_blocks")
     twice = windows.select(F.explode("windows").alias("window")).groupBy("window").agg(F.count("*").alias("n")).filter("n > 1").select("window")
-    partly = windows.select("name", F.posexplode("windows").alias("nth", "window")).join(twice, "window").groupBy("name").agg(
+    partly = windows.select("name", "start", F.posexplode("windows").alias("nth", "window")).select(
+        "name", (F.col("start") + F.col("nth")).alias("nth"), "window").join(twice, "window").groupBy("name").agg(
         F.sort_array(F.collect_list("nth")).alias("nth"))
     edge = lambda side: F.filter("nth", lambda x, i: F.coalesce(F.get(F.col("nth"), i + side) != x + side, F.lit(True)))
     runs = partly.select("name", F.arrays_zip(edge(-1).alias("from"), edge(1).alias("to")).alias("runs"))
