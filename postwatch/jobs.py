@@ -204,19 +204,24 @@ def scan_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return flagship.scan_windows(t.scan_runs)
 
 
+def _token_union(t: Tables) -> DataFrame:
+    """Union of the four token-provider scans over registry boards."""
+    windows = flagship.scan_windows(t.scan_runs)
+    boards = flagship.registry_boards(t.registry_lines)
+    token_responses = t.responses.join(boards, ["provider", "board"], "left_semi")
+    vocab = _vocab(t)
+    return flagship.union_providers({
+        "greenhouse": scans.greenhouse_scan(token_responses, windows, vocab),
+        "lever": scans.lever_scan(token_responses, windows, vocab),
+        "ashby": scans.ashby_scan(token_responses, windows, vocab),
+        "smartrecruiters": scans.smartrecruiters_scan(token_responses, windows, vocab),
+    })
+
+
 def _status(t: Tables, union: DataFrame | None = None) -> DataFrame:
     """Board status from the scan union; only the four token-provider scans are built when no union is given."""
     if union is None:
-        windows = flagship.scan_windows(t.scan_runs)
-        boards = flagship.registry_boards(t.registry_lines)
-        token_responses = t.responses.join(boards, ["provider", "board"], "left_semi")
-        vocab = _vocab(t)
-        union = flagship.union_providers({
-            "greenhouse": scans.greenhouse_scan(token_responses, windows, vocab),
-            "lever": scans.lever_scan(token_responses, windows, vocab),
-            "ashby": scans.ashby_scan(token_responses, windows, vocab),
-            "smartrecruiters": scans.smartrecruiters_scan(token_responses, windows, vocab),
-        })
+        union = _token_union(t)
     return flagship.board_run_status(t.responses, flagship.token_postings(union))
 
 
@@ -238,6 +243,20 @@ def board_error_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.board_error_history(_status(t), t.scan_runs)
 
 
+def board_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per registered board, the share of its runs that yielded a kept posting, to retire boards that never produce."""
+    t = _tables(spark, data_dir)
+    # A board is not blamed for a posting that another feed also lists.
+    feeds = scans.workday_feed_scan(
+        t.responses, t.feed_entries, flagship.scan_windows(t.scan_runs), _vocab(t), scope=("board",))
+    postings = _token_union(t).select("run_id", "provider", "board").unionByName(
+        feeds.select("run_id", F.lit("workday").alias("provider"), "board"))
+    resolved = registry.resolve_feeds(registry.feed_registry_expand(t.feed_entries)).filter("reject_reason is null")
+    boards = flagship.registry_boards(t.registry_lines).unionByName(
+        resolved.select(F.lit("workday").alias("provider"), F.col("url").alias("board")).distinct())
+    return reports.board_yield(boards, t.responses, postings, t.scan_runs)
+
+
 def repost_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per provider and day, the share of kept postings that are flagged as reposts."""
     t = _tables(spark, data_dir)

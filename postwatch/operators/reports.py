@@ -63,6 +63,27 @@ def board_error_history(status: DataFrame, scan_runs: DataFrame) -> DataFrame:
     )
 
 
+def board_yield(boards: DataFrame, responses: DataFrame, postings: DataFrame, scan_runs: DataFrame) -> DataFrame:
+    """Per registered board, in how many of its runs it yielded a kept posting.
+
+    ``boards`` holds the distinct ``provider, board`` of the registries and
+    ``postings`` the ``run_id, provider, board`` of kept postings. Every logged
+    run with a list response of the board counts, failed ones included. A board
+    without runs has a null share.
+    """
+    key = ["provider", "board"]
+    runs = scan_runs.select("run_id", "as_of").dropDuplicates(["run_id"])
+    listed = responses.filter(F.col("kind") == "list").select("run_id", *key).distinct()
+    productive = postings.select("run_id", *key, F.lit(True).alias("productive")).distinct()
+    per_board = listed.join(runs, "run_id").join(productive, ["run_id", *key], "left").groupBy(*key).agg(
+        F.count(F.lit(1)).alias("n_runs"), F.count_if("productive").alias("n_productive"),
+        F.max(F.when(F.col("productive"), F.col("as_of"))).alias("last_productive_at"))
+    count = lambda name: F.coalesce(F.col(name), F.lit(0).cast("long")).alias(name)
+    return boards.join(per_board, key, "left").select(
+        *key, count("n_runs"), count("n_productive"), (F.col("n_productive") / F.col("n_runs")).alias("yield_share"),
+        "last_productive_at")
+
+
 def repost_rate(postings: DataFrame, scan_runs: DataFrame) -> DataFrame:
     """Per provider and UTC day of the run: kept postings, how many are flagged as reposts, and their share.
 

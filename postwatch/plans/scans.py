@@ -167,14 +167,14 @@ def kept_workday_pages(responses: DataFrame) -> DataFrame:
 
 
 def workday_feed_scan(responses: DataFrame, feed_entries: DataFrame, windows: DataFrame, vocab: DataFrame,
-                      usa_vocabulary: str = "base") -> DataFrame:
-    """Career-site feeds to postings, de-duplicated across all feeds of a run."""
+                      usa_vocabulary: str = "base", scope: tuple[str, ...] = ()) -> DataFrame:
+    """Career-site feeds to postings, de-duplicated across all feeds of a run, or within ``scope``."""
     feeds = registry.resolve_feeds(registry.feed_registry_expand(feed_entries))
     cands = ingest.ingest_workday(responses, feeds)
     cands = cands.join(kept_workday_pages(responses), ["run_id", "board", "page", "response_id"], "left_semi")
     c = _workday_screen(cands, windows, vocab, usa_vocabulary)
     source = F.concat(F.lit("workday:"), F.col("tenant"), F.lit("/"), F.col("site"))
-    return _workday_finish(c, responses, source, [])
+    return _workday_finish(c, responses, source, list(scope))
 
 
 def workday_tenant_scan(responses: DataFrame, windows: DataFrame, vocab: DataFrame,
