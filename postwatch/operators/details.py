@@ -17,7 +17,7 @@ from ..sources.landing import field, first_landings, provider_responses
 
 
 def smartrecruiters_details(responses: DataFrame) -> DataFrame:
-    """``(run_id, board, detail_url, detail_html, detail_ok)`` per SmartRecruiters detail landing."""
+    """``(run_id, board, response_id, detail_url, detail_html, detail_ok)`` per SmartRecruiters detail landing."""
     landed = first_landings(provider_responses(responses, "smartrecruiters", "detail"))
     doc = F.try_parse_json("body")
     ok = (F.col("status") == 200) & doc.isNotNull() & F.schema_of_variant(doc).startswith("OBJECT")
@@ -30,6 +30,7 @@ def smartrecruiters_details(responses: DataFrame) -> DataFrame:
     return landed.withColumn("d", doc).select(
         "run_id",
         "board",
+        "response_id",
         F.col("request_url").alias("detail_url"),
         F.when(ok, html).alias("detail_html"),
         F.coalesce(ok, F.lit(False)).alias("detail_ok"),
@@ -47,7 +48,7 @@ def detail_join_optional(cands: DataFrame, details: DataFrame) -> DataFrame:
 
 
 def workday_details(responses: DataFrame) -> DataFrame:
-    """``(run_id, detail_url, detail_html)`` for successful Workday detail pages.
+    """``(run_id, response_id, detail_url, detail_html)`` for successful Workday detail pages.
 
     A parseable page without ``jobDescription`` gives ``''``.
     """
@@ -57,6 +58,7 @@ def workday_details(responses: DataFrame) -> DataFrame:
     parsed = landed.withColumn("d", doc).filter(ok)
     return parsed.select(
         "run_id",
+        "response_id",
         F.col("request_url").alias("detail_url"),
         F.coalesce(field(F.col("d"), "$.jobDescription"), F.lit("")).alias("detail_html"),
     )
@@ -73,7 +75,7 @@ def meta_details(responses: DataFrame) -> DataFrame:
 
 def detail_join_required(cands: DataFrame, details: DataFrame) -> DataFrame:
     """Inner join on ``(run_id, detail_url)``: a failed or missing detail drops the row."""
-    return cands.join(details, ["run_id", "detail_url"], "inner")
+    return cands.join(details.drop("response_id"), ["run_id", "detail_url"], "inner")
 
 
 def office_semi_join(hits: DataFrame, offices: DataFrame) -> DataFrame:

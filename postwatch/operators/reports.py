@@ -142,18 +142,8 @@ def html_description_text(responses: DataFrame, feed_entries: DataFrame) -> Data
     lists = list_candidates(responses, feed_entries).filter(
         ~F.col("provider").isin("smartrecruiters", "workday")
     ).select("run_id", "response_id", "pos", "description_html")
-    sr = smartrecruiters_details(responses).filter("detail_ok")
-    wd = workday_details(responses)
-    from ..sources.landing import first_landings, provider_responses
-
-    def detail_ids(provider: str) -> DataFrame:
-        landed = first_landings(provider_responses(responses, provider, "detail"))
-        return landed.select("run_id", F.col("request_url").alias("detail_url"), "response_id")
-
-    sr_rows = sr.join(detail_ids("smartrecruiters"), ["run_id", "detail_url"]).select(
-        "run_id", "response_id", F.lit(0).alias("pos"), F.col("detail_html").alias("description_html"))
-    wd_rows = wd.join(detail_ids("workday"), ["run_id", "detail_url"]).select(
-        "run_id", "response_id", F.lit(0).alias("pos"), F.col("detail_html").alias("description_html"))
-    allrows = lists.unionByName(sr_rows).unionByName(wd_rows)
+    pages = smartrecruiters_details(responses).filter("detail_ok").drop("board", "detail_ok").unionByName(workday_details(responses))
+    allrows = lists.unionByName(pages.select(
+        "run_id", "response_id", F.lit(0).alias("pos"), F.col("detail_html").alias("description_html")))
     return allrows.select("run_id", "response_id", F.col("pos").cast("int").alias("pos"),
                           html_to_text(F.col("description_html")).alias("text"))
