@@ -21,12 +21,19 @@ from ..tables import read_table
 TAG = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([A-Za-z][^\s/>]*)((?:[^>"']++|"[^"]*"|'[^']*')*+)>|<(/?)([A-Za-z][^\s/>]*)([^>]*)>""", re.S)
 BLANK = re.compile(r"[ \t\n\r\f]+")
-CONCEALED = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none|visibility\s*:\s*hidden""", re.I)
+ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S+))?""")
+#: Attributes without either word conceal nothing and need not be parsed.
+MAY_CONCEAL = re.compile("hidden|style", re.I)
+CSS_COMMENT = re.compile(r"/\*.*?\*/", re.S)
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements whose content is text up to their own end tag.
 RAW = {t: re.compile(rf"</{t}(?=[\s/>])", re.I) for t in "script style textarea title xmp iframe noembed noframes".split()}
-UNSEEN = frozenset("head script style title template noscript iframe noembed noframes datalist audio video canvas object svg math".split())
+UNSEEN = frozenset("head script style title template noscript iframe noembed noframes datalist audio video canvas object".split())
+#: Drawings and formulas, and what in them stands apart from its neighbours.
+FOREIGN = frozenset("svg math text foreignobject mtd".split())
+#: Parts of drawings and formulas that are not painted where they stand.
+UNPAINTED = frozenset("defs symbol clippath mask pattern marker desc metadata annotation annotation-xml".split())
 #: Blocks that stand apart by an empty line, and blocks that only start a new line.
 APART = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure hr".split())
 LINES = frozenset("html body div section article header footer nav main aside address form fieldset legend details summary "
@@ -96,6 +103,17 @@ def aligned(rows: list[list[str]]) -> list[str]:
     return ["  ".join(c.ljust(w) for c, w in zip(row, widths)).rstrip() for row in rows if any(row)]
 
 
+def concealed(attributes: str) -> bool:
+    """Whether an element's own attributes keep it from being shown; a ``display`` style outweighs ``hidden``."""
+    if not MAY_CONCEAL.search(attributes):
+        return False
+    # Of repeated attributes the first counts, of repeated declarations the last.
+    values = {name.lower(): value.strip("\"'") for name, value in reversed(ATTRIBUTE.findall(attributes))}
+    style = CSS_COMMENT.sub("", html.unescape(values.get("style", ""))).lower()
+    rules = {name.strip(): value.partition("!")[0].strip() for name, _, value in (d.partition(":") for d in style.split(";"))}
+    return rules.get("visibility") in ("hidden", "collapse") or rules.get("display", "none" if "hidden" in values else "") == "none"
+
+
 def render(page: str | None) -> str:
     """The visible text of one page; '' for a null or empty one."""
     page = page or ""
@@ -103,6 +121,7 @@ def render(page: str | None) -> str:
     opened: list[tuple[str, bool]] = []  # elements with their visibility
     tables: list[list[list[str]]] = []
     counters: list[int] = []
+    foreign: list[str] = []  # open elements of FOREIGN
     preserved = 0
 
     def shown() -> bool:
@@ -114,6 +133,10 @@ def render(page: str | None) -> str:
         canvas = canvases[-1]
         if not visible:
             return
+        if foreign and tag == foreign[-1]:
+            foreign.pop()
+            if tag in ("text", "mtd"):
+                canvas.write(" ", False)
         if tag in ("td", "th") and tables and len(canvases) > len(tables):
             cell = BLANK.sub(" ", canvases.pop().text()).strip()
             (tables[-1] or tables[-1].append([]) or tables[-1])[-1].append(cell)
@@ -156,7 +179,8 @@ def render(page: str | None) -> str:
             close_until(*ENDS[tag])
         if tag in ENDS_P:
             close_until({"p"}, SCOPE)
-        visible = shown() and tag not in UNSEEN and not (attributes and CONCEALED.search(attributes))
+        visible = shown() and tag not in UNSEEN and not (foreign and tag in UNPAINTED) and not (
+            attributes and concealed(attributes))
         canvas = canvases[-1]
         if tag in VOID:
             if visible and tag == "br":
@@ -167,6 +191,10 @@ def render(page: str | None) -> str:
         opened.append((tag, visible))
         if not visible:
             return
+        if tag in FOREIGN and (foreign or tag in ("svg", "math")):
+            foreign.append(tag)
+            if tag in ("text", "mtd"):
+                canvas.write(" ", False)
         if tag in ("td", "th") and tables:
             canvases.append(Canvas())
         elif tag == "tr" and tables:
@@ -197,7 +225,8 @@ def render(page: str | None) -> str:
     while at < len(page):
         found = TAG.search(page, at)
         text = page[at : found.start() if found else len(page)]
-        if text and shown():
+        # A drawing paints only what its text elements hold.
+        if text and shown() and not (foreign and foreign[-1] == "svg"):
             canvases[-1].write(html.unescape(text) if "&" in text else text, preserved > 0)
         if not found:
             break
@@ -219,6 +248,9 @@ def render(page: str | None) -> str:
                     break
             continue
         start(tag, attributes)
+        if attributes.endswith("/") and (tag in ("svg", "math") or foreign and foreign[-1] != "foreignobject" and tag not in VOID):
+            close()
+            continue
         if tag in RAW and not attributes.endswith("/"):
             end = RAW[tag].search(page, at)
             stop = end.start() if end else len(page)

@@ -134,3 +134,16 @@ def test_page_layout():
     assert page_text.render(page) == (
         "one\n\ntwo\n\n- a\n- b\n  1. c\n\nName       Age\nChristine  4\n\nk\n  l\n\na < b")
     assert page_text.render(None) == page_text.render("") == ""
+
+
+def test_only_what_browsers_hide_is_left_out():
+    shown = "<article title='Ten hidden gems' aria-label='a hidden b' data-x='display:none'>gems</article>"
+    assert page_text.render(shown) == "gems"
+    assert page_text.render("<p hidden>a<p HIDDEN=''>b<p style='color:red; Display : none !important'>c<p style=visibility:hidden>d<p>e") == "e"
+    assert page_text.render("<p hidden style='display:block'>a<p style='display:none;display:block'>b") == "a\n\nb"
+
+
+def test_drawings_and_formulas_show_their_text():
+    drawing = ("see <svg viewBox='0 0 9 9'><title>no</title><defs><text>no</text></defs><path d='M0'/>no<text x='1'>Jan</text>"
+               "<g><text>Feb</text></g><text/></svg> here <svg/>and <math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>no</annotation></math>.")
+    assert page_text.render(drawing) == "see Jan Feb here and x=2."
