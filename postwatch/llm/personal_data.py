@@ -10,7 +10,8 @@ examples held back from training, selects what is redacted as well.
 
 There are no labelled examples of the other forms, so they are made from the
 corpus: strict spans rewritten in those forms are the positive examples, and
-candidates in the same documents that touch no strict span are the negative ones.
+candidates that cannot be personal data are the negative ones. Candidates that
+may be either teach nothing and judge nothing.
 
 Everything on the main path is Spark SQL: one pass without a shuffle. The trees
 are trained by Spark ML and then written as SQL expressions.
@@ -130,6 +131,18 @@ def candidates(text: Column, strict: Column) -> Column:
         F.substring(text, c["end"] + 1, F.lit(CONTEXT)).alias("after")))
 
 
+def _impossible(c: Column) -> Column:
+    """Whether a candidate cannot be what its kind says, whoever wrote it."""
+    value, digits = c["value"], _digits(c["value"])
+    groups = F.regexp_extract_all(value, F.lit("[0-9]+"), F.lit(0))
+    in_word = c["before"].rlike("[A-Za-z0-9]$") | c["after"].rlike("^[A-Za-z0-9]")
+    date = value.rlike(r"^(?:(?:19|20)[0-9]{2}([./-])[01]?[0-9]\1[0-3]?[0-9]|[0-3]?[0-9]([./-])[0-3]?[0-9]\2(?:19|20)[0-9]{2})$")
+    return (F.when(c["kind"] == "email", ~value.rlike(r"(?i)(?:\.|\x20dot\x20|[\[({]dot[\])}])\x20?[a-z][a-z0-9-]+$"))
+            .when(c["kind"] == "ip", (F.size(groups) != 4) | ~_valid("ip", F.array_join(groups, ".")))
+            .when(c["kind"] == "card", in_word | ~F.call_function("luhn_check", digits))
+            .otherwise(in_word | date | (F.length(digits) > 15)))
+
+
 def features(c: Column) -> list[Column]:
     """What the trees see of a candidate: its kind, its format and its context."""
     value, around = c["value"], F.lower(F.concat(c["before"], F.lit(" "), c["after"]))
@@ -197,8 +210,12 @@ def training_examples(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
             s["kind"].alias("kind"), _disguised(s).alias("value"),
             F.substring(text, F.greatest(s["start"] - CONTEXT, F.lit(0)) + 1, F.least(s["start"], F.lit(CONTEXT))).alias("before"),
             F.substring(text, s["end"] + 1, F.lit(CONTEXT)).alias("after"), F.lit(1.0).alias("label")))
-        negative = F.transform(candidates(text, strict), lambda c: F.struct(
-            *(c[x].alias(x) for x in ("kind", "value", "before", "after")), F.lit(0.0).alias("label")))
+        # "See you at noon" is no address, nor is "see you at example.com", made with a host of the document.
+        host = F.substring_index(F.get(F.filter(strict, lambda s: s["kind"] == "email"), F.lit(0))["value"], "@", -1)
+        sited = lambda c: F.when(c["kind"] == "email", F.regexp_replace(c["value"], F.lit(r"(?<=\x20at\x20).*$"), host))
+        negative = F.transform(F.filter(candidates(text, strict), _impossible), lambda c: F.struct(
+            c["kind"].alias("kind"), F.coalesce(sited(c), c["value"]).alias("value"),
+            c["before"].alias("before"), c["after"].alias("after"), F.lit(0.0).alias("label")))
         return F.concat(positive, negative)
 
     return chosen.select(F.explode(let(strict_spans(text), examples)).alias("c")).select(

@@ -54,6 +54,16 @@ def test_redaction_replaces_overlapping_spans_once(spark):
     assert row["r"] == "pay [CARD] or write [EMAIL] now"
 
 
+def test_possible_personal_data_is_no_negative_example(spark):
+    # Made up for the test.
+    text = ("jo at mail dot com; 555 987 6543; 10[.]0[.]0[.]1; 4111.1111.1111.1111; "
+            "back at noon; 2024-01-31; 10[.]0[.]0[.]999; 4111.1111.1111.1112")
+    rows = personal_data.training_examples(spark.createDataFrame([(1, text)], "doc_id long, text string"), "doc_id", "text").collect()
+    got = {(r["c"]["kind"], r["c"]["value"]) for r in rows if r["label"] == 0}
+    assert got == {("email", "back at noon"), ("phone", "2024-01-31"), ("ip", "10[.]0[.]0[.]999"), ("card", "4111.1111.1111.1112"),
+                   *((k, f"4111.1111.1111.111{i}") for k in ("phone", "ip") for i in (1, 2))}
+
+
 def test_packing_keeps_every_token_and_leaves_no_gap(docs, none):
     rows = packing.pack_documents(docs, capacity=64, with_ids=True).collect()
     tokenizer = packing.load_tokenizer(None)
