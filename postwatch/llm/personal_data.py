@@ -35,7 +35,7 @@ TRAINING_DOCUMENTS = 5_000
 TRAINING_EXAMPLES = 20_000
 #: Share of the selected candidates that must be right on the calibration examples.
 PRECISION = 0.98
-#: A kind needs so many held-back examples of either label to get a threshold.
+#: A threshold needs so many held-back examples of either label.
 LEAST_EXAMPLES = 10
 #: Characters before and after a candidate that count as its context.
 CONTEXT = 30
@@ -226,8 +226,9 @@ def training_examples(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 def train_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> SpanModel:
     """Train the trees and calibrate a threshold per kind.
 
-    A kind with too few examples of either label, or whose precision is never
-    reached, gets no threshold: only its strict spans count.
+    A kind with too few negative examples takes the threshold of all kinds
+    together. One with too few positive examples, or whose precision is never
+    reached, gets none: only its strict spans count.
     """
     named = [f"f{i}" for i in range(15)]
     examples = stored(training_examples(docs, id_col, text_col).select(
@@ -243,16 +244,28 @@ def train_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     model = SpanModel(trees, {})
     # Held-back examples by score, in hundredths of a point: at most some hundred rows per kind.
     steps = examples.filter("held_back").groupBy("kind", F.round(model.score(F.col("x")), 2).alias("score")).agg(
-        F.sum("label").alias("right"), F.count("*").alias("n")).orderBy("kind", F.desc("score")).collect()
+        F.sum("label").alias("right"), F.count("*").alias("n")).collect()
+    steps.sort(key=lambda r: -r["score"])
+    pooled = [{"score": x} | {c: sum(r[c] for r in steps if r["score"] == x) for c in ("right", "n")}
+              for x in sorted({r["score"] for r in steps}, reverse=True)]
+
+    def least_score(rows: list) -> float | None:
+        best, right, n = None, 0, 0
+        for row in rows:
+            right, n = right + row["right"], n + row["n"]
+            if row["score"] > 0 and right >= PRECISION * n:
+                best = row["score"]
+        return best
+
     for kind in KINDS:
-        own, right, n = [r for r in steps if r["kind"] == kind], 0, 0
+        own = [r for r in steps if r["kind"] == kind]
         positive = sum(r["right"] for r in own)
-        if min(positive, sum(r["n"] for r in own) - positive) < LEAST_EXAMPLES:
+        if positive < LEAST_EXAMPLES:
             continue
-        for row in own:
-            right, n = right + row["right"], n + row["n"]
-            if row["score"] > 0 and right >= PRECISION * n:
-                model.limits[kind] = row["score"]
+        few = sum(r["n"] for r in own) - positive < LEAST_EXAMPLES
+        limit = least_score(pooled if few else own)
+        if limit is not None:
+            model.limits[kind] = limit
     return model
 
 

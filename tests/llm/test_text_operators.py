@@ -64,6 +64,17 @@ def test_possible_personal_data_is_no_negative_example(spark):
                    *((k, f"4111.1111.1111.111{i}") for k in ("phone", "ip") for i in (1, 2))}
 
 
+def test_kinds_without_negative_examples_find_other_forms(spark):
+    # Made up for the test.
+    docs = spark.range(300).select(F.col("id").alias("doc_id"), F.format_string(
+        "server 10.%d.7.%d is up, write to jo.%d@mail.example, back at noon%d", F.col("id") % 250, F.col("id") % 199, "id", "id").alias("text"))
+    model = personal_data.train_spans(docs)
+    assert {"email", "ip"} <= set(model.limits)
+    row = spark.createDataFrame([("server 10[.]0[.]0[.]1 is up, back at noon",)], "t string").select(
+        personal_data.personal_spans(F.col("t"), model).alias("s")).first()
+    assert [(s["kind"], s["value"]) for s in row["s"]["added"]] == [("ip", "10[.]0[.]0[.]1")]
+
+
 def test_packing_keeps_every_token_and_leaves_no_gap(docs, none):
     rows = packing.pack_documents(docs, capacity=64, with_ids=True).collect()
     tokenizer = packing.load_tokenizer(None)
