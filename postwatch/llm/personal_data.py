@@ -63,6 +63,10 @@ WIDE = {
     "card": r"[0-9](?:[\x20./_-]{0,3}[0-9]){11,}+",
     "phone": r"\(?[0-9](?:[\x20()./_-]{0,3}[0-9]){5,}+",
 }
+#: An address whose name ends what looks like another address: "me at jo at mail dot com".
+CHAINED = r"(?<=\x20at\x20|@|@\x20|at[\])}]|at[\])}]\x20)" + WIDE["email"]
+#: Least and most digits of a number, and how many groups they come in at most.
+PARTS = {"ip": (4, 12, 4), "card": (12, 19, 19), "phone": (6, 15, 15)}
 #: Words that announce each kind of data, and words that announce other numbers.
 CUES = {
     "email": "mail|write|contact|schreib|contacto|adresse",
@@ -121,10 +125,48 @@ def _overlap(a: Column, b: Column) -> Column:
     return (a["start"] < b["end"]) & (b["start"] < a["end"])
 
 
+def _beside(text: Column, strict: Column) -> Column:
+    """``text`` with line ends in place of the strict spans: all else keeps its place, and no pattern reaches across."""
+    begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+
+    def step(acc: Column, s: Column) -> Column:
+        start = F.greatest(acc["at"], s["start"])
+        return F.struct(F.greatest(acc["at"], s["end"]).alias("at"), F.concat(
+            acc["out"], F.substring(text, acc["at"] + 1, start - acc["at"]), F.repeat(F.lit("\n"), s["end"] - start)).alias("out"))
+
+    ordered = F.sort_array(F.transform(strict, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))))
+    return F.when(F.size(strict) == 0, text).otherwise(F.aggregate(
+        ordered, begin, step, lambda acc: F.concat(acc["out"], F.substring(text, acc["at"] + 1, F.length(text)))))
+
+
+def _parts(match: Column, kind: str) -> Column:
+    """A match and all runs of its digit groups that have as many digits as the kind allows."""
+    least, most, size = PARTS[kind]
+
+    def runs(groups: Column) -> Column:
+        def from_group(g: Column, i: Column) -> Column:
+            ends = F.filter(F.slice(groups, i + 1, F.lit(size)), lambda h: (i > 0) | (h["end"] < F.element_at(groups, -1)["end"]))
+            spans = F.transform(ends, lambda h: F.struct(
+                F.lit(kind).alias("kind"), (match["start"] + g["start"]).alias("start"), (match["start"] + h["end"]).alias("end"),
+                F.substring(match["value"], g["start"] + 1, h["end"] - g["start"]).alias("value")))
+            return F.filter(spans, lambda s: F.length(_digits(s["value"])).between(least, most))
+
+        return F.concat(F.array(match), F.flatten(F.transform(groups, from_group)))
+
+    return F.when(match["value"].rlike("[0-9][^0-9]+[0-9]"), let(found(match["value"], kind, "[0-9]++"), runs)).otherwise(F.array(match))
+
+
 def candidates(text: Column, strict: Column) -> Column:
-    """What the wide patterns propose beside the strict spans, with the words around it."""
-    proposed = F.concat(*(found(text, k, WIDE[k]) for k in KINDS))
-    free = F.filter(proposed, lambda c: ~F.exists(strict, lambda s: _overlap(c, s)))
+    """What the wide patterns propose between the strict spans, with the words around it.
+
+    Neighbouring numbers may look like one, so the parts of a match are
+    proposed as well, and candidates overlap.
+    """
+    def proposed(rest: Column) -> Column:
+        numbers = lambda kind: F.flatten(F.transform(found(rest, kind, WIDE[kind]), lambda m: _parts(m, kind)))
+        return F.concat(found(rest, "email", WIDE["email"]), found(rest, "email", CHAINED), *map(numbers, PARTS))
+
+    free = F.array_distinct(let(_beside(text, strict), proposed))
     return F.transform(free, lambda c: F.struct(
         *(c[x].alias(x) for x in ("kind", "start", "end", "value")),
         F.substring(text, F.greatest(c["start"] - CONTEXT, F.lit(0)) + 1, F.least(c["start"], F.lit(CONTEXT))).alias("before"),
@@ -269,6 +311,18 @@ def train_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     return model
 
 
+def _apart(rated: Column) -> Column:
+    """The best of the ``rated`` spans that overlap; one within another gives way to it, so that no digit of a number stays."""
+    within = lambda r, o: (o["c"]["kind"] == r["c"]["kind"]) & (o["c"]["start"] <= r["c"]["start"]) & (o["c"]["end"] >= r["c"]["end"]) & (
+        o["c"]["end"] - o["c"]["start"] > r["c"]["end"] - r["c"]["start"])
+    whole = F.filter(rated, lambda r: ~F.exists(rated, lambda o: within(r, o)))
+    ranked = F.sort_array(F.transform(whole, lambda r: F.struct(
+        (-r["score"]).alias("rank"), (r["c"]["start"] - r["c"]["end"]).alias("size"), r["c"]["start"].alias("start"), F.struct(
+            *(r["c"][x].alias(x) for x in ("kind", "start", "end", "value"))).alias("span"))))
+    return F.aggregate(ranked, F.array().cast(f"array<{SPAN}>"), lambda acc, r: F.when(
+        F.exists(acc, lambda s: _overlap(s, r["span"])), acc).otherwise(F.concat(acc, F.array(r["span"]))))
+
+
 def personal_spans(text: Column, model: SpanModel) -> Column:
     """A struct of ``strict`` spans and ``added`` ones; added spans overlap no other span."""
 
@@ -279,11 +333,7 @@ def personal_spans(text: Column, model: SpanModel) -> Column:
         rated = F.transform(candidates(text, strict), lambda c: F.struct(
             let(F.array(*features(c)), model.score).alias("score"), c.alias("c")))
         passed = F.filter(rated, lambda r: r["score"] >= F.coalesce(F.element_at(limits, r["c"]["kind"]), F.lit(float("inf"))))
-        best = lambda all_, r: ~F.exists(all_, lambda o: _overlap(o["c"], r["c"]) & (
-            (o["score"] > r["score"]) | ((o["score"] == r["score"]) & (
-                F.struct(o["c"]["start"], o["c"]["kind"]) < F.struct(r["c"]["start"], r["c"]["kind"])))))
-        return let(passed, lambda p: F.transform(F.filter(p, lambda r: best(p, r)), lambda r: F.struct(
-            *(r["c"][x].alias(x) for x in ("kind", "start", "end", "value")))))
+        return let(passed, _apart)
 
     return let(F.coalesce(text, F.lit("")), lambda t: let(strict_spans(t), lambda s: F.struct(
         s.alias("strict"), choose(s).alias("added"))))
