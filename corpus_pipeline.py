@@ -14,8 +14,9 @@ from postwatch.llm import common, mixing, packing, personal_data, quality_votes,
 
 #: Near duplicates share four fifths of their five-word shingles.
 NEAR = shingle_join.Similarity(5, 80, 100)
-#: Share of the tokens that the target mixture takes.
-MIXED_SHARE = 0.9
+#: Tokens of the target mixture for each token there is. Scarce forms are repeated, so that nearly all articles fit at half the mixture.
+MIXED_SHARE = 1.5
+MIXED_EPOCHS = 4
 
 
 def reject_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -36,8 +37,9 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents in the target mixture of forms, languages and sources, each at most once."""
-    return mixing.mix(docs, mixing.corpus_levels(), mixing.CORPUS_WEIGHTS, total_share=MIXED_SHARE).select(*docs.columns)
+    """Documents in the target mixture of forms, languages and sources, those of scarce ones repeated."""
+    return mixing.mix(docs, mixing.corpus_levels(), mixing.CORPUS_WEIGHTS, total_share=MIXED_SHARE,
+                      max_epochs=MIXED_EPOCHS).select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ import itertools
 import numpy as np
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from postwatch.llm import hilbert_shards, mixing, nearest
 
 
@@ -40,6 +41,17 @@ def test_shortages_go_to_siblings_first(spark):
     assert mixing.mix(docs.limit(0), levels, {}).count() == 0
 
 
+def test_pipeline_meets_the_target_mixture(spark):
+    """Three quarters of the tokens are in articles of 100 words, which are to give half of the mixture."""
+    sizes = [100] * 770 + [1000] * 15 + [10] * 800
+    docs = spark.createDataFrame([(i, "wordwordword " * n, "en", "s") for i, n in enumerate(sizes)], "doc_id long, text string, lang string, source string")
+    mixed = corpus_pipeline.mix_sources(spark, docs, "")
+    words = F.regexp_count("text", F.lit("word "))
+    tokens = {r["form"]: r["n"] for r in mixed.groupBy(mixing.document_form(F.col("text")).alias("form")).agg(F.sum(words).alias("n")).collect()}
+    for form, weight in mixing.CORPUS_WEIGHTS["domain"].items():
+        assert abs(tokens[form] / sum(tokens.values()) - weight) < 0.02
+
+
 def test_neighbours_are_found_and_scored_exactly(spark):
     vectors = np.random.default_rng(1).normal(size=(600, 24))
     vectors[50:60] = vectors[50]
