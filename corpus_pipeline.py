@@ -43,8 +43,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents' pieces and their places in training sequences."""
-    return packing.pack_documents(docs)
+    """The documents' pieces with their tokens and their places in training sequences."""
+    return packing.pack_documents(docs, with_ids=True)
 
 
 STAGES = [

@@ -3,11 +3,13 @@
 import hashlib
 import math
 import re
+import zlib
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from postwatch.llm import packing, page_text, personal_data, quality_votes, repeated_text, sequence_model, shingle_join
 
 PASSAGE = " ".join(f"word{i * i % 97} of{i % 7}" for i in range(60))
@@ -107,6 +109,11 @@ def test_packing_keeps_every_token_and_leaves_no_gap(docs, none):
     assert packing.pack_documents(none).count() == 0
 
 
+def test_pipeline_returns_tokens(spark, docs):
+    rows = corpus_pipeline.pack_sequences(spark, docs, "").collect()
+    assert rows and all(len(r["ids"]) == 4 * r["length"] and zlib.crc32(r["ids"]) == r["ids_crc32"] for r in rows)
+
+
 def test_repeated_bytes_match_brute_force(docs, none):
     texts = [(t or "").encode() for t in TEXTS]
     windows = Counter(t[i : i + 200] for t in texts for i in range(len(t) - 199))
