@@ -54,29 +54,40 @@ def hilbert_index(axes: Column, dims: int, bits: int = BITS) -> Column:
     return let(F.aggregate(steps(high_to_low), axes, unfold), joined)
 
 
-def ordinal(kind: str, value: Column) -> Column:
-    """A number that orders like ``value``: text by its first seven bytes, null first."""
-    if kind == "string":
-        prefix = F.rpad(F.hex(F.encode(value, "utf-8")), 14, "0")
-        return F.coalesce(F.conv(prefix, 16, 10).cast("double"), F.lit(-1.0))
-    return F.coalesce(value.cast("double"), F.lit(float("-inf")))
+def text_cuts(docs: DataFrame, column: str, cells: int) -> list[str]:
+    """The texts at which ``column``, in order, is cut into ``cells`` parts of about as many rows each."""
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    values = docs.select(F.col(column).alias("value")).groupBy("value").agg(F.count("*").alias("n")).repartitionByRange(parts, "value")
+    values = stored(values.withColumn("part", F.spark_partition_id()), "text_values")
+    sums = values.groupBy("part").agg(F.sum("n").alias("_n"))
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sums.select("part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("start"),
+                         F.sum("_n").over(Window.partitionBy()).alias("total"))
+    upto = F.col("start") + F.sum("n").over(Window.partitionBy("part").orderBy("value"))
+    placed = values.join(starts, "part").withColumn("upto", upto)
+    passed = lambda rows: F.expr(f"least(({rows}) * {cells} div total, {cells - 1})")
+    return [r["value"] for r in placed.filter(passed("upto") > passed("upto - n")).dropna(subset="value").select("value").collect()]
 
 
 def hilbert_order(docs: DataFrame, dimensions: list[str], bits: int = BITS) -> DataFrame:
     """``docs`` with the column ``curve``: each row's place on the curve.
 
-    Cut points between grid cells are approximate quantiles over all rows, so
-    cells are filled evenly unless one value dominates.
+    Cut points between grid cells are quantiles over all rows, approximate ones
+    for numbers, so cells are filled evenly unless one value dominates. Nulls
+    come first.
     """
     kinds = dict(docs.dtypes)
     cells = 1 << bits
     shares = [i / cells for i in range(1, cells)]
-    numbers = {d: ordinal(kinds[d], F.col(d)) for d in dimensions}
-    cuts = docs.agg(*(F.percentile_approx(numbers[d], shares, 10_000).alias(f"c{i}") for i, d in enumerate(dimensions))).first()
+    values = {d: F.col(d) if kinds[d] == "string" else F.coalesce(F.col(d).cast("double"), F.lit(float("-inf"))) for d in dimensions}
+    numbers = [d for d in dimensions if kinds[d] != "string"]
+    cuts = {d: text_cuts(docs, d, cells) for d in dimensions if kinds[d] == "string"}
+    if numbers:
+        cuts |= zip(numbers, docs.agg(*(F.percentile_approx(values[d], shares, 10_000).alias(f"c{i}") for i, d in enumerate(numbers))).first())
     axes = []
-    for i, d in enumerate(dimensions):
-        bounds = sorted(set(cuts[i] or []))
-        axes.append(reduce(lambda a, b: a + b, [(numbers[d] >= F.lit(c)).cast("int") for c in bounds], F.lit(0)))
+    for d in dimensions:
+        reached = [F.coalesce(values[d] >= F.lit(c), F.lit(False)).cast("int") for c in set(cuts[d] or [])]
+        axes.append(reduce(lambda a, b: a + b, reached, F.lit(0)))
     named = [f"axis{i}" for i in range(len(dimensions))]
     return docs.withColumn("curve", hilbert_index(F.array(*axes), len(named), bits))
 

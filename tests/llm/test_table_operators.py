@@ -28,6 +28,12 @@ def test_shards_are_even_and_slots_gapless(spark):
     assert hilbert_shards.assign_shards(docs.limit(0), ["source", "size"], ["doc_id"]).count() == 0
 
 
+def test_texts_that_begin_alike_get_cells_of_their_own(spark):
+    docs = spark.range(400).select(F.format_string("common-crawl-%d", 2020 + F.col("id") % 4).alias("source"), F.lit(1).alias("size"))
+    got = hilbert_shards.hilbert_order(docs, ["source", "size"]).select("source", "curve").distinct().collect()
+    assert len(got) == len({r["curve"] for r in got}) == 4
+
+
 def test_shortages_go_to_siblings_first(spark):
     """Weights ask for 50:50; ``a`` has a scarce child whose shortage its sibling takes."""
     rows = [(i, "w " * 10, d, s) for i, (d, s) in enumerate([("a", "scarce")] * 2 + [("a", "rich")] * 98 + [("b", "only")] * 100)]
