@@ -1,24 +1,20 @@
 """Alert digests: freshness labels, batch numbering and the message outbox.
 
 Postings are numbered per (run, channel) in arrival order and cut into
-batches of ten. A run has only two channels, so a plain ``row_number`` over
-(run, channel) would put a whole channel in one task. Instead the numbering
-is done in two levels: postings are counted per landed response (a group no
-larger than one response's job list), those counts are turned into running
-offsets over the much smaller table of responses, and each posting's number
-is its offset plus its position inside its response.
+batches of ten. A run has only two channels, so :mod:`numbering` spreads each of
+them over many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import rules
 from ..functions.times import parse_instant
+from .numbering import number_rows
 
-# Arrival order: groups are single responses, ordered within a channel.
-GROUP_KEYS = ["provider_rank", "board", "query_rank", "page", "response_id"]
+ARRIVAL_ORDER = ["provider_rank", "board", "query_rank", "page", "pos", "response_id"]
 
 
 def freshness_label(posted_at: Column, as_of: Column) -> Column:
@@ -54,31 +50,13 @@ def digest_batches(postings: DataFrame, batch_size: int = rules.DIGEST_BATCH_SIZ
     ``postings`` carries the arrival-order columns ``provider_rank, board,
     query_rank, page, pos, response_id``.
     """
-    channel = ["run_id", "region"]
-    group_sizes = postings.groupBy(*channel, *GROUP_KEYS).agg(F.count(F.lit(1)).alias("_n"))
-    w_groups = Window.partitionBy(*channel).orderBy(*[F.col(c).asc_nulls_first() for c in GROUP_KEYS])
-    offsets = group_sizes.select(
-        *channel,
-        *GROUP_KEYS,
-        (F.sum("_n").over(w_groups.rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
-        F.sum("_n").over(Window.partitionBy(*channel)).alias("total"),
-    ).fillna(0, subset=["_offset"])
-    w_inside = Window.partitionBy(*channel, *GROUP_KEYS).orderBy("pos")
-    numbered = postings.withColumn("_k", F.row_number().over(w_inside))
-    joined = _null_safe_join(numbered, offsets, channel + GROUP_KEYS)
-    row_number = (F.col("_offset") + F.col("_k")).cast("int")
-    return joined.select(
-        "*",
-        row_number.alias("row_number"),
-        (F.floor((row_number - 1) / batch_size) + 1).cast("int").alias("batch_no"),
-    ).drop("_k", "_offset").withColumn("total", F.col("total").cast("int"))
-
-
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    """Inner join on ``keys`` treating nulls as equal (ordering keys may be null)."""
-    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
-    cond = [left[k].eqNullSafe(r[f"_r_{k}"]) for k in keys]
-    return left.join(r, cond, "inner").drop(*[f"_r_{k}" for k in keys])
+    numbered = number_rows(postings, ["run_id", "region"], ARRIVAL_ORDER)
+    totals = numbered.groupBy(F.col("run_id").alias("_run"), F.col("region").alias("_channel")).agg(
+        F.max("row_number").cast("int").alias("total"))
+    same = (F.col("run_id") == F.col("_run")) & (F.col("region") == F.col("_channel"))
+    return numbered.join(totals, same).select(
+        *postings.columns, F.col("row_number").cast("int").alias("row_number"),
+        (F.floor((F.col("row_number") - 1) / batch_size) + 1).cast("int").alias("batch_no"), "total")
 
 
 def _card(title: Column, url: Column, company: Column, tags: Column, location: Column, posted: Column,
