@@ -37,8 +37,9 @@ from .operators.screening import (
 from .plans import flagship, scans
 from .sinks import writers
 from .sources import ingest, registry
+from .sources.landing import landings
 from .streaming import incremental
-from .tables import Tables, job_dir, output_dir, prepare_session
+from .tables import Tables, job_dir, output_dir, prepare_session, stage
 
 SCAN_COLUMNS = POSTING_COLUMNS
 CANDIDATE_KEY = ["run_id", "board", "response_id", "pos"]
@@ -208,13 +209,13 @@ def _token_union(t: Tables) -> DataFrame:
     """Union of the four token-provider scans over registry boards."""
     windows = flagship.scan_windows(t.scan_runs)
     boards = flagship.registry_boards(t.registry_lines)
-    token_responses = t.responses.join(boards, ["provider", "board"], "left_semi")
+    chosen = stage(landings(t.responses).join(boards, ["provider", "board"], "left_semi"), "landings")
     vocab = _vocab(t)
     return flagship.union_providers({
-        "greenhouse": scans.greenhouse_scan(token_responses, windows, vocab),
-        "lever": scans.lever_scan(token_responses, windows, vocab),
-        "ashby": scans.ashby_scan(token_responses, windows, vocab),
-        "smartrecruiters": scans.smartrecruiters_scan(token_responses, windows, vocab),
+        "greenhouse": scans.greenhouse_scan(t.responses, windows, vocab, chosen=chosen),
+        "lever": scans.lever_scan(t.responses, windows, vocab, chosen=chosen),
+        "ashby": scans.ashby_scan(t.responses, windows, vocab, chosen=chosen),
+        "smartrecruiters": scans.smartrecruiters_scan(t.responses, windows, vocab, chosen=chosen),
     })
 
 

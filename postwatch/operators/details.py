@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.ingest import jsonld_document
-from ..sources.landing import field, first_landings, provider_responses
+from ..sources.landing import field, landed, landings, provider_responses
 
 
-def smartrecruiters_details(responses: DataFrame) -> DataFrame:
+def smartrecruiters_details(responses: DataFrame, chosen: DataFrame | None = None) -> DataFrame:
     """``(run_id, board, response_id, detail_url, detail_html, detail_ok)`` per SmartRecruiters detail landing."""
-    landed = first_landings(provider_responses(responses, "smartrecruiters", "detail"))
+    found = provider_responses(responses, "smartrecruiters", "detail")
     doc = F.try_parse_json("body")
     ok = (F.col("status") == 200) & doc.isNotNull() & F.schema_of_variant(doc).startswith("OBJECT")
     d = F.col("d")
@@ -27,7 +27,7 @@ def smartrecruiters_details(responses: DataFrame) -> DataFrame:
         F.lit(" "),
         F.coalesce(field(d, "$.jobAd.sections.qualifications.text"), F.lit("")),
     )
-    return landed.withColumn("d", doc).select(
+    rows = found.withColumn("d", doc).select(
         "run_id",
         "board",
         "response_id",
@@ -35,6 +35,7 @@ def smartrecruiters_details(responses: DataFrame) -> DataFrame:
         F.when(ok, html).alias("detail_html"),
         F.coalesce(ok, F.lit(False)).alias("detail_ok"),
     )
+    return landed(rows, landings(responses, "smartrecruiters", "detail", chosen), [])
 
 
 def detail_join_optional(cands: DataFrame, details: DataFrame) -> DataFrame:
@@ -47,30 +48,31 @@ def detail_join_optional(cands: DataFrame, details: DataFrame) -> DataFrame:
     return joined.withColumn("description_html", F.coalesce(F.col("detail_html"), F.lit(""))).drop("detail_html")
 
 
-def workday_details(responses: DataFrame) -> DataFrame:
+def workday_details(responses: DataFrame, chosen: DataFrame | None = None) -> DataFrame:
     """``(run_id, response_id, detail_url, detail_html)`` for successful Workday detail pages.
 
     A parseable page without ``jobDescription`` gives ``''``.
     """
-    landed = first_landings(provider_responses(responses, "workday", "detail")).filter(F.col("status") == 200)
+    found = provider_responses(responses, "workday", "detail").filter(F.col("status") == 200)
     doc = F.try_parse_json("body")
     ok = doc.isNotNull() & F.schema_of_variant(doc).startswith("OBJECT")
-    parsed = landed.withColumn("d", doc).filter(ok)
-    return parsed.select(
+    rows = found.withColumn("d", doc).filter(ok).select(
         "run_id",
         "response_id",
         F.col("request_url").alias("detail_url"),
         F.coalesce(field(F.col("d"), "$.jobDescription"), F.lit("")).alias("detail_html"),
     )
+    return landed(rows, landings(responses, "workday", "detail", chosen), [])
 
 
-def meta_details(responses: DataFrame) -> DataFrame:
+def meta_details(responses: DataFrame, chosen: DataFrame | None = None) -> DataFrame:
     """``(run_id, detail_url)`` of Meta detail pages with a parseable JSON-LD script."""
-    landed = first_landings(provider_responses(responses, "meta", "detail")).filter(F.col("status") == 200)
+    found = provider_responses(responses, "meta", "detail").filter(F.col("status") == 200)
     doc = jsonld_document(F.col("body"))
-    return landed.filter(doc.isNotNull() & F.schema_of_variant(doc).startswith("OBJECT")).select(
-        "run_id", F.col("request_url").alias("detail_url")
+    rows = found.filter(doc.isNotNull() & F.schema_of_variant(doc).startswith("OBJECT")).select(
+        "run_id", "response_id", F.col("request_url").alias("detail_url")
     )
+    return landed(rows, landings(responses, "meta", "detail", chosen), []).drop("response_id")
 
 
 def detail_join_required(cands: DataFrame, details: DataFrame) -> DataFrame:

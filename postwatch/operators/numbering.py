@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..tables import output_dir
+from ..tables import stage
 
 
 def number_rows(df: DataFrame, keys: list[str], order: list[str | Column], name: str = "row_number") -> DataFrame:
@@ -21,13 +21,10 @@ def number_rows(df: DataFrame, keys: list[str], order: list[str | Column], name:
     numbered in any order, and no number is given twice. The sorted rows are written
     to the shared folder, because a second sort could cut them elsewhere.
     """
-    spark = df.sparkSession
     by = [*keys, *order]
     # The id holds the task above bit 33 and the place in its sorted output below.
     ordered = df.repartitionByRange(*by).sortWithinPartitions(*by).withColumn("_at", F.monotonically_increasing_id())
-    path = output_dir(spark, "ordered_rows")
-    ordered.write.parquet(path)
-    rows = spark.read.schema(ordered.schema).parquet(path).withColumn("_task", F.shiftright("_at", 33))
+    rows = stage(ordered, "ordered_rows").withColumn("_task", F.shiftright("_at", 33))
 
     shares = rows.groupBy(*keys, "_task").agg(F.min("_at").alias("_start"), F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy(*keys).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import rules
-from ..sources.landing import first_landings, parse_list_body, provider_responses
+from ..sources.landing import landed, landings, parse_list_body, provider_responses
 
 
 def _earlier_all(flag_col: str, keys: list[str]) -> Column:
@@ -22,16 +22,13 @@ def _earlier_all(flag_col: str, keys: list[str]) -> Column:
     return F.coalesce(F.sum(F.col(flag_col).cast("int")).over(w), F.lit(0))
 
 
-def workday_pages(responses: DataFrame) -> DataFrame:
+def workday_pages(responses: DataFrame, chosen: DataFrame | None = None) -> DataFrame:
     """Workday feed list pages: ``run_id, board, page, response_id, ok, n_rows, total``."""
-    landed = first_landings(provider_responses(responses, "workday", "list")).filter(
-        F.col("board").contains("://")
-    )
-    doc = F.try_parse_json("body")
-    parsed = landed.withColumn("doc", doc)
+    found = provider_responses(responses, "workday", "list").filter(F.col("board").contains("://"))
+    parsed = found.withColumn("doc", F.try_parse_json("body"))
     items, ok = parse_list_body(F.col("doc"), "$.jobPostings")
     ok = ok & (F.col("status") == 200)
-    return parsed.select(
+    pages = parsed.select(
         "run_id",
         "board",
         "page",
@@ -40,6 +37,7 @@ def workday_pages(responses: DataFrame) -> DataFrame:
         F.coalesce(F.size(items), F.lit(0)).alias("n_rows"),
         F.try_variant_get(F.col("doc"), "$.total", "bigint").alias("total"),
     )
+    return landed(pages, landings(responses, "workday", "list", chosen), [])
 
 
 def page_prefix_complete(pages: DataFrame, page_size: int = rules.FEED_PAGE_SIZE,

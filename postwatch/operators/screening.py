@@ -72,6 +72,7 @@ def recency_filter(cands: DataFrame, provider: str, active_raw: Column | str | N
     )
     if provider in INVALID_FAILS_RESPONSE:
         w = Window.partitionBy("run_id", "response_id")
+        df = df.filter(keep | (status == "invalid"))  # stale rows need not travel
         df = df.withColumn("_bad", F.max((status == "invalid").cast("int")).over(w))
         keep = keep & (F.col("_bad") == 0)
         return df.filter(keep).drop("_a", "_bad")

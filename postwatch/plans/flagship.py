@@ -17,6 +17,8 @@ from ..functions.times import hours_between
 from ..operators.quarantine import failure_reason
 from ..operators.records import POSTING_COLUMNS, dedupe_by_identity
 from ..sources import registry
+from ..sources.landing import landings
+from ..tables import stage
 from . import scans
 
 TOKEN_PROVIDERS = ["greenhouse", "lever", "ashby", "smartrecruiters"]
@@ -65,24 +67,26 @@ def registry_boards(registry_lines: DataFrame) -> DataFrame:
 
 
 def provider_scans(responses: DataFrame, windows: DataFrame, vocab: DataFrame, feed_entries: DataFrame,
-                   offices: DataFrame, boards: DataFrame | None = None) -> dict[str, DataFrame]:
+                   offices: DataFrame, boards: DataFrame | None = None, chosen: DataFrame | None = None) -> dict[str, DataFrame]:
     """The eight provider scans, in provider order.
 
     With ``boards``, the four token providers only read responses of
-    registry boards.
+    registry boards; with ``chosen``, all only read these landings.
     """
-    token_responses = responses
+    if chosen is None:
+        chosen = stage(landings(responses), "landings")
+    tokens = chosen
     if boards is not None:
-        token_responses = responses.join(boards, ["provider", "board"], "left_semi")
+        tokens = chosen.join(boards, ["provider", "board"], "left_semi")
     return {
-        "greenhouse": scans.greenhouse_scan(token_responses, windows, vocab),
-        "lever": scans.lever_scan(token_responses, windows, vocab),
-        "ashby": scans.ashby_scan(token_responses, windows, vocab),
-        "smartrecruiters": scans.smartrecruiters_scan(token_responses, windows, vocab),
-        "workday": scans.workday_feed_scan(responses, feed_entries, windows, vocab),
-        "amazon": scans.amazon_scan(responses, windows, vocab),
-        "google": scans.google_scan(responses, windows, vocab),
-        "meta": scans.meta_scan(responses, windows, vocab, offices),
+        "greenhouse": scans.greenhouse_scan(responses, windows, vocab, chosen=tokens),
+        "lever": scans.lever_scan(responses, windows, vocab, chosen=tokens),
+        "ashby": scans.ashby_scan(responses, windows, vocab, chosen=tokens),
+        "smartrecruiters": scans.smartrecruiters_scan(responses, windows, vocab, chosen=tokens),
+        "workday": scans.workday_feed_scan(responses, feed_entries, windows, vocab, chosen=chosen),
+        "amazon": scans.amazon_scan(responses, windows, vocab, chosen),
+        "google": scans.google_scan(responses, windows, vocab, chosen),
+        "meta": scans.meta_scan(responses, windows, vocab, offices, chosen),
     }
 
 
@@ -101,7 +105,8 @@ def union_providers(outputs: dict[str, DataFrame]) -> DataFrame:
 
 
 def scan_union(responses: DataFrame, scan_runs: DataFrame, vocab: DataFrame, feed_entries: DataFrame,
-               offices: DataFrame, registry_lines: DataFrame, windows: DataFrame | None = None) -> DataFrame:
+               offices: DataFrame, registry_lines: DataFrame, windows: DataFrame | None = None,
+               chosen: DataFrame | None = None) -> DataFrame:
     """The eight provider scans of every run, each with its run's look-back, as one union.
 
     Token providers read registry boards only. Both the unique postings
@@ -112,7 +117,7 @@ def scan_union(responses: DataFrame, scan_runs: DataFrame, vocab: DataFrame, fee
     """
     if windows is None:
         windows = scan_windows(scan_runs)
-    outputs = provider_scans(responses, windows, vocab, feed_entries, offices, registry_boards(registry_lines))
+    outputs = provider_scans(responses, windows, vocab, feed_entries, offices, registry_boards(registry_lines), chosen)
     return union_providers(outputs)
 
 

@@ -2,9 +2,12 @@
 
 Every scan runs over all runs in the input at once; each run uses its own
 ``as_of`` and look-back window from ``windows`` (``run_id, as_of, hours``).
-Cheap screens (recency, region, staff blocklist) run before the title match,
-and the HTML-to-text conversion and experience screen run last, on the few
-rows left. The output is the posting record plus ``run_id``, ``board`` and
+Cheap screens (recency, region) run where the bodies are parsed. The few rows left
+are matched with the chosen landings and written down, so that the title match and all
+that follows read them from there; building a scan thus runs its first part. HTML-to-text conversion and the
+experience screen run last.
+
+``chosen`` limits a scan to some of the requests (see :func:`postwatch.sources.landing.landings`). The output is the posting record plus ``run_id``, ``board`` and
 the arrival-order columns used to de-duplicate across providers.
 """
 
@@ -17,7 +20,7 @@ from ..functions import rules
 from ..functions.text import iso_utc
 from ..functions.times import epoch_instant, hours_between, minus_hours, month_day_year, parse_instant, relative_age_hours
 from ..operators import details, paging
-from ..operators.records import POSTING_COLUMNS, conform_postings, dedupe_by_url, keep_first
+from ..operators.records import POSTING_COLUMNS, compute_once, conform_postings, dedupe_by_url, keep_first
 from ..operators.screening import (
     experience_gate,
     recency_filter,
@@ -28,7 +31,8 @@ from ..operators.screening import (
     with_times,
 )
 from ..sources import ingest, registry
-from ..sources.landing import first_landings, provider_responses
+from ..sources.landing import landed, landings
+from ..tables import stage
 
 # Arrival order inside one provider's output.
 ORDER = ["board", "query_rank", "page", "pos", "response_id"]
@@ -48,21 +52,24 @@ def _finish(screened: DataFrame, scope: list[str]) -> DataFrame:
     return deduped.select(*POSTING_COLUMNS, "query_rank", "page", "pos", "response_id")
 
 
-def _board_scan(cands: DataFrame, windows: DataFrame, vocab: DataFrame, provider: str, usa_vocabulary: str,
-                active_raw=None) -> DataFrame:
-    c = recency_filter(_with_window(cands, windows), provider, active_raw)
-    c = region_classify(c)
-    c = role_gate(c, vocab, usa_vocabulary)
-    return c
+def _screened(cands: DataFrame, responses: DataFrame, provider: str, chosen: DataFrame | None) -> DataFrame:
+    """Cheaply screened rows of the landings a scan reads, written down."""
+    return stage(landed(cands, landings(responses, provider, "list", chosen), ["pos"]), f"{provider}_candidates")
+
+
+def _board_scan(cands: DataFrame, responses: DataFrame, windows: DataFrame, vocab: DataFrame, provider: str, usa_vocabulary: str,
+                chosen: DataFrame | None, active_raw=None) -> DataFrame:
+    c = region_classify(recency_filter(_with_window(cands, windows), provider, active_raw))
+    return role_gate(_screened(c, responses, provider, chosen), vocab, usa_vocabulary)
 
 
 def greenhouse_scan(responses: DataFrame, windows: DataFrame, vocab: DataFrame,
-                    usa_vocabulary: str = "base") -> DataFrame:
+                    usa_vocabulary: str = "base", chosen: DataFrame | None = None) -> DataFrame:
     """Greenhouse boards to early-career USA and India postings with 5-hour repost flags."""
-    cands = ingest.ingest_greenhouse(responses)
+    cands = ingest.greenhouse_rows(responses)
     active = F.coalesce(F.when(F.col("updated_raw") != "", F.col("updated_raw")), F.col("published_raw"))
-    c = _board_scan(cands.withColumn("active_raw", active), windows, vocab, "greenhouse", usa_vocabulary,
-                    "active_raw")
+    c = _board_scan(cands.withColumn("active_raw", active), responses, windows, vocab, "greenhouse", usa_vocabulary,
+                    chosen, "active_raw")
     c = experience_gate(with_description(c))
     c = with_times(c.withColumn("updated_raw", F.col("active_raw")))
     c = c.select(
@@ -75,9 +82,9 @@ def greenhouse_scan(responses: DataFrame, windows: DataFrame, vocab: DataFrame,
     return _finish(c, ["board"])
 
 
-def lever_scan(responses: DataFrame, windows: DataFrame, vocab: DataFrame, usa_vocabulary: str = "base") -> DataFrame:
+def lever_scan(responses: DataFrame, windows: DataFrame, vocab: DataFrame, usa_vocabulary: str = "base", chosen: DataFrame | None = None) -> DataFrame:
     """Lever boards to early-career postings; times are epoch milliseconds rendered as ISO UTC."""
-    c = _board_scan(ingest.ingest_lever(responses), windows, vocab, "lever", usa_vocabulary)
+    c = _board_scan(ingest.lever_rows(responses), responses, windows, vocab, "lever", usa_vocabulary, chosen)
     c = with_times(experience_gate(with_description(c)))
     c = c.select(
         "*",
@@ -89,9 +96,9 @@ def lever_scan(responses: DataFrame, windows: DataFrame, vocab: DataFrame, usa_v
     return _finish(c, ["board"])
 
 
-def ashby_scan(responses: DataFrame, windows: DataFrame, vocab: DataFrame, usa_vocabulary: str = "base") -> DataFrame:
+def ashby_scan(responses: DataFrame, windows: DataFrame, vocab: DataFrame, usa_vocabulary: str = "base", chosen: DataFrame | None = None) -> DataFrame:
     """Ashby boards to early-career postings; times stay as the raw ISO text."""
-    c = _board_scan(ingest.ingest_ashby(responses), windows, vocab, "ashby", usa_vocabulary)
+    c = _board_scan(ingest.ashby_rows(responses), responses, windows, vocab, "ashby", usa_vocabulary, chosen)
     c = with_times(experience_gate(with_description(c)))
     c = c.select(
         "*",
@@ -104,15 +111,15 @@ def ashby_scan(responses: DataFrame, windows: DataFrame, vocab: DataFrame, usa_v
 
 
 def smartrecruiters_scan(responses: DataFrame, windows: DataFrame, vocab: DataFrame,
-                         usa_vocabulary: str = "base") -> DataFrame:
+                         usa_vocabulary: str = "base", chosen: DataFrame | None = None) -> DataFrame:
     """SmartRecruiters boards plus detail pages to early-career postings.
 
     Detail pages are joined only after the cheap screens; a posting with no
     usable detail keeps an empty description, which passes the experience
     screens.
     """
-    c = _board_scan(ingest.ingest_smartrecruiters(responses), windows, vocab, "smartrecruiters", usa_vocabulary)
-    c = details.detail_join_optional(c.drop("description_html"), details.smartrecruiters_details(responses))
+    c = _board_scan(ingest.smartrecruiters_rows(responses), responses, windows, vocab, "smartrecruiters", usa_vocabulary, chosen)
+    c = details.detail_join_optional(c.drop("description_html"), details.smartrecruiters_details(responses, chosen))
     c = with_times(experience_gate(with_description(c)))
     c = c.select(
         "*",
@@ -125,13 +132,13 @@ def smartrecruiters_scan(responses: DataFrame, windows: DataFrame, vocab: DataFr
 
 
 def smartrecruiters_worklist(responses: DataFrame, windows: DataFrame, vocab: DataFrame,
-                             usa_vocabulary: str = "base") -> DataFrame:
+                             usa_vocabulary: str = "base", chosen: DataFrame | None = None) -> DataFrame:
     """Detail URLs still needed by SmartRecruiters candidates that passed the cheap screens."""
-    c = _board_scan(ingest.ingest_smartrecruiters(responses), windows, vocab, "smartrecruiters", usa_vocabulary)
+    c = _board_scan(ingest.smartrecruiters_rows(responses), responses, windows, vocab, "smartrecruiters", usa_vocabulary, chosen)
     needed = c.filter(F.col("detail_url").isNotNull()).select(
         "run_id", F.lit("smartrecruiters").alias("provider"), "board", "detail_url"
     )
-    have = details.smartrecruiters_details(responses).filter("detail_ok").select("run_id", "detail_url")
+    have = details.smartrecruiters_details(responses, chosen).filter("detail_ok").select("run_id", "detail_url")
     return needed.join(have, ["run_id", "detail_url"], "left_anti").dropDuplicates(["run_id", "detail_url"])
 
 
@@ -141,15 +148,14 @@ def recency_filter_label(cands: DataFrame, hours: Column) -> DataFrame:
     return cands.filter((hours > 24) | today)
 
 
-def _workday_screen(cands: DataFrame, windows: DataFrame, vocab: DataFrame, usa_vocabulary: str) -> DataFrame:
-    c = _with_window(cands, windows)
-    c = recency_filter_label(c, F.col("hours"))
-    c = region_classify(c)
-    return role_gate(c, vocab, usa_vocabulary)
+def _workday_screen(cands: DataFrame, responses: DataFrame, windows: DataFrame, vocab: DataFrame, usa_vocabulary: str,
+                    chosen: DataFrame | None) -> DataFrame:
+    c = region_classify(recency_filter_label(_with_window(cands, windows), F.col("hours")))
+    return role_gate(_screened(c, responses, "workday", chosen), vocab, usa_vocabulary)
 
 
-def _workday_finish(c: DataFrame, responses: DataFrame, source: Column, scope: list[str]) -> DataFrame:
-    c = details.detail_join_required(c.drop("description_html"), details.workday_details(responses))
+def _workday_finish(c: DataFrame, responses: DataFrame, source: Column, scope: list[str], chosen: DataFrame | None) -> DataFrame:
+    c = details.detail_join_required(c.drop("description_html"), details.workday_details(responses, chosen))
     c = experience_gate(with_description(c, "detail_html"))
     c = c.select(
         "*",
@@ -161,52 +167,52 @@ def _workday_finish(c: DataFrame, responses: DataFrame, source: Column, scope: l
     return _finish(c, scope)
 
 
-def kept_workday_pages(responses: DataFrame) -> DataFrame:
+def kept_workday_pages(responses: DataFrame, chosen: DataFrame | None = None) -> DataFrame:
     """Feed list pages a sequential pager would have read (see :mod:`paging`)."""
-    return paging.page_prefix_complete(paging.workday_pages(responses))
+    return paging.page_prefix_complete(paging.workday_pages(responses, chosen))
 
 
 def workday_feed_scan(responses: DataFrame, feed_entries: DataFrame, windows: DataFrame, vocab: DataFrame,
-                      usa_vocabulary: str = "base", scope: tuple[str, ...] = ()) -> DataFrame:
+                      usa_vocabulary: str = "base", scope: tuple[str, ...] = (), chosen: DataFrame | None = None) -> DataFrame:
     """Career-site feeds to postings, de-duplicated across all feeds of a run, or within ``scope``."""
     feeds = registry.resolve_feeds(registry.feed_registry_expand(feed_entries))
-    cands = ingest.ingest_workday(responses, feeds)
-    cands = cands.join(kept_workday_pages(responses), ["run_id", "board", "page", "response_id"], "left_semi")
-    c = _workday_screen(cands, windows, vocab, usa_vocabulary)
+    c = _workday_screen(ingest.workday_rows(responses, feeds), responses, windows, vocab, usa_vocabulary,
+                        kept_workday_pages(responses, chosen).withColumns({"provider": F.lit("workday"), "kind": F.lit("list")}))
     source = F.concat(F.lit("workday:"), F.col("tenant"), F.lit("/"), F.col("site"))
-    return _workday_finish(c, responses, source, list(scope))
+    return _workday_finish(c, responses, source, list(scope), chosen)
 
 
 def workday_tenant_scan(responses: DataFrame, windows: DataFrame, vocab: DataFrame,
                         usa_vocabulary: str = "base") -> DataFrame:
     """Workday responses keyed by ``tenant[/site]`` to postings, de-duplicated per board."""
-    c = _workday_screen(ingest.ingest_workday_tenant(responses), windows, vocab, usa_vocabulary)
-    return _workday_finish(c, responses, F.concat(F.lit("workday:"), F.col("tenant")), ["board"])
+    c = _workday_screen(ingest.workday_tenant_rows(responses), responses, windows, vocab, usa_vocabulary, None)
+    return _workday_finish(c, responses, F.concat(F.lit("workday:"), F.col("tenant")), ["board"], None)
 
 
-def _amazon_screened(responses: DataFrame, windows: DataFrame, vocab: DataFrame) -> DataFrame:
+def _amazon_screened(responses: DataFrame, windows: DataFrame, vocab: DataFrame, chosen: DataFrame | None) -> DataFrame:
     """Amazon candidates passing recency (by estimated age), region and role."""
-    c = _with_window(ingest.ingest_amazon(responses), windows)
-    c = c.withColumn("age_hours", relative_age_hours(F.col("updated_raw"), F.col("published_raw"), F.col("as_of")))
-    c = c.filter(F.col("age_hours").isNull() | (F.col("age_hours") <= F.col("hours")))
-    c = region_classify(c)
-    return role_gate(c, vocab, "extended")
+    c = _with_window(ingest.amazon_rows(responses), windows)
+    c = compute_once(c, age_hours=relative_age_hours(F.col("updated_raw"), F.col("published_raw"), F.col("as_of")))
+    c = region_classify(c.filter(F.col("age_hours").isNull() | (F.col("age_hours") <= F.col("hours"))))
+    return role_gate(_screened(c, responses, "amazon", chosen), vocab, "extended")
+
+
+def _fresh_pages(screened: DataFrame, responses: DataFrame, chosen: DataFrame | None) -> DataFrame:
+    key = ["run_id", "query_rank", "page"]
+    pages = landings(responses, "amazon", "list", chosen).select(*key).distinct()
+    fresh = screened.select(*key).distinct().withColumn("fresh", F.lit(True))
+    return paging.page_prefix_fresh(pages.join(fresh, key, "left").fillna(False, ["fresh"]))
 
 
 def amazon_fresh_pages(responses: DataFrame, windows: DataFrame, vocab: DataFrame) -> DataFrame:
     """Pages per search term kept by the freshness stop rule."""
-    landed = first_landings(provider_responses(responses, "amazon"))
-    pages = landed.select("run_id", "query_rank", "page").dropDuplicates()
-    fresh = _amazon_screened(responses, windows, vocab).select("run_id", "query_rank", "page").distinct()
-    flags = pages.join(fresh.withColumn("fresh", F.lit(True)), ["run_id", "query_rank", "page"], "left")
-    flags = flags.withColumn("fresh", F.coalesce(F.col("fresh"), F.lit(False)))
-    return paging.page_prefix_fresh(flags)
+    return _fresh_pages(_amazon_screened(responses, windows, vocab, None), responses, None)
 
 
-def amazon_scan(responses: DataFrame, windows: DataFrame, vocab: DataFrame) -> DataFrame:
+def amazon_scan(responses: DataFrame, windows: DataFrame, vocab: DataFrame, chosen: DataFrame | None = None) -> DataFrame:
     """Amazon search pages to fresh postings, de-duplicated across all terms, 48-hour reposts."""
-    c = _amazon_screened(responses, windows, vocab)
-    c = c.join(amazon_fresh_pages(responses, windows, vocab), ["run_id", "query_rank", "page"], "left_semi")
+    c = _amazon_screened(responses, windows, vocab, chosen)
+    c = c.join(_fresh_pages(c, responses, chosen), ["run_id", "query_rank", "page"], "left_semi")
     c = experience_gate(with_description(c))
     posted_est = minus_hours(F.col("as_of"), F.col("age_hours"))
     published = month_day_year(F.col("published_raw"))
@@ -222,14 +228,13 @@ def amazon_scan(responses: DataFrame, windows: DataFrame, vocab: DataFrame) -> D
     return _finish(c, ["board"])
 
 
-def google_scan(responses: DataFrame, windows: DataFrame, vocab: DataFrame) -> DataFrame:
+def google_scan(responses: DataFrame, windows: DataFrame, vocab: DataFrame, chosen: DataFrame | None = None) -> DataFrame:
     """Google results pages to fresh postings, de-duplicated across terms, 48-hour reposts."""
-    cands = ingest.ingest_google(responses)
+    cands = ingest.google_rows(responses)
     active = F.coalesce(F.when(F.col("updated_raw") != "0", F.col("updated_raw")),
                         F.when(F.col("published_raw") != "0", F.col("published_raw")))
     c = recency_filter(_with_window(cands.withColumn("active_raw", active), windows), "google", "active_raw")
-    c = region_classify(c)
-    c = role_gate(c, vocab, "extended")
+    c = role_gate(_screened(region_classify(c), responses, "google", chosen), vocab, "extended")
     c = experience_gate(with_description(c))
     active_ts = epoch_instant(F.col("active_raw"))
     published_ts = epoch_instant(F.col("published_raw"))
@@ -245,12 +250,10 @@ def google_scan(responses: DataFrame, windows: DataFrame, vocab: DataFrame) -> D
     return _finish(c, ["board"])
 
 
-def meta_hits(responses: DataFrame, offices: DataFrame, vocab: DataFrame) -> DataFrame:
+def meta_hits(responses: DataFrame, offices: DataFrame, vocab: DataFrame, chosen: DataFrame | None = None) -> DataFrame:
     """Search hits passing the title and office tests, first hit per id: ``run_id, id, title, query_rank``."""
-    hits = ingest.ingest_meta_search(responses).withColumn("region", F.lit("USA"))
-    hits = role_gate(hits, vocab, "extended", india=False)
-    hits = details.office_semi_join(hits, offices)
-    hits = hits.filter(F.coalesce(F.col("id"), F.lit("")) != "")
+    hits = details.office_semi_join(ingest.meta_search_rows(responses), offices).filter(F.coalesce(F.col("id"), F.lit("")) != "")
+    hits = role_gate(_screened(hits, responses, "meta", chosen).withColumn("region", F.lit("USA")), vocab, "extended", india=False)
     first = keep_first(hits, ["run_id", "id"], ["query_rank", "pos", "response_id"])
     return first.select("run_id", "id", "title", "query_rank", "pos", "response_id")
 
@@ -261,10 +264,11 @@ def iso_keep_offset(raw: Column, ts: Column) -> Column:
     return F.when(canonical, F.regexp_replace(raw, "Z$", "+00:00")).otherwise(iso_utc(ts))
 
 
-def meta_scan(responses: DataFrame, windows: DataFrame, vocab: DataFrame, offices: DataFrame) -> DataFrame:
+def meta_scan(responses: DataFrame, windows: DataFrame, vocab: DataFrame, offices: DataFrame,
+              chosen: DataFrame | None = None) -> DataFrame:
     """Meta search hits and JSON-LD detail pages to fresh postings at US offices."""
-    hits = meta_hits(responses, offices, vocab).withColumnRenamed("title", "search_title")
-    docs = ingest.ingest_jsonld(responses).filter("ok").drop("request_url")
+    hits = meta_hits(responses, offices, vocab, chosen).withColumnRenamed("title", "search_title")
+    docs = ingest.ingest_jsonld(responses, chosen).filter("ok").drop("request_url")
     docs = keep_first(docs, ["run_id", "id"], ["id"])
     c = _with_window(hits.join(docs, ["run_id", "id"], "inner"), windows)
     posted = parse_instant(F.col("date_posted"))

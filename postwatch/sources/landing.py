@@ -3,7 +3,8 @@
 The ``responses`` table holds every landed HTTP response. The same request can
 land more than once (an exact re-delivery under the same ``response_id`` or a
 re-landing under a new id); the first landing - earliest ``fetched_at``, then
-lowest ``response_id`` - is the one a run uses.
+lowest ``response_id`` - is the one a run uses. Bodies are parsed where they lie, and
+the choice is applied to the parsed rows.
 """
 
 from __future__ import annotations
@@ -12,17 +13,37 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def first_landings(responses: DataFrame) -> DataFrame:
-    """One row per ``(run_id, request_url)``: the earliest landing.
+LANDING_COLUMNS = ["run_id", "provider", "board", "kind", "query_rank", "page", "request_url", "response_id", "status", "fetched_at"]
 
-    ``row_number() == 1`` lets Spark insert a partial group limit before the
-    shuffle, so repeated landings are dropped map-side. The partition key is a
-    single request, so no key can be hot.
+
+def landings(responses: DataFrame, provider: str | None = None, kind: str | None = None,
+             chosen: DataFrame | None = None) -> DataFrame:
+    """The landing that each request of a run is read from: the earliest one, without its body.
+
+    Bodies are nearly all of the data. So this table is made and joined from narrow columns only,
+    and :func:`landed` applies it to what is left of the bodies. Filters on provider and kind reach the scan.
+    A job that wants only some requests passes those of an earlier call as ``chosen``.
+    """
+    keys = ["run_id", "provider", "kind", "request_url"]
+    w = Window.partitionBy(*keys).orderBy(F.col("fetched_at").asc_nulls_last(), F.col("response_id").asc_nulls_last())
+    if chosen is None:
+        chosen = responses.select(*LANDING_COLUMNS).withColumn("_landing", F.row_number().over(w)).filter("_landing = 1").drop("_landing")
+    for name, value in (("provider", provider), ("kind", kind)):
+        if value is not None:
+            chosen = chosen.filter(F.col(name) == value)
+    return chosen
+
+
+def landed(rows: DataFrame, chosen: DataFrame, part: list[str]) -> DataFrame:
+    """``rows`` of parsed responses that come from ``chosen`` landings, each once.
+
+    ``part`` names the columns that tell the rows of one response apart. A response that was
+    delivered twice has all its rows twice.
     """
-    w = Window.partitionBy("run_id", "request_url").orderBy(
-        F.col("fetched_at").asc_nulls_last(), F.col("response_id").asc_nulls_last()
-    )
-    return responses.withColumn("_landing", F.row_number().over(w)).filter("_landing = 1").drop("_landing")
+    key = ["run_id", "response_id"]
+    kept = rows.join(chosen.select(*key), key, "left_semi")
+    w = Window.partitionBy(*key, *part).orderBy(*key)
+    return kept.withColumn("_copy", F.row_number().over(w)).filter("_copy = 1").drop("_copy")
 
 
 def provider_responses(responses: DataFrame, provider: str, kind: str | None = "list") -> DataFrame:

@@ -74,3 +74,10 @@ def output_dir(spark: SparkSession, name: str) -> str:
 def job_dir(spark: SparkSession, name: str, data_dir: str) -> str:
     """The lasting folder of a resumable job over one data folder: the same on every start."""
     return os.path.join(shared_dir(spark), "postwatch-jobs", f"{name}-{hashlib.sha256(data_dir.encode()).hexdigest()[:12]}")
+
+
+def stage(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a fresh shared folder and read back, so that later steps neither repeat nor re-plan it."""
+    path = output_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
