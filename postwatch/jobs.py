@@ -34,7 +34,7 @@ from .operators.screening import (
     run_windows,
     with_times,
 )
-from .plans import flagship, scans
+from .plans import backlog, flagship, scans
 from .sinks import writers
 from .sources import ingest, registry
 from .sources.landing import landings
@@ -264,6 +264,26 @@ def repost_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.repost_rate(_fresh(t), t.scan_runs)
 
 
+def _all_inputs(t: Tables) -> tuple[DataFrame, ...]:
+    return t.responses, t.scan_runs, _vocab(t), t.feed_entries, t.offices, t.registry_lines
+
+
+def open_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every matching posting that is still open, however old: the backlog a new subscriber starts from."""
+    return backlog.open_matches(*_all_inputs(_tables(spark, data_dir)))
+
+
+def missed_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matching postings that outages, cut-off runs or late landings kept out of every digest."""
+    return backlog.missed_postings(*_all_inputs(_tables(spark, data_dir)))
+
+
+def relisted_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Jobs taken down and posted again under a new link."""
+    t = _tables(spark, data_dir)
+    return backlog.relisted_postings(backlog.board_rows(t.responses, t.feed_entries), t.scan_runs)
+
+
 def digest_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's postings numbered per channel in arrival order, in batches of ten."""
     t = _tables(spark, data_dir)

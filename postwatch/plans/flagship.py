@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions import rules
 from ..functions.times import hours_between
-from ..operators.quarantine import failure_reason
+from ..operators.quarantine import with_failure
 from ..operators.records import POSTING_COLUMNS, dedupe_by_identity
 from ..sources import registry
 from ..sources.landing import landings
@@ -144,9 +144,7 @@ def board_run_status(responses: DataFrame, postings: DataFrame) -> DataFrame:
     fails when every response it has in the run failed; ``error`` is the first
     failure's transport error, ``HTTP {status}`` or ``unparseable body``.
     """
-    tagged = responses.filter(F.col("provider").isin(TOKEN_PROVIDERS)).withColumn(
-        "_reason", failure_reason(responses)
-    )
+    tagged = with_failure(responses.filter(F.col("provider").isin(TOKEN_PROVIDERS))).withColumnRenamed("reason", "_reason")
     message = (
         F.when(F.col("_reason") == "transport", F.coalesce(F.col("error"), F.lit("transport error")))
         .when(F.col("_reason") == "http", F.concat(F.lit("HTTP "), F.col("status").cast("string")))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-LANDING_COLUMNS = ["run_id", "provider", "board", "kind", "query_rank", "page", "request_url", "response_id", "status", "fetched_at"]
+LANDING_COLUMNS = ["run_id", "provider", "board", "kind", "query", "query_rank", "page", "request_url", "response_id", "status", "fetched_at"]
 
 
 def landings(responses: DataFrame, provider: str | None = None, kind: str | None = None,
