@@ -37,9 +37,8 @@ from .operators.screening import (
 from .plans import backlog, flagship, scans
 from .sinks import writers
 from .sources import ingest, registry
-from .sources.landing import landings
 from .streaming import incremental
-from .tables import Tables, job_dir, output_dir, prepare_session, stage
+from .tables import Tables, job_dir, output_dir, prepare_session
 
 SCAN_COLUMNS = POSTING_COLUMNS
 CANDIDATE_KEY = ["run_id", "board", "response_id", "pos"]
@@ -54,6 +53,12 @@ def _vocab(t: Tables) -> DataFrame:
     return matching.vocabularies(t.role_terms)
 
 
+def _source(t: Tables, hours: float | None = None, **limits) -> scans.Source:
+    """Input of the provider scans: a fixed look-back, or that of each run."""
+    windows = flagship.scan_windows(t.scan_runs) if hours is None else _windows(t, hours)
+    return scans.Source(t.responses, windows, _vocab(t), t.feed_entries, t.offices, **limits)
+
+
 def _windows(t: Tables, hours: float) -> DataFrame:
     return run_windows(t.scan_runs, hours=hours)
 
@@ -70,7 +75,7 @@ def _set_aside(t: Tables, provider: str, base: str | None = None) -> None:
 def greenhouse_scan(spark: SparkSession, data_dir: str, hours: float = 1.0) -> DataFrame:
     """Greenhouse boards to early-career USA/India postings; writes the JSON snapshot, CSV export and quarantine."""
     t = _tables(spark, data_dir)
-    out = scans.greenhouse_scan(t.responses, _windows(t, hours), _vocab(t)).select(*SCAN_COLUMNS)
+    out = scans.scan(_source(t, hours), ["greenhouse"]).select(*SCAN_COLUMNS)
     base = output_dir(spark, "greenhouse_scan")
     _set_aside(t, "greenhouse", base)
     writers.write_json_snapshot(out, os.path.join(base, "postings.json"))
@@ -83,26 +88,26 @@ def lever_scan(spark: SparkSession, data_dir: str, hours: float = 1.0) -> DataFr
     """Lever boards to early-career postings (epoch times rendered as ISO UTC); writes the quarantine."""
     t = _tables(spark, data_dir)
     _set_aside(t, "lever")
-    return scans.lever_scan(t.responses, _windows(t, hours), _vocab(t)).select(*SCAN_COLUMNS)
+    return scans.scan(_source(t, hours), ["lever"]).select(*SCAN_COLUMNS)
 
 
 def ashby_scan(spark: SparkSession, data_dir: str, hours: float = 1.0) -> DataFrame:
     """Ashby boards to early-career postings; writes the quarantine."""
     t = _tables(spark, data_dir)
     _set_aside(t, "ashby")
-    return scans.ashby_scan(t.responses, _windows(t, hours), _vocab(t)).select(*SCAN_COLUMNS)
+    return scans.scan(_source(t, hours), ["ashby"]).select(*SCAN_COLUMNS)
 
 
 def smartrecruiters_scan(spark: SparkSession, data_dir: str, hours: float = 1.0) -> DataFrame:
     """SmartRecruiters boards plus detail pages to early-career postings."""
     t = _tables(spark, data_dir)
-    return scans.smartrecruiters_scan(t.responses, _windows(t, hours), _vocab(t)).select(*SCAN_COLUMNS)
+    return scans.scan(_source(t, hours), ["smartrecruiters"]).select(*SCAN_COLUMNS)
 
 
 def workday_feed_scan(spark: SparkSession, data_dir: str, hours: float = 24.0) -> DataFrame:
     """Career-site feeds plus list and detail pages to postings de-duplicated across feeds."""
     t = _tables(spark, data_dir)
-    out = scans.workday_feed_scan(t.responses, t.feed_entries, _windows(t, hours), _vocab(t)).select(*SCAN_COLUMNS)
+    out = scans.scan(_source(t, hours), ["workday"]).select(*SCAN_COLUMNS)
     base = output_dir(spark, "workday_feed_scan")
     rejected = registry.resolve_feeds(registry.feed_registry_expand(t.feed_entries)).filter(
         F.col("reject_reason").isNotNull()
@@ -117,25 +122,25 @@ def workday_feed_scan(spark: SparkSession, data_dir: str, hours: float = 24.0) -
 def workday_tenant_scan(spark: SparkSession, data_dir: str, hours: float = 1.0) -> DataFrame:
     """Workday pages keyed by tenant or tenant/site to postings."""
     t = _tables(spark, data_dir)
-    return scans.workday_tenant_scan(t.responses, _windows(t, hours), _vocab(t)).select(*SCAN_COLUMNS)
+    return scans.scan(_source(t, hours), ["workday_tenant"]).select(*SCAN_COLUMNS)
 
 
 def amazon_scan(spark: SparkSession, data_dir: str, hours: float = 1.0) -> DataFrame:
     """Amazon search pages to fresh postings with 48-hour repost flags."""
     t = _tables(spark, data_dir)
-    return scans.amazon_scan(t.responses, _windows(t, hours), _vocab(t)).select(*SCAN_COLUMNS)
+    return scans.scan(_source(t, hours), ["amazon"]).select(*SCAN_COLUMNS)
 
 
 def google_scan(spark: SparkSession, data_dir: str, hours: float = 1.0) -> DataFrame:
     """Google results pages to fresh US postings with 48-hour repost flags."""
     t = _tables(spark, data_dir)
-    return scans.google_scan(t.responses, _windows(t, hours), _vocab(t)).select(*SCAN_COLUMNS)
+    return scans.scan(_source(t, hours), ["google"]).select(*SCAN_COLUMNS)
 
 
 def meta_scan(spark: SparkSession, data_dir: str, hours: float = 1.0) -> DataFrame:
     """Meta search hits and JSON-LD detail pages to fresh postings at US offices."""
     t = _tables(spark, data_dir)
-    return scans.meta_scan(t.responses, _windows(t, hours), _vocab(t), t.offices).select(*SCAN_COLUMNS)
+    return scans.scan(_source(t, hours), ["meta"]).select(*SCAN_COLUMNS)
 
 
 # ---------------------------------------------------------------- flagship and reports
@@ -206,17 +211,8 @@ def scan_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _token_union(t: Tables) -> DataFrame:
-    """Union of the four token-provider scans over registry boards."""
-    windows = flagship.scan_windows(t.scan_runs)
-    boards = flagship.registry_boards(t.registry_lines)
-    chosen = stage(landings(t.responses).join(boards, ["provider", "board"], "left_semi"), "landings")
-    vocab = _vocab(t)
-    return flagship.union_providers({
-        "greenhouse": scans.greenhouse_scan(t.responses, windows, vocab, chosen=chosen),
-        "lever": scans.lever_scan(t.responses, windows, vocab, chosen=chosen),
-        "ashby": scans.ashby_scan(t.responses, windows, vocab, chosen=chosen),
-        "smartrecruiters": scans.smartrecruiters_scan(t.responses, windows, vocab, chosen=chosen),
-    })
+    """The four token-provider scans over registry boards."""
+    return scans.scan(_source(t, boards=flagship.registry_boards(t.registry_lines)), scans.BOARDS)
 
 
 def _status(t: Tables, union: DataFrame | None = None) -> DataFrame:
@@ -248,10 +244,8 @@ def board_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per registered board, the share of its runs that yielded a kept posting, to retire boards that never produce."""
     t = _tables(spark, data_dir)
     # A board is not blamed for a posting that another feed also lists.
-    feeds = scans.workday_feed_scan(
-        t.responses, t.feed_entries, flagship.scan_windows(t.scan_runs), _vocab(t), scope=("board",))
-    postings = _token_union(t).select("run_id", "provider", "board").unionByName(
-        feeds.select("run_id", F.lit("workday").alias("provider"), "board"))
+    source = _source(t, boards=flagship.registry_boards(t.registry_lines))
+    postings = scans.scan(source, [*scans.BOARDS, "workday"], per_feed=True).select("run_id", "provider", "board")
     resolved = registry.resolve_feeds(registry.feed_registry_expand(t.feed_entries)).filter("reject_reason is null")
     boards = flagship.registry_boards(t.registry_lines).unionByName(
         resolved.select(F.lit("workday").alias("provider"), F.col("url").alias("board")).distinct())
@@ -310,7 +304,7 @@ def freshness_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
 def preview_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """First ten Greenhouse postings of each run in arrival order (a top-k by position)."""
     t = _tables(spark, data_dir)
-    out = scans.greenhouse_scan(t.responses, _windows(t, 1.0), _vocab(t))
+    out = scans.scan(_source(t, 1.0), ["greenhouse"])
     first = keep_first_n(out, ["run_id"], ["board", "pos", "response_id"], 10)
     return first.select(*POSTING_COLUMNS)
 
@@ -709,33 +703,19 @@ def detail_join_required(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detail_worklist(spark: SparkSession, data_dir: str, hours: float = 1.0) -> DataFrame:
     """Detail URLs still needed by candidates that passed the cheap screens."""
-    t = _tables(spark, data_dir)
-    vocab = _vocab(t)
-    r = t.responses
-    sr = scans.smartrecruiters_worklist(r, _windows(t, hours), vocab)
-    feeds = registry.resolve_feeds(registry.feed_registry_expand(t.feed_entries))
-    wd = ingest.ingest_workday(r, feeds).join(_windows(t, hours), "run_id")
-    wd = role_gate(region_classify(scans.recency_filter_label(wd, F.col("hours"))), vocab, "base")
-    wd_needed = wd.select("run_id", F.lit("workday").alias("provider"), "board", "detail_url").join(
-        details.workday_details(r).select("run_id", "detail_url"), ["run_id", "detail_url"], "left_anti")
-    hits = scans.meta_hits(r, t.offices, vocab).withColumn(
-        "detail_url", F.concat(F.lit("https://careers.meta.example/jobs/"), F.col("id"), F.lit("/")))
-    meta_needed = hits.select("run_id", F.lit("meta").alias("provider"), F.lit("meta").alias("board"),
-                              "detail_url").join(details.meta_details(r), ["run_id", "detail_url"], "left_anti")
-    out = sr.unionByName(wd_needed).unionByName(meta_needed)
-    return out.dropDuplicates(["run_id", "detail_url"]).select("run_id", "provider", "board", "detail_url")
+    return scans.detail_worklist(_source(_tables(spark, data_dir), hours), ["smartrecruiters", "workday", "meta"])
 
 
 def dedupe_by_url_job(spark: SparkSession, data_dir: str, hours: float = 1.0) -> DataFrame:
     """Greenhouse screened postings, first per URL key within each board, with the key."""
     t = _tables(spark, data_dir)
-    out = scans.greenhouse_scan(t.responses, _windows(t, hours), _vocab(t))
+    out = scans.scan(_source(t, hours), ["greenhouse"])
     return dedupe_by_url(out, ["board"], scans.ORDER).select(*POSTING_COLUMNS, "dedup_key")
 
 
 def dedupe_search_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
-    return scans.meta_hits(t.responses, t.offices, _vocab(t)).select("run_id", "id", "title", "query_rank")
+    return scans.meta_hits(_source(t, 1.0)).select("run_id", "id", "title", "query_rank")
 
 
 def page_prefix_complete(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -744,7 +724,7 @@ def page_prefix_complete(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_prefix_fresh(spark: SparkSession, data_dir: str, hours: float = 1.0) -> DataFrame:
     t = _tables(spark, data_dir)
-    return scans.amazon_fresh_pages(t.responses, _windows(t, hours), _vocab(t))
+    return scans.amazon_fresh_pages(_source(t, hours))
 
 
 def late_landings(spark: SparkSession, data_dir: str) -> DataFrame:

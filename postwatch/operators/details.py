@@ -80,21 +80,21 @@ def detail_join_required(cands: DataFrame, details: DataFrame) -> DataFrame:
     return cands.join(details.drop("response_id"), ["run_id", "detail_url"], "inner")
 
 
-def office_semi_join(hits: DataFrame, offices: DataFrame) -> DataFrame:
-    """Keep hits with some location containing, or contained in, some office (case ignored).
+def with_office_match(hits: DataFrame, offices: DataFrame) -> DataFrame:
+    """Add ``at_office``: whether some location contains, or is contained in, some office (case ignored).
 
     An empty-string location is contained in every office; an empty list
-    matches nothing. Offices are a fixed, small dimension: the test runs as a
-    higher-order ``exists`` over the hit's locations against the office list,
-    attached to every row by a broadcast join on a constant key.
+    matches nothing. The offices of one company are a short list: it is one row, joined on a constant
+    key, and the test a higher-order ``exists`` over the hit's locations.
     """
     office_list = offices.agg(F.collect_list(F.lower("office")).alias("_offices")).withColumn("_k", F.lit(1))
-    with_offices = hits.withColumn("_k", F.lit(1)).join(F.broadcast(office_list), "_k")
     test = F.exists(
         F.coalesce(F.col("locations"), F.array().cast("array<string>")),
-        lambda loc: F.exists(
-            F.col("_offices"),
-            lambda o: F.lower(loc).contains(o) | o.contains(F.lower(loc)),
-        ),
+        lambda loc: F.exists(F.col("_offices"), lambda o: F.lower(loc).contains(o) | o.contains(F.lower(loc))),
     )
-    return with_offices.filter(test).drop("_k", "_offices")
+    return hits.withColumn("_k", F.lit(1)).join(office_list, "_k").withColumn("at_office", test).drop("_k", "_offices")
+
+
+def office_semi_join(hits: DataFrame, offices: DataFrame) -> DataFrame:
+    """Keep hits at some office."""
+    return with_office_match(hits, offices).filter("at_office").drop("at_office")

@@ -26,6 +26,16 @@ INVALID_KEEP = {"greenhouse", "smartrecruiters", "amazon"}
 INVALID_FAILS_RESPONSE = {"lever", "ashby", "google"}
 
 
+def screen(rows: DataFrame, keep: Column, name: str) -> DataFrame:
+    """Drop the rows that fail a screen, or label them with its name where ``rows`` has a ``screen`` column.
+
+    A row keeps its first label.
+    """
+    if "screen" not in rows.columns:
+        return rows.filter(keep)
+    return rows.withColumn("screen", F.coalesce("screen", F.when(~F.coalesce(keep, F.lit(False)), name)))
+
+
 def run_windows(scan_runs: DataFrame, hours: float | None = None, windows: DataFrame | None = None) -> DataFrame:
     """Per-run ``(run_id, as_of, hours)``: a fixed window, or one from ``windows``."""
     runs = scan_runs.select("run_id", "as_of").dropDuplicates(["run_id"])
@@ -79,13 +89,14 @@ def recency_filter(cands: DataFrame, provider: str, active_raw: Column | str | N
     return df.filter(keep).drop("_a")
 
 
-def region_classify(cands: DataFrame, drop_unknown: bool = True) -> DataFrame:
-    """Add ``region`` (``INDIA``, ``USA`` or null); filtering jobs drop null."""
-    out = compute_once(cands.drop("region"), region=_region("location"))
-    return out.filter(F.col("region").isNotNull()) if drop_unknown else out
+def region_classify(cands: DataFrame, drop_unknown: bool = True, usa: Column | None = None) -> DataFrame:
+    """Add ``region`` (``INDIA``, ``USA`` or null); filtering jobs drop null. Rows where ``usa`` holds need no location."""
+    region = _region("location") if usa is None else F.when(usa, "USA").otherwise(_region("location"))
+    out = compute_once(cands.drop("region"), region=region)
+    return screen(out, F.col("region").isNotNull(), "region") if drop_unknown else out
 
 
-def role_gate(cands: DataFrame, vocab: DataFrame, usa_vocabulary: str = "base", india: bool = True) -> DataFrame:
+def role_gate(cands: DataFrame, vocab: DataFrame, usa_vocabulary: str | Column = "base") -> DataFrame:
     """Keep rows whose title is a role match and not staff-level.
 
     USA rows match against ``usa_vocabulary``; India rows always against the
@@ -95,21 +106,15 @@ def role_gate(cands: DataFrame, vocab: DataFrame, usa_vocabulary: str = "base",
     broadcasts the match table when it is small and otherwise shuffles both
     sides, splitting a hot title across tasks.
     """
-    df = cands.withColumn("title_norm", _title_norm("title")).filter(~_staff("title"))
-    matches = title_matches(df.select("title_norm"), vocab).withColumnRenamed("vocabulary", "_vocab")
-    wanted = F.when(F.col("region") == "INDIA", F.lit("base")).otherwise(F.lit(usa_vocabulary)) if india else F.lit(
-        usa_vocabulary
-    )
-    df = df.withColumn("_want", wanted)
-    joined = df.join(
-        matches.withColumn("_matched", F.lit(True)),
-        (df["_want"] == matches["_vocab"]) & (df["title_norm"] == matches["title_norm"]),
-        "left",
-    ).drop(matches["title_norm"])
-    keep = F.coalesce(F.col("_matched"), F.lit(False))
-    if india:
-        keep = keep | ((F.col("region") == "INDIA") & _internship("title"))
-    return joined.filter(keep).drop("_want", "_vocab", "_matched")
+    india = F.col("region") == "INDIA"
+    usa_vocabulary = F.lit(usa_vocabulary) if isinstance(usa_vocabulary, str) else usa_vocabulary
+    df = screen(cands.withColumn("title_norm", _title_norm("title")), ~_staff("title"), "role").withColumn(
+        "_want", F.when(india, "base").otherwise(usa_vocabulary))
+    matches = title_matches(df.select("title_norm"), vocab).select(
+        F.col("vocabulary").alias("_vocab"), F.col("title_norm").alias("_title"), F.lit(True).alias("_matched"))
+    joined = df.join(matches, (F.col("_want") == F.col("_vocab")) & (F.col("title_norm") == F.col("_title")), "left")
+    keep = F.coalesce("_matched", F.lit(False)) | (india & _internship("title"))
+    return screen(joined, keep, "role").drop("_want", "_vocab", "_title", "_matched")
 
 
 def with_description(cands: DataFrame, html_col: str = "description_html") -> DataFrame:
@@ -117,11 +122,9 @@ def with_description(cands: DataFrame, html_col: str = "description_html") -> Da
     return compute_once(cands.drop("description"), description=_text(html_col))
 
 
-def experience_ok(description: Column, region: Column, title: Column, india_rule: bool = True) -> Column:
+def experience_ok(description: Column, region: Column, title: Column) -> Column:
     """Experience screen: the India rule for India rows, the default rule otherwise."""
     default = passes_default_gate(description)
-    if not india_rule:
-        return default
     d = F.lower(F.coalesce(description, F.lit("")))
     t = F.lower(F.coalesce(title, F.lit("")))
     india = (
@@ -134,9 +137,9 @@ def experience_ok(description: Column, region: Column, title: Column, india_rule
     return F.when(region == "INDIA", india).otherwise(default)
 
 
-def experience_gate(cands: DataFrame, india_rule: bool = True) -> DataFrame:
+def experience_gate(cands: DataFrame) -> DataFrame:
     """Keep rows passing the experience screen for their region."""
-    return cands.filter(_experience("description", "region", "title", india_rule=india_rule))
+    return screen(cands, _experience("description", "region", "title"), "experience")
 
 
 # The screens' expressions over their fixed input columns, built once per process.

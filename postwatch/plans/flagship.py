@@ -1,6 +1,6 @@
 """The hourly job: all providers of a run to unique postings, with run reports.
 
-``fresh_postings`` unions the eight provider scans (each with the run's own
+``fresh_postings`` takes the postings of all provider scans (each with the run's own
 look-back window from :func:`scan_windows`) and keeps the first posting per
 identity. ``board_run_status`` and ``run_summary`` report the same runs.
 Everything runs over every run in the input at once; filter ``responses`` to
@@ -17,11 +17,9 @@ from ..functions.times import hours_between
 from ..operators.quarantine import with_failure
 from ..operators.records import POSTING_COLUMNS, dedupe_by_identity
 from ..sources import registry
-from ..sources.landing import landings
-from ..tables import stage
 from . import scans
 
-TOKEN_PROVIDERS = ["greenhouse", "lever", "ashby", "smartrecruiters"]
+TOKEN_PROVIDERS = scans.BOARDS
 ORDER = ["provider_rank", "board", "query_rank", "page", "pos", "response_id"]
 
 
@@ -66,59 +64,18 @@ def registry_boards(registry_lines: DataFrame) -> DataFrame:
     return green.unionByName(others).distinct()
 
 
-def provider_scans(responses: DataFrame, windows: DataFrame, vocab: DataFrame, feed_entries: DataFrame,
-                   offices: DataFrame, boards: DataFrame | None = None, chosen: DataFrame | None = None) -> dict[str, DataFrame]:
-    """The eight provider scans, in provider order.
-
-    With ``boards``, the four token providers only read responses of
-    registry boards; with ``chosen``, all only read these landings.
-    """
-    if chosen is None:
-        chosen = stage(landings(responses), "landings")
-    tokens = chosen
-    if boards is not None:
-        tokens = chosen.join(boards, ["provider", "board"], "left_semi")
-    return {
-        "greenhouse": scans.greenhouse_scan(responses, windows, vocab, chosen=tokens),
-        "lever": scans.lever_scan(responses, windows, vocab, chosen=tokens),
-        "ashby": scans.ashby_scan(responses, windows, vocab, chosen=tokens),
-        "smartrecruiters": scans.smartrecruiters_scan(responses, windows, vocab, chosen=tokens),
-        "workday": scans.workday_feed_scan(responses, feed_entries, windows, vocab, chosen=chosen),
-        "amazon": scans.amazon_scan(responses, windows, vocab, chosen),
-        "google": scans.google_scan(responses, windows, vocab, chosen),
-        "meta": scans.meta_scan(responses, windows, vocab, offices, chosen),
-    }
-
-
-def union_providers(outputs: dict[str, DataFrame]) -> DataFrame:
-    """Union-all of the provider outputs with ``provider_rank`` 1-8 in provider order, and ``provider``."""
-    parts = [
-        outputs[name].withColumn("provider_rank", F.lit(rules.PROVIDER_ORDER.index(name) + 1))
-        .withColumn("provider", F.lit(name))
-        for name in rules.PROVIDER_ORDER
-        if name in outputs
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 def scan_union(responses: DataFrame, scan_runs: DataFrame, vocab: DataFrame, feed_entries: DataFrame,
                offices: DataFrame, registry_lines: DataFrame, windows: DataFrame | None = None,
-               chosen: DataFrame | None = None) -> DataFrame:
-    """The eight provider scans of every run, each with its run's look-back, as one union.
+               chosen: DataFrame | None = None, labelled: bool = False) -> DataFrame:
+    """All providers' postings of every run, each with its run's look-back, with ``provider`` and its rank.
 
     Token providers read registry boards only. Both the unique postings
     (:func:`unique_postings`) and board status (:func:`token_postings`) are
-    derived from this one table, so a job that needs both computes the scans
-    once: by writing it, or within one plan, where Spark reuses the shared
-    exchanges.
+    derived from this one table. ``chosen`` and ``labelled`` are those of :class:`scans.Source`.
     """
-    if windows is None:
-        windows = scan_windows(scan_runs)
-    outputs = provider_scans(responses, windows, vocab, feed_entries, offices, registry_boards(registry_lines), chosen)
-    return union_providers(outputs)
+    source = scans.Source(responses, scan_windows(scan_runs) if windows is None else windows, vocab, feed_entries, offices,
+                          registry_boards(registry_lines), chosen, labelled=labelled)
+    return scans.scan(source, rules.PROVIDER_ORDER)
 
 
 def unique_postings(union: DataFrame) -> DataFrame:

@@ -1,34 +1,34 @@
-"""Per-provider scans: landed responses of a run to screened, de-duplicated postings.
+"""Provider scans: landed responses to screened, de-duplicated postings.
 
-Every scan runs over all runs in the input at once; each run uses its own
-``as_of`` and look-back window from ``windows`` (``run_id, as_of, hours``).
-Cheap screens (recency, region) run where the bodies are parsed. The few rows left
-are matched with the chosen landings and written down, so that the title match and all
-that follows read them from there; building a scan thus runs its first part. HTML-to-text conversion and the
-experience screen run last.
+All providers go through one plan, and a scan of one provider is that plan with fewer
+inputs. It covers all runs at once; each has its own ``as_of`` and look-back ``hours``:
 
-``chosen`` limits a scan to some of the requests (see :func:`postwatch.sources.landing.landings`). The output is the posting record plus ``run_id``, ``board`` and
-the arrival-order columns used to de-duplicate across providers.
+1. Bodies are parsed where they lie. Recency and region are tested there, so of the
+   bodies only fresh postings in a wanted region travel.
+2. Rows of the chosen landings are written down (:func:`candidates`), and so are those whose
+   title fits a role (:func:`matched`). Later steps read these small tables.
+3. Detail pages are joined, descriptions become plain text, and the experience screen,
+   the posting record and de-duplication follow (:func:`scan`).
+
+Instead of dropping rows, a scan can label them with the first screen they fail.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterable
+from dataclasses import dataclass
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import rules
 from ..functions.text import iso_utc
-from ..functions.times import epoch_instant, hours_between, minus_hours, month_day_year, parse_instant, relative_age_hours
+from ..functions.times import hours_between, minus_hours, month_day_year, parse_instant, relative_age_hours
 from ..operators import details, paging
-from ..operators.records import POSTING_COLUMNS, compute_once, conform_postings, dedupe_by_url, keep_first
+from ..operators.records import POSTING_COLUMNS, REQUIRED_FIELDS, compute_once, conform_postings, dedupe_by_url, keep_first, url_dedup_key
 from ..operators.screening import (
-    experience_gate,
-    recency_filter,
-    region_classify,
-    repost_flag,
-    role_gate,
-    with_description,
-    with_times,
+    cutoff, experience_gate, region_classify, repost_flag, role_gate, screen, with_description, with_times,
 )
 from ..sources import ingest, registry
 from ..sources.landing import landed, landings
@@ -36,135 +36,156 @@ from ..tables import stage
 
 # Arrival order inside one provider's output.
 ORDER = ["board", "query_rank", "page", "pos", "response_id"]
+BOARDS = ["greenhouse", "lever", "ashby", "smartrecruiters"]
+#: Career sites known by tenant only; they are scanned by themselves, without a feed registry.
+TENANTS = "workday_tenant"
+#: An unreadable time keeps a row of the first, and drops all rows of the response for the second.
+UNREADABLE_KEPT, UNREADABLE_FATAL = ["greenhouse", "smartrecruiters"], ["lever", "ashby", "google"]
+SEARCH = ["amazon", "google", "meta"]
+
+
+@dataclass(frozen=True)
+class Source:
+    """What scans read. ``chosen`` limits them to some of the landings, ``boards`` to some boards of token providers."""
+
+    responses: DataFrame
+    windows: DataFrame
+    vocab: DataFrame
+    feed_entries: DataFrame | None = None
+    offices: DataFrame | None = None
+    boards: DataFrame | None = None
+    chosen: DataFrame | None = None
+    usa_vocabulary: str = "base"
+    #: Label rows in ``screen`` instead of dropping them.
+    labelled: bool = False
+
+
+def _rows(source: Source, provider: str) -> DataFrame:
+    """Parsed rows of one provider; ``updated_raw`` is the time that tells how fresh they are."""
+    r = source.responses
+    if provider == "workday":
+        return ingest.workday_rows(r, registry.resolve_feeds(registry.feed_registry_expand(source.feed_entries)))
+    if provider == "meta":
+        hits = details.with_office_match(ingest.meta_search_rows(r), source.offices).withColumn("board", F.lit("meta"))
+        return hits.withColumn("detail_url", F.concat(F.lit(rules.META_JOBS_BASE + "/"), F.col("id"), F.lit("/"))).withColumn("url", F.col("detail_url"))
+    rows = {"greenhouse": ingest.greenhouse_rows, "lever": ingest.lever_rows, "ashby": ingest.ashby_rows, "amazon": ingest.amazon_rows,
+            "smartrecruiters": ingest.smartrecruiters_rows, "google": ingest.google_rows, TENANTS: ingest.workday_tenant_rows}[provider](r)
+    updated, published = F.col("updated_raw"), F.col("published_raw")
+    if provider == "greenhouse":
+        return rows.withColumn("updated_raw", F.coalesce(F.when(updated != "", updated), published))
+    if provider == "google":
+        return rows.select("*", F.coalesce(F.when(updated != "0", updated), F.when(published != "0", published)).alias("_active"),
+                           F.when(updated.isNotNull(), published).alias("_published")).drop("updated_raw", "published_raw").withColumnsRenamed(
+            {"_active": "updated_raw", "_published": "published_raw"})
+    return rows
+
+
+ROW = {"run_id": "long", "board": "string", "query_rank": "int", "page": "int", "pos": "int", "response_id": "long", "title": "string",
+       "company": "string", "location": "string", "url": "string", "tags": "array<string>", "description_html": "string", "updated_raw": "string",
+       "published_raw": "string", "detail_url": "string", "tenant": "string", "site": "string", "id": "string", "at_office": "boolean"}
+
+
+def _union(parts: Iterable[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _fresh() -> Column:
+    """Whether a row is within its run's look-back, by its provider's rules. Meta's times are on its detail pages."""
+    provider, hours = F.col("provider"), F.col("hours")
+    today = F.coalesce(F.lower("updated_raw").contains("today"), F.lit(False))
+    dated = F.when(F.col("updated_status") == "ok", F.col("updated_ts") >= cutoff(F.col("as_of"), hours)).otherwise(
+        (F.col("updated_status") == "invalid") & provider.isin(UNREADABLE_KEPT))
+    return (F.when(provider.isin("workday", TENANTS), (hours > 24) | today).when(provider == "meta", True)
+            .when(provider == "amazon", F.col("age_hours").isNull() | (F.col("age_hours") <= hours)).otherwise(dated))
+
+
+def _landings(source: Source, providers: list[str]) -> DataFrame:
+    """The list landings that a scan reads: wanted boards, and career-site pages that a pager would have read."""
+    chosen = landings(source.responses, kind="list", chosen=source.chosen)
+    if source.boards is not None:
+        token = chosen.filter(F.col("provider").isin(BOARDS)).join(source.boards, ["provider", "board"], "left_semi")
+        chosen = token.unionByName(chosen.filter(~F.col("provider").isin(BOARDS)))
+    chosen = chosen.select("run_id", "response_id", "provider")
+    if "workday" in providers:
+        pages = kept_workday_pages(source.responses, source.chosen).select("run_id", "response_id", F.lit("workday").alias("provider"))
+        chosen = chosen.filter("provider <> 'workday'").unionByName(pages)
+    return chosen
+
+
+def candidates(source: Source, providers: list[str]) -> DataFrame:
+    """Fresh postings in a wanted region, written down."""
+    parts = []
+    for provider in providers:
+        rows = _rows(source, provider)
+        parts.append(rows.select(F.lit(provider).alias("provider"), *(
+            (F.col(c) if c in rows.columns else F.lit(None)).cast(kind).alias(c) for c, kind in ROW.items())))
+    rows = _union(parts).join(source.windows.select("run_id", "as_of", "hours"), "run_id")
+    age = F.when(F.col("provider") == "amazon", relative_age_hours(F.col("updated_raw"), F.col("published_raw"), F.col("as_of")))
+    rows = compute_once(with_times(rows), age_hours=age)
+    if source.labelled:
+        rows = rows.withColumn("screen", F.lit(None).cast("string"))
+    fresh = _fresh()
+    fatal = F.col("provider").isin(UNREADABLE_FATAL) & (F.col("updated_status") == "invalid")
+    if set(providers) & set(UNREADABLE_FATAL):
+        if not source.labelled:
+            rows = rows.filter(fresh | fatal)  # stale rows need not travel
+        unreadable = F.max(fatal.cast("int")).over(Window.partitionBy("run_id", "response_id"))
+        rows, fresh = rows.withColumn("_unreadable", unreadable), fresh & (F.col("_unreadable") == 0)
+    rows = region_classify(screen(rows, fresh, "recency"), usa=F.col("provider") == "meta")
+    if source.labelled:
+        rows = rows.withColumn("description_html", F.when(F.col("screen").isNull(), F.col("description_html")))
+    elif "meta" in providers:
+        rows = rows.filter("provider <> 'meta' or at_office")
+    return stage(landed(rows, _landings(source, providers), ["pos"]), "candidates")
+
+
+def _roles(source: Source, cands: DataFrame) -> DataFrame:
+    wanted = F.when(F.col("provider").isin(SEARCH), "extended").otherwise(source.usa_vocabulary)
+    return stage(role_gate(cands, source.vocab, wanted), "matched")
+
+
+def _fresh_pages(source: Source, rows: DataFrame) -> DataFrame:
+    """Amazon pages per term up to the first one without a matching row."""
+    key = ["run_id", "query_rank", "page"]
+    pages = landings(source.responses, "amazon", "list", source.chosen).select(*key).distinct()
+    fresh = (rows.filter("screen is null") if source.labelled else rows).filter("provider = 'amazon'").select(*key).distinct()
+    return paging.page_prefix_fresh(pages.join(fresh.withColumn("fresh", F.lit(True)), key, "left").fillna(False, ["fresh"]))
 
 
-def _with_window(cands: DataFrame, windows: DataFrame) -> DataFrame:
-    return cands.join(windows.select("run_id", "as_of", "hours"), "run_id")
-
-
-def _finish(screened: DataFrame, scope: list[str]) -> DataFrame:
-    """Conform, then keep the first posting per URL key within ``scope``."""
-    for c in ["query_rank", "page"]:
-        if c not in screened.columns:
-            screened = screened.withColumn(c, F.lit(None).cast("int"))
-    postings, _ = conform_postings(screened, keep=["query_rank", "page", "pos", "response_id"])
-    deduped = dedupe_by_url(postings, scope, ORDER)
-    return deduped.select(*POSTING_COLUMNS, "query_rank", "page", "pos", "response_id")
-
-
-def _screened(cands: DataFrame, responses: DataFrame, provider: str, chosen: DataFrame | None) -> DataFrame:
-    """Cheaply screened rows of the landings a scan reads, written down."""
-    return stage(landed(cands, landings(responses, provider, "list", chosen), ["pos"]), f"{provider}_candidates")
-
-
-def _board_scan(cands: DataFrame, responses: DataFrame, windows: DataFrame, vocab: DataFrame, provider: str, usa_vocabulary: str,
-                chosen: DataFrame | None, active_raw=None) -> DataFrame:
-    c = region_classify(recency_filter(_with_window(cands, windows), provider, active_raw))
-    return role_gate(_screened(c, responses, provider, chosen), vocab, usa_vocabulary)
-
-
-def greenhouse_scan(responses: DataFrame, windows: DataFrame, vocab: DataFrame,
-                    usa_vocabulary: str = "base", chosen: DataFrame | None = None) -> DataFrame:
-    """Greenhouse boards to early-career USA and India postings with 5-hour repost flags."""
-    cands = ingest.greenhouse_rows(responses)
-    active = F.coalesce(F.when(F.col("updated_raw") != "", F.col("updated_raw")), F.col("published_raw"))
-    c = _board_scan(cands.withColumn("active_raw", active), responses, windows, vocab, "greenhouse", usa_vocabulary,
-                    chosen, "active_raw")
-    c = experience_gate(with_description(c))
-    c = with_times(c.withColumn("updated_raw", F.col("active_raw")))
-    c = c.select(
-        "*",
-        F.concat(F.lit("greenhouse:"), F.col("board")).alias("source"),
-        F.col("active_raw").alias("posted_at"),
-        repost_flag(F.col("updated_ts"), F.col("published_ts")).alias("is_reposted"),
-        F.col("published_raw").alias("original_published_at"),
-    )
-    return _finish(c, ["board"])
-
-
-def lever_scan(responses: DataFrame, windows: DataFrame, vocab: DataFrame, usa_vocabulary: str = "base", chosen: DataFrame | None = None) -> DataFrame:
-    """Lever boards to early-career postings; times are epoch milliseconds rendered as ISO UTC."""
-    c = _board_scan(ingest.lever_rows(responses), responses, windows, vocab, "lever", usa_vocabulary, chosen)
-    c = with_times(experience_gate(with_description(c)))
-    c = c.select(
-        "*",
-        F.concat(F.lit("lever:"), F.col("board")).alias("source"),
-        iso_utc(F.col("updated_ts")).alias("posted_at"),
-        repost_flag(F.col("updated_ts"), F.col("published_ts")).alias("is_reposted"),
-        iso_utc(F.col("published_ts")).alias("original_published_at"),
-    )
-    return _finish(c, ["board"])
-
-
-def ashby_scan(responses: DataFrame, windows: DataFrame, vocab: DataFrame, usa_vocabulary: str = "base", chosen: DataFrame | None = None) -> DataFrame:
-    """Ashby boards to early-career postings; times stay as the raw ISO text."""
-    c = _board_scan(ingest.ashby_rows(responses), responses, windows, vocab, "ashby", usa_vocabulary, chosen)
-    c = with_times(experience_gate(with_description(c)))
-    c = c.select(
-        "*",
-        F.concat(F.lit("ashby:"), F.col("board")).alias("source"),
-        F.col("updated_raw").alias("posted_at"),
-        repost_flag(F.col("updated_ts"), F.col("published_ts")).alias("is_reposted"),
-        F.col("published_raw").alias("original_published_at"),
-    )
-    return _finish(c, ["board"])
-
-
-def smartrecruiters_scan(responses: DataFrame, windows: DataFrame, vocab: DataFrame,
-                         usa_vocabulary: str = "base", chosen: DataFrame | None = None) -> DataFrame:
-    """SmartRecruiters boards plus detail pages to early-career postings.
-
-    Detail pages are joined only after the cheap screens; a posting with no
-    usable detail keeps an empty description, which passes the experience
-    screens.
-    """
-    c = _board_scan(ingest.smartrecruiters_rows(responses), responses, windows, vocab, "smartrecruiters", usa_vocabulary, chosen)
-    c = details.detail_join_optional(c.drop("description_html"), details.smartrecruiters_details(responses, chosen))
-    c = with_times(experience_gate(with_description(c)))
-    c = c.select(
-        "*",
-        F.concat(F.lit("smartrecruiters:"), F.col("board")).alias("source"),
-        F.col("updated_raw").alias("posted_at"),
-        repost_flag(F.col("updated_ts"), F.col("published_ts")).alias("is_reposted"),
-        F.col("published_raw").alias("original_published_at"),
-    )
-    return _finish(c, ["board"])
-
-
-def smartrecruiters_worklist(responses: DataFrame, windows: DataFrame, vocab: DataFrame,
-                             usa_vocabulary: str = "base", chosen: DataFrame | None = None) -> DataFrame:
-    """Detail URLs still needed by SmartRecruiters candidates that passed the cheap screens."""
-    c = _board_scan(ingest.smartrecruiters_rows(responses), responses, windows, vocab, "smartrecruiters", usa_vocabulary, chosen)
-    needed = c.filter(F.col("detail_url").isNotNull()).select(
-        "run_id", F.lit("smartrecruiters").alias("provider"), "board", "detail_url"
-    )
-    have = details.smartrecruiters_details(responses, chosen).filter("detail_ok").select("run_id", "detail_url")
-    return needed.join(have, ["run_id", "detail_url"], "left_anti").dropDuplicates(["run_id", "detail_url"])
+def matched(source: Source, providers: list[str]) -> DataFrame:
+    """Candidates whose title fits a role, on the pages that are read and, for search hits, once per id."""
+    rows = _roles(source, candidates(source, providers))
+    if "amazon" in providers:
+        pages = _fresh_pages(source, rows).withColumns({"provider": F.lit("amazon"), "_read": F.lit(True)})
+        rows = rows.join(pages, ["provider", "run_id", "query_rank", "page"], "left").filter("provider <> 'amazon' or _read").drop("_read")
+    if "meta" in providers:
+        rows = screen(rows, (F.col("provider") != "meta") | F.col("at_office"), "region")
+        rows = _first_hits(rows, source.labelled)
+    return rows
 
 
-def recency_filter_label(cands: DataFrame, hours: Column) -> DataFrame:
-    """Workday posted labels: windows up to 24 h keep labels containing ``today``; wider keep all."""
-    today = F.coalesce(F.lower(F.col("updated_raw")).contains("today"), F.lit(False))
-    return cands.filter((hours > 24) | today)
+def label_repeats(rows: DataFrame, keys: list[Column | str], order: list[str]) -> DataFrame:
+    """Label all rows without a label but the first per ``keys``."""
+    w = Window.partitionBy(*keys, F.col("screen").isNull()).orderBy(*order)
+    return screen(rows.withColumn("_nth", F.row_number().over(w)), F.col("_nth") == 1, "duplicate").drop("_nth")
+
+
+def _first_hits(rows: DataFrame, labelled: bool) -> DataFrame:
+    """Search hits without an id are dropped, others kept once; rows of other providers stay."""
+    hit = F.when(F.col("provider") == "meta", F.col("id")).otherwise(F.concat_ws(":", "response_id", "pos"))
+    rows = screen(rows, (F.col("provider") != "meta") | (F.coalesce("id", F.lit("")) != ""), "duplicate")
+    keys, order = ["run_id", "provider", hit], ["query_rank", "pos", "response_id"]
+    return label_repeats(rows, keys, order) if labelled else keep_first(rows, keys, order)
 
 
-def _workday_screen(cands: DataFrame, responses: DataFrame, windows: DataFrame, vocab: DataFrame, usa_vocabulary: str,
-                    chosen: DataFrame | None) -> DataFrame:
-    c = region_classify(recency_filter_label(_with_window(cands, windows), F.col("hours")))
-    return role_gate(_screened(c, responses, "workday", chosen), vocab, usa_vocabulary)
+def meta_hits(source: Source) -> DataFrame:
+    """Search hits passing the title and office tests, first hit per id."""
+    return matched(source, ["meta"])
 
 
-def _workday_finish(c: DataFrame, responses: DataFrame, source: Column, scope: list[str], chosen: DataFrame | None) -> DataFrame:
-    c = details.detail_join_required(c.drop("description_html"), details.workday_details(responses, chosen))
-    c = experience_gate(with_description(c, "detail_html"))
-    c = c.select(
-        "*",
-        source.alias("source"),
-        F.col("updated_raw").alias("posted_at"),
-        F.lit(False).alias("is_reposted"),
-        F.lit(None).cast("string").alias("original_published_at"),
-    )
-    return _finish(c, scope)
+def amazon_fresh_pages(source: Source) -> DataFrame:
+    """Pages per search term kept by the freshness stop rule."""
+    return _fresh_pages(source, _roles(source, candidates(source, ["amazon"])))
 
 
 def kept_workday_pages(responses: DataFrame, chosen: DataFrame | None = None) -> DataFrame:
@@ -172,90 +193,43 @@ def kept_workday_pages(responses: DataFrame, chosen: DataFrame | None = None) ->
     return paging.page_prefix_complete(paging.workday_pages(responses, chosen))
 
 
-def workday_feed_scan(responses: DataFrame, feed_entries: DataFrame, windows: DataFrame, vocab: DataFrame,
-                      usa_vocabulary: str = "base", scope: tuple[str, ...] = (), chosen: DataFrame | None = None) -> DataFrame:
-    """Career-site feeds to postings, de-duplicated across all feeds of a run, or within ``scope``."""
-    feeds = registry.resolve_feeds(registry.feed_registry_expand(feed_entries))
-    c = _workday_screen(ingest.workday_rows(responses, feeds), responses, windows, vocab, usa_vocabulary,
-                        kept_workday_pages(responses, chosen).withColumns({"provider": F.lit("workday"), "kind": F.lit("list")}))
-    source = F.concat(F.lit("workday:"), F.col("tenant"), F.lit("/"), F.col("site"))
-    return _workday_finish(c, responses, source, list(scope), chosen)
-
-
-def workday_tenant_scan(responses: DataFrame, windows: DataFrame, vocab: DataFrame,
-                        usa_vocabulary: str = "base") -> DataFrame:
-    """Workday responses keyed by ``tenant[/site]`` to postings, de-duplicated per board."""
-    c = _workday_screen(ingest.workday_tenant_rows(responses), responses, windows, vocab, usa_vocabulary, None)
-    return _workday_finish(c, responses, F.concat(F.lit("workday:"), F.col("tenant")), ["board"], None)
+def recency_filter_label(cands: DataFrame, hours: Column) -> DataFrame:
+    """Workday posted labels: windows up to 24 h keep labels containing ``today``; wider keep all."""
+    today = F.coalesce(F.lower(F.col("updated_raw")).contains("today"), F.lit(False))
+    return cands.filter((hours > 24) | today)
 
 
-def _amazon_screened(responses: DataFrame, windows: DataFrame, vocab: DataFrame, chosen: DataFrame | None) -> DataFrame:
-    """Amazon candidates passing recency (by estimated age), region and role."""
-    c = _with_window(ingest.amazon_rows(responses), windows)
-    c = compute_once(c, age_hours=relative_age_hours(F.col("updated_raw"), F.col("published_raw"), F.col("as_of")))
-    c = region_classify(c.filter(F.col("age_hours").isNull() | (F.col("age_hours") <= F.col("hours"))))
-    return role_gate(_screened(c, responses, "amazon", chosen), vocab, "extended")
+def detail_pages(source: Source, providers: list[str]) -> DataFrame:
+    """Readable detail pages: ``provider, run_id, detail_url, detail_html`` and what Meta's pages say about the posting."""
+    r, chosen, parts = source.responses, source.chosen, []
+    if "smartrecruiters" in providers:
+        parts.append(details.smartrecruiters_details(r, chosen).filter("detail_ok").withColumn("provider", F.lit("smartrecruiters")))
+    for name in {"workday", TENANTS} & set(providers):
+        parts.append(details.workday_details(r, chosen).withColumn("provider", F.lit(name)))
+    if "meta" in providers:
+        docs = keep_first(ingest.ingest_jsonld(r, chosen).filter("ok"), ["run_id", "id"], ["id"])
+        html = F.concat(F.coalesce("description", F.lit("")), F.lit(" "), F.coalesce("qualifications", F.lit("")))
+        parts.append(docs.select("run_id", F.concat(F.lit(rules.META_JOBS_BASE + "/"), F.col("id"), F.lit("/")).alias("detail_url"), html.alias("detail_html"),
+                                 F.lit("meta").alias("provider"), F.struct("title", "company", "location", "employment_type", "date_posted", "valid_through").alias("page")))
+    page = "struct<title: string, company: string, location: string, employment_type: string, date_posted: string, valid_through: string>"
+    return _union(p.select("provider", "run_id", "detail_url", "detail_html", F.col("board" if "board" in p.columns else "provider").alias("of"),
+                           (F.col("page") if "page" in p.columns else F.lit(None)).cast(page).alias("of_page")) for p in parts)
 
 
-def _fresh_pages(screened: DataFrame, responses: DataFrame, chosen: DataFrame | None) -> DataFrame:
-    key = ["run_id", "query_rank", "page"]
-    pages = landings(responses, "amazon", "list", chosen).select(*key).distinct()
-    fresh = screened.select(*key).distinct().withColumn("fresh", F.lit(True))
-    return paging.page_prefix_fresh(pages.join(fresh, key, "left").fillna(False, ["fresh"]))
+def detail_worklist(source: Source, providers: list[str]) -> DataFrame:
+    """Detail URLs still needed by candidates that passed the cheap screens."""
+    needed = matched(source, providers).filter("detail_url is not null").select("run_id", "provider", "board", "detail_url")
+    have = detail_pages(source, providers).select("provider", "run_id", "detail_url")
+    return needed.join(have, ["provider", "run_id", "detail_url"], "left_anti").dropDuplicates(["run_id", "detail_url"]).select(*needed.columns)
 
 
-def amazon_fresh_pages(responses: DataFrame, windows: DataFrame, vocab: DataFrame) -> DataFrame:
-    """Pages per search term kept by the freshness stop rule."""
-    return _fresh_pages(_amazon_screened(responses, windows, vocab, None), responses, None)
-
-
-def amazon_scan(responses: DataFrame, windows: DataFrame, vocab: DataFrame, chosen: DataFrame | None = None) -> DataFrame:
-    """Amazon search pages to fresh postings, de-duplicated across all terms, 48-hour reposts."""
-    c = _amazon_screened(responses, windows, vocab, chosen)
-    c = c.join(_fresh_pages(c, responses, chosen), ["run_id", "query_rank", "page"], "left_semi")
-    c = experience_gate(with_description(c))
-    posted_est = minus_hours(F.col("as_of"), F.col("age_hours"))
-    published = month_day_year(F.col("published_raw"))
-    c = c.select(
-        "*",
-        F.lit("amazon").alias("source"),
-        F.when(F.col("age_hours").isNotNull(), iso_utc(posted_est))
-        .otherwise(F.coalesce(F.col("published_raw"), F.lit("")))
-        .alias("posted_at"),
-        repost_flag(posted_est, published, rules.SEARCH_REPOST_HOURS).alias("is_reposted"),
-        F.coalesce(F.col("published_raw"), F.lit("")).alias("original_published_at"),
-    )
-    return _finish(c, ["board"])
-
-
-def google_scan(responses: DataFrame, windows: DataFrame, vocab: DataFrame, chosen: DataFrame | None = None) -> DataFrame:
-    """Google results pages to fresh postings, de-duplicated across terms, 48-hour reposts."""
-    cands = ingest.google_rows(responses)
-    active = F.coalesce(F.when(F.col("updated_raw") != "0", F.col("updated_raw")),
-                        F.when(F.col("published_raw") != "0", F.col("published_raw")))
-    c = recency_filter(_with_window(cands.withColumn("active_raw", active), windows), "google", "active_raw")
-    c = role_gate(_screened(region_classify(c), responses, "google", chosen), vocab, "extended")
-    c = experience_gate(with_description(c))
-    active_ts = epoch_instant(F.col("active_raw"))
-    published_ts = epoch_instant(F.col("published_raw"))
-    both = F.col("updated_raw").isNotNull() & F.col("published_raw").isNotNull()
-    c = c.select(
-        "*",
-        F.lit("google").alias("source"),
-        iso_utc(active_ts).alias("posted_at"),
-        F.when(both, repost_flag(active_ts, published_ts, rules.SEARCH_REPOST_HOURS)).otherwise(F.lit(False))
-        .alias("is_reposted"),
-        F.when(both, iso_utc(published_ts)).otherwise(F.lit("")).alias("original_published_at"),
-    )
-    return _finish(c, ["board"])
-
-
-def meta_hits(responses: DataFrame, offices: DataFrame, vocab: DataFrame, chosen: DataFrame | None = None) -> DataFrame:
-    """Search hits passing the title and office tests, first hit per id: ``run_id, id, title, query_rank``."""
-    hits = details.office_semi_join(ingest.meta_search_rows(responses), offices).filter(F.coalesce(F.col("id"), F.lit("")) != "")
-    hits = role_gate(_screened(hits, responses, "meta", chosen).withColumn("region", F.lit("USA")), vocab, "extended", india=False)
-    first = keep_first(hits, ["run_id", "id"], ["query_rank", "pos", "response_id"])
-    return first.select("run_id", "id", "title", "query_rank", "pos", "response_id")
+def _with_details(source: Source, rows: DataFrame, providers: list[str]) -> DataFrame:
+    """Descriptions from detail pages. A posting needs its page, except on SmartRecruiters, where it is empty without."""
+    of = F.when(F.col("provider") == "smartrecruiters", F.col("board")).otherwise(F.col("provider"))
+    rows = rows.withColumn("of", of).join(detail_pages(source, providers), ["provider", "run_id", "detail_url", "of"], "left")
+    has_pages = F.col("provider").isin("smartrecruiters", "workday", TENANTS, "meta")
+    rows = screen(rows, ~has_pages | (F.col("provider") == "smartrecruiters") | F.col("detail_html").isNotNull(), "detail")
+    return rows.withColumn("description_html", F.when(has_pages, F.coalesce("detail_html", F.lit(""))).otherwise(F.col("description_html")))
 
 
 def iso_keep_offset(raw: Column, ts: Column) -> Column:
@@ -264,44 +238,55 @@ def iso_keep_offset(raw: Column, ts: Column) -> Column:
     return F.when(canonical, F.regexp_replace(raw, "Z$", "+00:00")).otherwise(iso_utc(ts))
 
 
-def meta_scan(responses: DataFrame, windows: DataFrame, vocab: DataFrame, offices: DataFrame,
-              chosen: DataFrame | None = None) -> DataFrame:
-    """Meta search hits and JSON-LD detail pages to fresh postings at US offices."""
-    hits = meta_hits(responses, offices, vocab, chosen).withColumnRenamed("title", "search_title")
-    docs = ingest.ingest_jsonld(responses, chosen).filter("ok").drop("request_url")
-    docs = keep_first(docs, ["run_id", "id"], ["id"])
-    c = _with_window(hits.join(docs, ["run_id", "id"], "inner"), windows)
-    posted = parse_instant(F.col("date_posted"))
-    valid = parse_instant(F.col("valid_through"))
-    c = c.withColumn("posted_ts", posted["ts"]).withColumn("valid_ts", valid["ts"])
-    c = c.filter(F.col("posted_ts") >= minus_hours(F.col("as_of"), F.col("hours")))
-    html = F.concat(F.coalesce(F.col("description"), F.lit("")), F.lit(" "),
-                    F.coalesce(F.col("qualifications"), F.lit("")))
-    c = c.withColumn("description_html", html).drop("description")
-    c = experience_gate(with_description(c), india_rule=False)
-    gap_days = F.floor(hours_between(F.col("valid_ts"), F.col("posted_ts")) / 24)
-    horizon = minus_hours(F.col("as_of"), F.lit(-24.0 * 60))
-    reposted = F.coalesce((gap_days > 90) & (F.col("valid_ts") < horizon), F.lit(False))
-    posted_iso = iso_keep_offset(F.col("date_posted"), F.col("posted_ts"))
-    c = c.select(
-        "run_id",
-        F.lit("meta").alias("board"),
-        F.coalesce(F.when(F.col("title") != "", F.col("title")), F.col("search_title"), F.lit("")).alias("title"),
-        F.coalesce(F.when(F.col("company") != "", F.col("company")), F.lit("Meta")).alias("company"),
-        "location",
-        F.concat(F.lit(rules.META_JOBS_BASE + "/"), F.col("id"), F.lit("/")).alias("url"),
-        "description",
-        F.lit("meta").alias("source"),
-        posted_iso.alias("posted_at"),
-        F.array(F.coalesce(F.when(F.col("employment_type") != "", F.col("employment_type")),
-                           F.lit("Engineering"))).alias("tags"),
-        reposted.alias("is_reposted"),
-        posted_iso.alias("original_published_at"),
-        F.lit("USA").alias("region"),
-        "query_rank",
-        F.lit(None).cast("int").alias("page"),
-        "pos",
-        "response_id",
-    )
-    postings, _ = conform_postings(c, keep=["query_rank", "page", "pos", "response_id"])
-    return postings.select(*POSTING_COLUMNS, "query_rank", "page", "pos", "response_id")
+def _from_pages(rows: DataFrame) -> DataFrame:
+    """Meta's postings as their own pages describe them, and only recent ones."""
+    meta, page = F.col("provider") == "meta", lambda name: F.col(f"of_page.{name}")
+    filled = lambda c: F.when(c != "", c)
+    rows = compute_once(rows, _posted=F.when(meta, parse_instant(page("date_posted"))["ts"]), _valid=F.when(meta, parse_instant(page("valid_through"))["ts"]))
+    rows = screen(rows, ~meta | F.coalesce(F.col("_posted") >= minus_hours(F.col("as_of"), F.col("hours")), F.lit(False)), "recency")
+    own = {"title": F.coalesce(filled(page("title")), F.col("title"), F.lit("")), "company": F.coalesce(filled(page("company")), F.lit("Meta")),
+           "location": page("location"), "tags": F.array(F.coalesce(filled(page("employment_type")), F.lit("Engineering"))),
+           "updated_raw": iso_keep_offset(page("date_posted"), F.col("_posted"))}
+    return rows.withColumns({c: F.when(meta, value).otherwise(F.col(c)) for c, value in own.items()})
+
+
+def _record(rows: DataFrame, providers: list[str]) -> DataFrame:
+    """Where a posting comes from and its times, as each provider gives them."""
+    provider, updated, published = F.col("provider"), F.col("updated_ts"), F.col("published_ts")
+    estimate, raw = minus_hours(F.col("as_of"), F.col("age_hours")), F.coalesce("published_raw", F.lit(""))
+    source = (F.when(provider.isin(BOARDS), F.concat("provider", F.lit(":"), "board")).when(provider == "workday", F.concat(F.lit("workday:"), "tenant", F.lit("/"), "site"))
+              .when(provider == TENANTS, F.concat(F.lit("workday:"), "tenant")).otherwise(provider))
+    posted_at = (F.when(provider.isin("lever", "google"), iso_utc(updated)).when(provider == "amazon", F.coalesce(iso_utc(estimate), raw))
+                 .otherwise(F.col("updated_raw")))
+    original = (F.when(provider == "lever", iso_utc(published)).when(provider == "google", F.coalesce(iso_utc(published), F.lit("")))
+                .when(provider == "amazon", raw).when(provider == "meta", F.col("updated_raw")).when(provider.isin(BOARDS), F.col("published_raw")))
+    reposted = (F.when(provider.isin(BOARDS), repost_flag(updated, published)).when(provider == "google", repost_flag(updated, published, rules.SEARCH_REPOST_HOURS))
+                .when(provider == "amazon", repost_flag(estimate, month_day_year(F.col("published_raw")), rules.SEARCH_REPOST_HOURS)))
+    if "meta" in providers:
+        long_lived = F.floor(hours_between(F.col("_valid"), F.col("_posted")) / 24) > 90
+        reposted = reposted.when(provider == "meta", long_lived & (F.col("_valid") < minus_hours(F.col("as_of"), F.lit(-24.0 * 60))))
+    return rows.withColumns({"source": source, "posted_at": posted_at, "original_published_at": original, "is_reposted": F.coalesce(reposted, F.lit(False))})
+
+
+def scan(source: Source, providers: list[str], per_feed: bool = False) -> DataFrame:
+    """Postings of ``providers`` over all runs, with ``provider``, its ``provider_rank`` and the columns of arrival order.
+
+    A posting that repeats is kept once per board, or per provider where requests overlap: career-site feeds (unless
+    ``per_feed``) and searches.
+    """
+    rows = matched(source, providers)
+    if {"smartrecruiters", "workday", TENANTS, "meta"} & set(providers):
+        rows = _with_details(source, rows, providers)
+    if "meta" in providers:
+        rows = _from_pages(rows)
+    rows = _record(experience_gate(with_description(rows)), providers)
+    rank = F.array_position(F.array(*map(F.lit, rules.PROVIDER_ORDER)), F.col("provider")).cast("int")
+    scope = F.when(F.col("provider").isin(*BOARDS, TENANTS, *(["workday"] if per_feed else [])), F.col("board"))
+    rows = rows.withColumns({"provider_rank": rank, "_scope": scope})
+    if source.labelled:
+        rows = screen(rows, reduce(lambda x, y: x & y, (F.col(c).isNotNull() for c in REQUIRED_FIELDS)), "rejected")
+        key = url_dedup_key(F.col("url"), F.col("company"), F.col("title"), F.col("location"))
+        return label_repeats(rows, ["run_id", "provider", "_scope", key], ORDER)
+    keep = ["provider", "provider_rank", "query_rank", "page", "pos", "response_id"]
+    postings, _ = conform_postings(rows, keep=[*keep, "_scope"])
+    return dedupe_by_url(postings, ["provider", "_scope"], ORDER).select(*POSTING_COLUMNS, *keep)
