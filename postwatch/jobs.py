@@ -272,6 +272,12 @@ def missed_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     return backlog.missed_postings(*_all_inputs(_tables(spark, data_dir)))
 
 
+def screen_dropoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run and provider, how many candidates each screen removed, to see which rule drives empty digests."""
+    t = _tables(spark, data_dir)
+    return flagship.screen_dropoff(flagship.scan_union(*_all_inputs(t), labelled=True), t.responses, t.scan_runs)
+
+
 def relisted_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Jobs taken down and posted again under a new link."""
     t = _tables(spark, data_dir)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ..functions import rules
 from ..functions.times import hours_between
 from ..operators.quarantine import with_failure
-from ..operators.records import POSTING_COLUMNS, dedupe_by_identity
+from ..operators.records import POSTING_COLUMNS, dedupe_by_identity, identity_key
 from ..sources import registry
 from . import scans
 
@@ -148,6 +148,25 @@ def run_summary(responses: DataFrame, postings: DataFrame, status: DataFrame) ->
     )
 
 
+#: Screens in the order of the report's columns, and the names they go by in labelled scans.
+SCREENS = ["recency", "region", "role", "detail", "experience", "rejected", "duplicate"]
+
+
+def screen_dropoff(labelled: DataFrame, responses: DataFrame, scan_runs: DataFrame) -> DataFrame:
+    """Per run and provider, how many candidates each screen removed and how many postings were kept.
+
+    ``labelled`` is :func:`scan_union` output with labels; every candidate counts under the first screen it fails. A
+    posting that another provider has too counts as its duplicate. Every logged run has a row for each provider that answered in it.
+    """
+    key = ["run_id", "provider"]
+    rows = scans.label_repeats(labelled, ["run_id", *identity_key(labelled)], ORDER)
+    counts = rows.groupBy(*key).agg(
+        F.count(F.lit(1)).alias("n_candidates"), *(F.count_if(F.col("screen") == name).alias(f"n_{name}") for name in SCREENS),
+        F.count_if(F.col("screen").isNull()).alias("n_kept"))
+    answered = responses.select(*key).distinct().join(scan_runs.select("run_id").distinct(), "run_id", "left_semi")
+    return answered.join(counts, key, "left").fillna(0).select(*key, *counts.columns[2:])
+
+
 def posting_record(df: DataFrame) -> DataFrame:
     """Just the posting columns, in record order."""
     return df.select(*POSTING_COLUMNS)
