@@ -5,7 +5,7 @@ Two sets with a Jaccard similarity of at least t differ in at most
 that by hash, at least one part is equal in both. The XOR of a part's hashes is a
 parity sketch of it: equal parts have equal sketches, so an equi-join on sketches
 finds every pair that can qualify. The number of parts depends on a size band, and
-a set is also sketched for the next bands if a partner may lie there.
+a set is also sketched for the bands below if a partner may lie there.
 
 There are more parts than needed, so similar sets share several sketches, and each set
 can leave out as many of its most frequent ones, as in prefix filtering. That
@@ -34,7 +34,7 @@ from .components import connected_components
 from .words import Hasher, mixed, slabs
 
 #: Growth from one size band to the next, and bits of the long parity sketch.
-BAND = 1.4
+BAND = 1.7
 SKETCH_BITS = 1024
 #: A set gets one part more than needed for so many n-grams, to leave out frequent ones.
 GRAMS_PER_SPARE = 19
@@ -85,15 +85,17 @@ def size_bands(largest: int) -> list[int]:
 def part_sketches(grams: np.ndarray, sim: Similarity) -> tuple[np.ndarray, np.ndarray]:
     """The sketches by which a set meets all sets it may be similar to.
 
-    A sketch's last two bits tell its band. Similar sets have more equal parts than
-    one; the second array says, by those bits, how many sketches a set can spare.
+    Two sets meet in the band of the smaller one, so a set has sketches for its own band
+    and those below that its least partner may lie in. A sketch's last two bits tell its
+    band. Similar sets have more equal parts than one; the second array says, by those
+    bits, how many sketches a set can spare.
     """
-    partner = len(grams) * sim.den // sim.num
-    bands, out, spare = size_bands(partner), [], np.zeros(4, "i8")
+    partner = -(-len(grams) * sim.num // sim.den)
+    bands, out, spare = size_bands(len(grams)), [], np.zeros(4, "i8")
     for band, (start, end) in enumerate(zip(bands, bands[1:])):
-        if end <= len(grams) or start > partner:
+        if end <= partner or start > len(grams):
             continue
-        allowed = sim.difference(2 * (end - 1))
+        allowed = sim.difference(end - 1 + (end - 1) * sim.den // sim.num)
         if not allowed:
             continue  # only equal sets are similar here, and those are joined already
         parts = allowed + 4 + (end - 1) // GRAMS_PER_SPARE
