@@ -167,7 +167,8 @@ def remove_repeated_words(docs: DataFrame) -> DataFrame:
         F.xxhash64("text").alias("key"), F.col("text").cast("binary").alias("text"))
     places = stored(texts.select("doc", "key", "text").mapInArrow(
         _places, "doc long, key long, gram long, one long, two long, first long, n long"), "strings")
-    several = places.groupBy("gram").agg(F.min("doc").alias("a"), F.max("doc").alias("b")).filter("a < b").select("gram")
+    # Written first, so that Spark can split a minimiser with very many rows among the tasks of the join. The same holds for the verdict.
+    several = stored(places.groupBy("gram").agg(F.min("doc").alias("a"), F.max("doc").alias("b")).filter("a < b").select("gram"), "shared_minimisers")
     places = stored(places.join(several, "gram", "left_semi"), "shared_strings")
 
     # Equal strings are one from here on; it stands where its windows can be cut from a text.
@@ -188,8 +189,8 @@ def remove_repeated_words(docs: DataFrame) -> DataFrame:
     partly = counted.filter("bits <> 0").union(singly).groupBy("one", "two").agg(F.bit_or("bits").alias("bits"))
 
     # Later documents lose a string whole, its first one only what others had before.
-    verdict = names.join(partly, ["one", "two"], "left").filter("last > doc or bits is not null").select(
-        "one", "two", F.col("doc").alias("a"), F.coalesce("bits", F.lit(0)).alias("bits"))
+    verdict = stored(names.join(partly, ["one", "two"], "left").filter("last > doc or bits is not null").select(
+        "one", "two", F.col("doc").alias("a"), F.coalesce("bits", F.lit(0)).alias("bits")), "string_verdicts")
     whole = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("n").cast("int")) - 1
     lost = places.join(verdict, ["one", "two"]).withColumn("bits", F.when(F.col("doc") > F.col("a"), whole).otherwise(F.col("bits")))
     lost = lost.filter("bits <> 0").groupBy("doc", "key").agg(F.collect_set(F.struct("first", "bits")).alias("lost"))
