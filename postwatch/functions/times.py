@@ -23,7 +23,7 @@ _ISO_RE = (
 )
 _DATE_ONLY_RE = "^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 _HAS_OFFSET_RE = "(?:Z|z|[+-][0-9]{2}(?::?[0-9]{2})?)$"
-_EPOCH_RE = "^[0-9]+(?:\\.[0-9]+)?$"
+_EPOCH_RE = "^[0-9]+$"
 
 
 def _iso_instant(s: Column) -> Column:
@@ -55,7 +55,7 @@ def parse_instant(raw: Column) -> Column:
     epoch = F.when(s.rlike(_EPOCH_RE), epoch_instant(s))
     ts = F.coalesce(epoch, iso)
     status = (
-        F.when(raw.isNull() | (s == ""), F.lit("missing"))
+        F.when(raw.isNull() | (raw == ""), F.lit("missing"))
         .when(ts.isNotNull(), F.lit("ok"))
         .otherwise(F.lit("invalid"))
     )

@@ -24,7 +24,7 @@ from .functions.experience import year_mentions
 from .functions.text import html_to_text, normalize_title
 from .functions.times import minus_hours, parse_instant, relative_age_hours
 from .operators import details, digest, matching, paging, quarantine, registry as registry_ops, reports
-from .operators.records import POSTING_COLUMNS, compute_once, conform_postings, dedupe_by_identity, dedupe_by_url, keep_first
+from .operators.records import POSTING_COLUMNS, compute_once, conformed, dedupe_by_identity, dedupe_by_url, keep_first
 from .operators.screening import (
     experience_ok,
     recency_filter,
@@ -99,8 +99,10 @@ def ashby_scan(spark: SparkSession, data_dir: str, hours: float = 1.0) -> DataFr
 
 
 def smartrecruiters_scan(spark: SparkSession, data_dir: str, hours: float = 1.0) -> DataFrame:
-    """SmartRecruiters boards plus detail pages to early-career postings."""
+    """SmartRecruiters boards plus detail pages to early-career postings; writes the detail URLs still needed."""
     t = _tables(spark, data_dir)
+    needed = scans.detail_worklist(_source(t, hours), ["smartrecruiters"])
+    needed.write.parquet(os.path.join(output_dir(spark, "smartrecruiters_scan"), "worklist"))
     return scans.scan(_source(t, hours), ["smartrecruiters"]).select(*SCAN_COLUMNS)
 
 
@@ -399,6 +401,12 @@ def sink_board_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     return writers.read_board_registries(spark, path)
 
 
+def amazon_search_requests(spark: SparkSession, data_dir: str, categories: tuple[str, ...] = ("software-development", "data-science"),
+                           countries: tuple[str, ...] = ("USA",)) -> DataFrame:
+    """The Amazon search requests of one run for a choice of job categories and countries."""
+    return registry_ops.amazon_search_requests(matching.role_vocabulary(_tables(spark, data_dir).role_terms), categories, countries)
+
+
 def request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The list requests one run must make."""
     t = _tables(spark, data_dir)
@@ -455,7 +463,7 @@ def response_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def conform_postings_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Greenhouse candidates conformed to the posting record (regions, flags and text computed)."""
+    """Greenhouse candidates conformed to the posting record (regions, flags and text computed); writes the rejects too."""
     t = _tables(spark, data_dir)
     c = ingest.ingest_greenhouse(t.responses)
     c = c.select(
@@ -468,7 +476,7 @@ def conform_postings_job(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("published_raw").alias("original_published_at"),
     )
     c = with_times(c).withColumn("is_reposted", repost_flag(F.col("updated_ts"), F.col("published_ts")))
-    postings, _ = conform_postings(c)
+    postings, _ = writers.write_conformed(conformed(c), output_dir(spark, "conform_postings"))
     return postings
 
 
@@ -608,12 +616,10 @@ def recency_filter_job(spark: SparkSession, data_dir: str, hours: float = 1.0) -
         ("ashby", ingest.ingest_ashby(r), None),
         ("smartrecruiters", ingest.ingest_smartrecruiters(r), None),
         ("google", ingest.ingest_google(r), F.coalesce(F.col("updated_raw"), F.col("published_raw"))),
+        ("amazon", ingest.ingest_amazon(r), None),
     ]:
         kept = recency_filter(df.join(w, "run_id"), provider, active)
         parts.append(kept.select(*CANDIDATE_KEY, F.lit(provider).alias("provider")))
-    amazon = ingest.ingest_amazon(r).join(w, "run_id")
-    age = relative_age_hours(F.col("updated_raw"), F.col("published_raw"), F.col("as_of"))
-    parts.append(amazon.filter(age.isNull() | (age <= F.col("hours"))).select(*CANDIDATE_KEY, F.lit("amazon").alias("provider")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -790,4 +796,4 @@ def cross_run_new_postings(spark: SparkSession, data_dir: str, state_dir: str |
     new_dir = os.path.join(base, "new_urls")
     incremental.run_new_urls(spark, announced, tables, new_dir,
                              os.path.join(base, "checkpoint_new"))
-    return spark.read.parquet(new_dir).select(*POSTING_COLUMNS)
+    return incremental.read_new_urls(spark, new_dir)

@@ -16,19 +16,18 @@ POSTING_COLUMNS = ["run_id", "board", *RECORD_FIELDS]
 REQUIRED_FIELDS = ["title", "company", "description", "source"]
 
 
-def conform_postings(df: DataFrame, keep: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
-    """Project rows onto the posting record with its defaults.
+def conformed(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Rows on the posting record with its defaults, and ``missing_field`` for those that lack a required one.
 
-    Returns ``(postings, rejects)``. ``location`` and ``region`` default to
+    ``location`` and ``region`` default to
     ``Unknown``, ``tags`` to ``[]``, ``is_reposted`` to false; ``url``,
-    ``posted_at`` and ``original_published_at`` stay nullable strings. Rows
-    with a null title, company, description or source go to ``rejects`` with
-    the first missing field named in ``missing_field``. ``keep`` lists extra
+    ``posted_at`` and ``original_published_at`` stay nullable strings. Title, company, description and source
+    are required; the first that is null is named. ``keep`` lists extra
     columns (such as ordering keys) carried after the record.
     """
     extra = keep or []
     missing = F.coalesce(*[F.when(F.col(c).isNull(), F.lit(c)) for c in REQUIRED_FIELDS])
-    shaped = df.select(
+    return df.select(
         "run_id",
         "board",
         F.col("title").cast("string").alias("title"),
@@ -43,11 +42,14 @@ def conform_postings(df: DataFrame, keep: list[str] | None = None) -> tuple[Data
         F.col("original_published_at").cast("string").alias("original_published_at"),
         F.coalesce(F.col("region").cast("string"), F.lit("Unknown")).alias("region"),
         *extra,
-        missing.alias("_missing"),
+        missing.alias("missing_field"),
     )
-    postings = shaped.filter(F.col("_missing").isNull()).drop("_missing")
-    rejects = shaped.filter(F.col("_missing").isNotNull()).withColumnRenamed("_missing", "missing_field")
-    return postings, rejects
+
+
+def conform_postings(df: DataFrame, keep: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """The postings of :func:`conformed`, and the rejected rows with their missing field."""
+    shaped = conformed(df, keep)
+    return shaped.filter("missing_field is null").drop("missing_field"), shaped.filter("missing_field is not null")
 
 
 def compute_once(df: DataFrame, **columns: Column) -> DataFrame:

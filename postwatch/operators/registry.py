@@ -182,3 +182,16 @@ def registry_counts_from_entries(entries: DataFrame) -> DataFrame:
     return entries.filter(F.col("provider").isNotNull()).groupBy("provider").agg(
         F.countDistinct("entry").alias("n_boards")
     )
+
+
+def amazon_search_requests(vocabulary: DataFrame, categories: tuple[str, ...] = ("software-development",), countries: tuple[str, ...] = (),
+                           pages: int = rules.AMAZON_MAX_PAGES, limit: int = 10) -> DataFrame:
+    """One search request per role term and page.
+
+    Each carries all ``categories`` and ``countries`` (none means every country), so a wider choice needs no more requests.
+    """
+    names = lambda values: F.array(*map(F.lit, values)).cast("array<string>")
+    paged = vocabulary.select(F.col("term").alias("query"), F.col("position").alias("query_rank"),
+                              F.explode(F.sequence(F.lit(0), F.lit(pages - 1))).alias("page"))
+    return paged.select("*", (F.col("page") * limit).alias("offset"), F.lit(limit).alias("limit"), F.lit("recent").alias("sort"),
+                        names(categories).alias("categories"), names(countries).alias("countries"))

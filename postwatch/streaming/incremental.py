@@ -16,11 +16,12 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from ..operators.records import POSTING_COLUMNS
+from ..operators.records import POSTING_COLUMNS, keep_first
+from ..sinks.writers import POSTING_SCHEMA
 
 RUNS_SCHEMA = "run_id bigint, as_of timestamp, finished_at timestamp"
 
@@ -99,8 +100,16 @@ def run_incremental(
 
 def read_postings(spark: SparkSession, out_dir: str) -> DataFrame:
     """The accumulated postings written by :func:`run_incremental`."""
-    path = os.path.join(out_dir, "postings")
-    return spark.read.parquet(path).select(*POSTING_COLUMNS)
+    return _read_postings(spark, os.path.join(out_dir, "postings"))
+
+
+def _read_postings(spark: SparkSession, path: str, more: str = "") -> DataFrame:
+    """Postings stored at ``path``. Runs may have had none, or no run may have been ready yet."""
+    schema = POSTING_SCHEMA + more
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
 
 
 def run_new_urls(
@@ -110,36 +119,29 @@ def run_new_urls(
     out_dir: str,
     checkpoint_dir: str,
 ) -> None:
-    """Emit each posting URL only the first time a ready run lists it.
+    """Store each posting URL the first time a ready run lists it; :func:`read_new_urls` reads them.
 
     Reads the per-run postings written by :func:`run_incremental`. The seen
     URLs are the output table itself, so they survive restarts with the
     stream checkpoint: a batch keeps, per URL, the row of its earliest run (by
-    ``as_of``, then ``run_id``), drops URLs an earlier batch already emitted,
-    and overwrites its own runs' partitions. Rows with an empty URL are always
-    emitted.
+    ``as_of``, then ``run_id``), drops URLs stored for a still earlier run,
+    and overwrites its own runs' partitions. A run that finishes late may thus add a row that
+    comes before a stored one, and takes its place for readers. Rows with an empty URL are always
+    kept.
     """
     stream = _runs_stream(spark, announced_dir).select("run_id", "as_of")
     postings_path = os.path.join(postings_dir, "postings")
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         runs = batch.dropDuplicates(["run_id"])
-        rows = spark.read.parquet(postings_path).join(runs, "run_id", "inner")
+        rows = _read_postings(spark, postings_path).join(runs, "run_id", "inner")
         with_url = rows.filter(F.coalesce(F.col("url"), F.lit("")) != "")
         no_url = rows.filter(F.coalesce(F.col("url"), F.lit("")) == "")
-        w = Window.partitionBy("url").orderBy("as_of", "run_id", "board", "title")
-        first = with_url.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
-        batch_runs = runs.select("run_id")
-        earlier = _read_if_present(spark, out_dir)
-        if earlier is not None:
-            seen = (
-                earlier.join(batch_runs, "run_id", "left_anti")
-                .filter(F.coalesce(F.col("url"), F.lit("")) != "")
-                .select("url")
-                .distinct()
-            )
-            first = first.join(seen, "url", "left_anti")
-        out = first.unionByName(no_url).select(*POSTING_COLUMNS)
+        first = keep_first(with_url, ["url"], ["as_of", "run_id", "board", "title"])
+        stored = _read_postings(spark, out_dir, ", as_of timestamp").join(runs.select("run_id"), "run_id", "left_anti")
+        seen = stored.groupBy("url").agg(F.min(F.struct("as_of", "run_id")).alias("_seen"))
+        first = first.join(seen, "url", "left").filter(F.col("_seen").isNull() | (F.struct("as_of", "run_id") < F.col("_seen")))
+        out = first.select(*POSTING_COLUMNS, "as_of").unionByName(no_url.select(*POSTING_COLUMNS, "as_of"))
         _overwrite_runs(out, out_dir)
 
     query = (
@@ -151,6 +153,13 @@ def run_new_urls(
     query.awaitTermination()
 
 
+def read_new_urls(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Each URL's posting from the earliest run that listed it, in whatever order runs became ready, and all postings without URL."""
+    rows = _read_postings(spark, out_dir, ", as_of timestamp")
+    unnamed = F.when(F.coalesce(F.col("url"), F.lit("")) == "", F.monotonically_increasing_id())
+    return keep_first(rows.withColumn("_unnamed", unnamed), ["url", "_unnamed"], ["as_of", "run_id"]).select(*POSTING_COLUMNS)
+
+
 def _read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
     """The Parquet table at ``path``, or None before its first batch was written."""
     try:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from postwatch import jobs
 from postwatch.operators.records import POSTING_COLUMNS
 from postwatch.plans.flagship import scan_windows
+from postwatch.sinks.writers import POSTING_SCHEMA
 from postwatch.streaming import incremental
 
 
@@ -74,10 +75,24 @@ def test_new_urls_are_emitted_once_across_batches(spark, tmp_path):
     start = datetime(2026, 1, 1)
     postings, announced, out, checkpoint = (str(tmp_path / n) for n in ("p", "a", "o", "c"))
     for run, urls in ((1, ["u1", "u2"]), (2, ["u2", "u3"])):
-        rows = [tuple(run if c == "run_id" else u if c == "url" else None if c == "tags" else "x" for c in POSTING_COLUMNS) for u in urls]
-        kinds = ", ".join(f"{c} {'bigint' if c == 'run_id' else 'array<string>' if c == 'tags' else 'string'}" for c in POSTING_COLUMNS)
-        spark.createDataFrame(rows, kinds).write.mode("append").partitionBy("run_id").parquet(f"{postings}/postings")
+        rows = [tuple(run if c == "run_id" else u if c == "url" else None if c == "tags" else False if c == "is_reposted" else "x" for c in POSTING_COLUMNS) for u in urls]
+        spark.createDataFrame(rows, POSTING_SCHEMA).write.mode("append").partitionBy("run_id").parquet(f"{postings}/postings")
         log = [(r, start.replace(hour=r), start.replace(hour=r, minute=5)) for r in range(1, run + 1)]
         incremental.announce_ready(spark.createDataFrame(log, "run_id bigint, as_of timestamp, finished_at timestamp"), announced)
         incremental.run_new_urls(spark, announced, postings, out, checkpoint)
     assert sorted((r["run_id"], r["url"]) for r in spark.read.parquet(out).collect()) == [(1, "u1"), (1, "u2"), (2, "u3")]
+
+
+def test_the_earliest_run_wins_even_if_it_finishes_last(spark, tmp_path):
+    start = datetime(2026, 1, 1)
+    postings, announced, out, checkpoint = (str(tmp_path / n) for n in ("p", "a", "o", "c"))
+    assert incremental.read_new_urls(spark, out).count() == 0  # no run is ready yet
+    finished = set()
+    for run, urls in ((2, ["u1", "u2", ""]), (3, []), (1, ["u2", "u3", ""])):
+        finished.add(run)
+        rows = [tuple(run if c == "run_id" else u if c == "url" else None if c == "tags" else False if c == "is_reposted" else "x" for c in POSTING_COLUMNS) for u in urls]
+        spark.createDataFrame(rows, POSTING_SCHEMA).write.mode("append").partitionBy("run_id").parquet(f"{postings}/postings")
+        log = [(r, start.replace(hour=r), start.replace(hour=r, minute=5) if r in finished else None) for r in (1, 2, 3)]
+        incremental.announce_ready(spark.createDataFrame(log, "run_id bigint, as_of timestamp, finished_at timestamp"), announced)
+        incremental.run_new_urls(spark, announced, postings, out, checkpoint)
+    assert sorted((r["run_id"], r["url"]) for r in incremental.read_new_urls(spark, out).collect()) == [(1, ""), (1, "u2"), (1, "u3"), (2, ""), (2, "u1")]

@@ -22,7 +22,8 @@ CASES = [
     ("soon", None, "invalid"),
     ("Posted Today", None, "invalid"),
     ("", None, "missing"),
-    ("   ", None, "missing"),
+    ("   ", None, "invalid"),
+    ("12.5", None, "invalid"),
     (None, None, "missing"),
 ]
 
