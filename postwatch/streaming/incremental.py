@@ -100,7 +100,7 @@ def run_incremental(
 
 def read_postings(spark: SparkSession, out_dir: str) -> DataFrame:
     """The accumulated postings written by :func:`run_incremental`."""
-    return _read_postings(spark, os.path.join(out_dir, "postings"))
+    return _read_postings(spark, os.path.join(out_dir, "postings")).select(*POSTING_COLUMNS)
 
 
 def _read_postings(spark: SparkSession, path: str, more: str = "") -> DataFrame:
