@@ -34,11 +34,11 @@ from .operators.screening import (
     run_windows,
     with_times,
 )
-from .plans import backlog, flagship, scans
+from .plans import backlog, flagship, openings, scans
 from .sinks import writers
 from .sources import ingest, registry
 from .streaming import incremental
-from .tables import Tables, job_dir, output_dir, prepare_session
+from .tables import Tables, job_dir, output_dir, prepare_session, stage
 
 SCAN_COLUMNS = POSTING_COLUMNS
 CANDIDATE_KEY = ["run_id", "board", "response_id", "pos"]
@@ -286,6 +286,24 @@ def relisted_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     return backlog.relisted_postings(backlog.board_rows(t.responses, t.feed_entries), t.scan_runs)
 
 
+def time_to_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long matching openings stay up per provider and region, so that applicants know how soon to apply."""
+    t = _tables(spark, data_dir)
+    return openings.time_to_close(backlog.board_rows(t.responses, t.feed_entries), t.responses, t.scan_runs, _vocab(t))
+
+
+def incomplete_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Board listings that passed as good yet lacked open postings, so that digests missed jobs unnoticed."""
+    t = _tables(spark, data_dir)
+    return openings.incomplete_listings(backlog.board_rows(t.responses, t.feed_entries), t.responses, t.scan_runs)
+
+
+def role_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which roles are hiring in each region, and what share of their openings early-career applicants can take."""
+    t = _tables(spark, data_dir)
+    return openings.role_demand(t.responses, t.scan_runs, _vocab(t), t.feed_entries, t.offices)
+
+
 def digest_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's postings numbered per channel in arrival order, in batches of ten."""
     t = _tables(spark, data_dir)
@@ -522,6 +540,12 @@ def fuzzy_role_match(spark: SparkSession, data_dir: str, vocabulary: str = "base
     return matching.fuzzy_role_match(titles, _vocab(t), vocabulary)
 
 
+def title_match_audit(spark: SparkSession, data_dir: str, vocabulary: str = "base") -> DataFrame:
+    """Distinct titles that narrowly missed the role threshold, with their nearest term, to tune the vocabulary."""
+    t = _tables(spark, data_dir)
+    return matching.near_misses(stage(matching.title_dictionary(_all_titles(t)), "titles"), t.role_terms, vocabulary)
+
+
 def role_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.role_vocabulary(_tables(spark, data_dir).role_terms)
 

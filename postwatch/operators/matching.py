@@ -22,6 +22,7 @@ Plan shape:
 from __future__ import annotations
 
 import sys
+from collections.abc import Callable
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -86,61 +87,71 @@ def title_dictionary(titles: DataFrame) -> DataFrame:
 
 # The comparison runs in workers, which get it by value and so need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
-LEAST_RATIO = 2 * rules.MATCH_NUMERATOR / rules.MATCH_DENOMINATOR
+#: A pair matches when ``M`` is at least this share (numerator, denominator) of both lengths together.
+MATCH = (rules.MATCH_NUMERATOR, rules.MATCH_DENOMINATOR)
+#: The share from which a title that does not match is a near miss: a similarity of 0.60.
+NEAR_MISS = (3, 10)
 
 
-@F.pandas_udf(IntegerType())
-def matching_characters(terms: pd.Series, titles: pd.Series) -> pd.Series:
+def matching_characters(share: tuple[int, int] = MATCH) -> Callable[[Column, Column], Column]:
     """Ratcliff/Obershelp matching-character count with the term first.
 
     Pairs whose character-multiset bound (``quick_ratio``, never below the
     exact ratio) is under the threshold get 0 without the full comparison;
     any value under the threshold is rejected the same way downstream.
     """
-    from difflib import SequenceMatcher
-
-    out = []
-    matcher = SequenceMatcher(None)
-    last_title = None
-    for term, title in zip(terms, titles):
-        if title != last_title:
-            matcher.set_seq2(title)
-            last_title = title
-        matcher.set_seq1(term)
-        if matcher.quick_ratio() < LEAST_RATIO:
-            out.append(0)
-        else:
-            out.append(sum(block.size for block in matcher.get_matching_blocks()))
-    return pd.Series(out, dtype="int32")
-
-
-def _band(length: Column) -> Column:
-    """Term lengths ``t`` with ``13 * min(L, t) >= 7 * max(L, t)`` for title length ``L``."""
-    lo = F.ceil(length * 7 / 13).cast("int")
-    hi = F.floor(length * 13 / 7).cast("int")
+    least_ratio = 2 * share[0] / share[1]
+
+    @F.pandas_udf(IntegerType())
+    def count(terms: pd.Series, titles: pd.Series) -> pd.Series:
+        from difflib import SequenceMatcher
+
+        out = []
+        matcher = SequenceMatcher(None)
+        last_title = None
+        for term, title in zip(terms, titles):
+            if title != last_title:
+                matcher.set_seq2(title)
+                last_title = title
+            matcher.set_seq1(term)
+            if matcher.quick_ratio() < least_ratio:
+                out.append(0)
+            else:
+                out.append(sum(block.size for block in matcher.get_matching_blocks()))
+        return pd.Series(out, dtype="int32")
+
+    return count
+
+
+def _band(length: Column, share: tuple[int, int]) -> Column:
+    """The lengths of terms that can reach ``share`` with a title of this length."""
+    part, rest = share[0], share[1] - share[0]
+    lo = F.ceil(length * part / rest).cast("int")
+    hi = F.floor(length * rest / part).cast("int")
     return F.sequence(F.greatest(lo, F.lit(1)), hi)
 
 
-def score_titles(titles: DataFrame, vocab: DataFrame) -> DataFrame:
+def score_titles(titles: DataFrame, vocab: DataFrame, share: tuple[int, int] = MATCH) -> DataFrame:
     """Every (title, term) pair reaching the threshold, per vocabulary.
 
     ``titles`` has a ``title_norm`` column (distinct values are taken here);
     ``vocab`` is :func:`vocabularies` output. Returns ``vocabulary,
-    title_norm, term, position, score``.
+    title_norm, term, position, score`` and whether the pair ``matches``.
     """
     distinct_titles = titles.select("title_norm").filter(F.col("title_norm") != "").distinct()
     banded = distinct_titles.select(
-        "title_norm", F.explode(_band(F.length("title_norm"))).alias("term_len")
+        "title_norm", F.explode(_band(F.length("title_norm"), share)).alias("term_len")
     )
     terms = vocab.select("term_norm").distinct().withColumn("term_len", F.length("term_norm"))
     pairs = banded.join(terms, "term_len")
-    scored = pairs.withColumn("m", matching_characters(F.col("term_norm"), F.col("title_norm")))
+    scored = pairs.withColumn("m", matching_characters(share)(F.col("term_norm"), F.col("title_norm")))
     total = F.length("term_norm") + F.length("title_norm")
-    passing = scored.filter(F.col("m") * rules.MATCH_DENOMINATOR >= total * rules.MATCH_NUMERATOR).select(
-        "title_norm", "term_norm", (F.col("m") * 2.0 / total).alias("score")
+    reaches = lambda part: F.col("m") * part[1] >= total * part[0]
+    passing = scored.filter(reaches(share)).select(
+        "title_norm", "term_norm", (F.col("m") * 2.0 / total).alias("score"), reaches(MATCH).alias("matches")
     )
     return passing.join(vocab, "term_norm").select(
-        "vocabulary", "title_norm", "term", "position", "score"
+        "vocabulary", "title_norm", "term", "position", "score", "matches"
     )
 
 
@@ -157,6 +168,21 @@ def fuzzy_role_match(titles: DataFrame, vocab: DataFrame, vocabulary: str = "bas
     return best.select("title_norm", F.col("b.term").alias("best_term"), F.col("b.score").alias("best_score"))
 
 
+def near_misses(titles: DataFrame, role_terms: DataFrame, vocabulary: str = "base") -> DataFrame:
+    """Titles that no term of ``vocabulary`` matches but some term nearly does, with the nearest term.
+
+    ``titles`` is :func:`title_dictionary` output. Returns ``title_norm, nearest_term, best_score, n``, the term as the
+    vocabulary spells it; of terms equally near, the one with the lowest rank.
+    """
+    terms = role_terms.filter(F.col("vocabulary") == vocabulary).select(
+        "vocabulary", "term", F.col("rank").alias("position"), normalize_title(F.col("term")).alias("term_norm")).filter("term_norm <> ''")
+    scored = score_titles(titles, terms, NEAR_MISS)
+    best = scored.groupBy("title_norm").agg(
+        F.min_by(F.struct("term", "score"), F.struct((-F.col("score")).alias("s"), "position", "term")).alias("b"), F.max("matches").alias("matches"))
+    return best.filter("not matches").join(titles, "title_norm").select(
+        "title_norm", F.col("b.term").alias("nearest_term"), F.col("b.score").alias("best_score"), "n")
+
+
 def title_matches(titles: DataFrame, vocab: DataFrame) -> DataFrame:
     """``(vocabulary, title_norm)`` for every title matching some term of that vocabulary."""
     return score_titles(titles, vocab).select("vocabulary", "title_norm").distinct()

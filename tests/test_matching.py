@@ -4,7 +4,7 @@ from difflib import SequenceMatcher
 
 from pyspark.sql import functions as F
 
-from postwatch.operators.matching import fuzzy_role_match, role_vocabulary, vocabularies
+from postwatch.operators.matching import fuzzy_role_match, near_misses, role_vocabulary, vocabularies
 
 TITLES = [
     "Software Engineer", "software engineer i", "Sr. Data Scientist", "Machine Learning Engineer, New Grad",
@@ -43,3 +43,19 @@ def test_role_vocabulary_keeps_first_position(spark):
     df = spark.createDataFrame(rows, "vocabulary string, term string, rank int")
     got = [(r["term"], r["position"]) for r in role_vocabulary(df).orderBy("position").collect()]
     assert got == [("sde", 1), ("software engineer", 2), ("data scientist", 3)]
+
+
+def test_near_misses_equal_all_pairs(spark):
+    """Terms and titles made up around the threshold; two terms tie."""
+    terms = [("base", "Data Engineer", 2), ("base", "data  engineer", 1), ("base", "ML Engineer", 3), ("base", "!", 4), ("extended", "barista", 1)]
+    titles = ["data enginr", "dat engine lead", "engineer", "engineering lead", "sales engineer ii", "barista", "ml ops engineering", "data entry", "mechanic engine"]
+    counted = spark.createDataFrame([(t, i) for i, t in enumerate(titles)], "title_norm string, n long")
+    got = {r["title_norm"]: (r["nearest_term"], r["best_score"], r["n"]) for r in near_misses(
+        counted, spark.createDataFrame(terms, "vocabulary string, term string, rank int")).collect()}
+    want = {}
+    for n, title in enumerate(titles):
+        score, _, term = max((SequenceMatcher(None, norm, title).ratio(), -rank, term) for norm, rank, term in (
+            ("data engineer", 2, "Data Engineer"), ("data engineer", 1, "data  engineer"), ("ml engineer", 3, "ML Engineer")))
+        if 0.6 <= score < 0.7:
+            want[title] = (term, score, n)
+    assert len(want) > 1 and got == want
