@@ -10,8 +10,10 @@ examples held back from training, selects what is redacted as well.
 
 There are no labelled examples of the other forms, so they are made from the
 corpus: strict spans rewritten in those forms are the positive examples, and
-candidates that cannot be personal data are the negative ones. Candidates that
-may be either teach nothing and judge nothing.
+candidates that cannot be personal data, or that are plainly other numbers, are
+the negative ones. Neither of those is ever redacted. Candidates that may be
+either teach nothing and judge nothing. Invented examples of every kind make sure
+that a small corpus, or one with few addresses, is treated like any other.
 
 Everything on the main path is Spark SQL: one pass without a shuffle. The trees
 are trained by Spark ML and then written as SQL expressions.
@@ -27,7 +29,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import documents, let, stored
+from .common import documents, let, stored, total
 
 KINDS = ("email", "ip", "card", "phone")
 #: Documents and examples the trees are trained on at most; hashing the id picks them.
@@ -35,8 +37,10 @@ TRAINING_DOCUMENTS = 5_000
 TRAINING_EXAMPLES = 20_000
 #: Share of the selected candidates that must be right on the calibration examples.
 PRECISION = 0.98
-#: A threshold needs so many held-back examples of either label.
-LEAST_EXAMPLES = 10
+#: Made examples of each kind and label, so that no kind depends on what the sample holds.
+MADE_EXAMPLES = 400
+#: Numbers that are summed in one go, and characters of the pieces that long texts are cut into.
+BLOCK, PIECE = 256, 4096
 #: Characters before and after a candidate that count as its context.
 CONTEXT = 30
 
@@ -75,22 +79,46 @@ CUES = {
     "phone": r"phone|\btel|call|mobil|fax|anruf|appel|llam",
     "other": r"order|invoice|isbn|version|\bno\.|\bid\b|date|token|page|art\.",
 }
+#: Words right before a number, or before its first parts, that say what it is.
+ANNOUNCED = r"(?i)\b(?:isbn|issn|ean|order|invoice|version|rev|art|no|nr|page|pages|id|token|sum|total)\b[\s0-9:#./_()-]*$"
+#: Digits in groups of three, as in 1 234 567.
+AMOUNT = r"^[0-9]{1,3}([\x20.])[0-9]{3}(?:\1[0-9]{3})*$"
+#: A date; its parts are no numbers of their own.
+DATE = r"^(?:(?:19|20)[0-9]{2}([./-])[01]?[0-9]\1[0-3]?[0-9]|[0-3]?[0-9]([./-])[0-3]?[0-9]\2(?:19|20)[0-9]{2})$"
 SPAN = "struct<kind:string,start:int,end:int,value:string>"
 
 
+def _running_sums(sizes: Column) -> Column:
+    """The sum of all earlier numbers, for each. An array that grows is copied at every step, so it is made in blocks."""
+    begin = lambda at: F.struct(at.cast("int").alias("at"), F.array().cast("array<int>").alias("out"))
+    step = lambda acc, n: F.struct((acc["at"] + n).cast("int").alias("at"), F.concat(acc["out"], F.array(acc["at"])).alias("out"))
+    sums = lambda numbers, first: F.aggregate(numbers, begin(first), step, lambda acc: acc["out"])
+    blocks = F.transform(F.sequence(F.lit(0), F.floor((F.size(sizes) - 1) / BLOCK).cast("int")), lambda i: F.slice(sizes, i * BLOCK + 1, F.lit(BLOCK)))
+    whole = lambda parts: F.flatten(F.zip_with(
+        parts, sums(F.transform(parts, lambda part: total(part).cast("int")), F.lit(0)), sums))
+    return F.when(F.size(sizes) <= BLOCK, sums(sizes, F.lit(0))).otherwise(let(blocks, whole))
+
+
+def _pieces(text: Column) -> Column:
+    """``text`` in pieces for :func:`_cut`: Spark counts the characters of a string from its beginning, which takes long on long texts."""
+    return F.transform(F.sequence(F.lit(0), F.floor(F.length(text) / PIECE).cast("int")), lambda i: F.substring(text, i * PIECE + 1, F.lit(PIECE)))
+
+
+def _cut(pieces: Column, start: Column, size: Column) -> Column:
+    """The part of the text of these pieces that begins at ``start``."""
+    first, last = (F.floor(at / PIECE).cast("int") for at in (start, start + size))
+    return F.substring(F.array_join(F.slice(pieces, first + 1, last - first + 1), ""), start - first * PIECE + 1, size)
+
+
 def found(text: Column, kind: str, pattern: str) -> Column:
     """All matches, leftmost first and without overlap, with their places in code points (end exclusive)."""
 
     def placed(matches: Column, gaps: Column) -> Column:
-        start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("out"))
-
-        def step(acc: Column, i: Column) -> Column:
-            begin = acc["at"] + F.length(F.get(gaps, i))
-            value = F.get(matches, i)
-            return let(begin, lambda b: F.struct((b + F.length(value)).alias("at"), F.concat(acc["out"], F.array(F.struct(
-                F.lit(kind).alias("kind"), b.alias("start"), (b + F.length(value)).alias("end"), value.alias("value")))).alias("out")))
-
-        return F.aggregate(F.sequence(F.lit(0), F.size(matches) - 1), start, step, lambda acc: acc["out"])
+        gap = lambda i: F.length(F.get(gaps, i))
+        return let(_running_sums(F.transform(matches, lambda value, i: gap(i) + F.length(value))), lambda before: F.transform(
+            matches, lambda value, i: F.struct(
+                F.lit(kind).alias("kind"), (F.get(before, i) + gap(i)).alias("start"),
+                (F.get(before, i) + gap(i) + F.length(value)).alias("end"), value.alias("value"))))
 
     none = F.array().cast(f"array<{SPAN}>")
     return let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda m: F.when(F.size(m) == 0, none).otherwise(
@@ -125,18 +153,27 @@ def _overlap(a: Column, b: Column) -> Column:
     return (a["start"] < b["end"]) & (b["start"] < a["end"])
 
 
-def _beside(text: Column, strict: Column) -> Column:
-    """``text`` with line ends in place of the strict spans: all else keeps its place, and no pattern reaches across."""
-    begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+def _replaced(text: Column, spans: Column, mark: Callable[[Column, Column, Column], Column]) -> Column:
+    """``text`` with ``mark(span, start, end)`` in place of each of the ``spans``, which may overlap.
 
-    def step(acc: Column, s: Column) -> Column:
-        start = F.greatest(acc["at"], s["start"])
-        return F.struct(F.greatest(acc["at"], s["end"]).alias("at"), F.concat(
-            acc["out"], F.substring(text, acc["at"] + 1, start - acc["at"]), F.repeat(F.lit("\n"), s["end"] - start)).alias("out"))
+    With the ends sorted as well, the text before the nth span is free exactly if the n-1 lowest ends lie before it.
+    """
+    def joined(v: Column) -> Column:
+        def piece(s: Column, i: Column) -> Column:
+            last = F.coalesce(F.get(v["ends"], i - 1), F.lit(0))
+            return F.concat(F.when(s["start"] > last, _cut(v["pieces"], last, s["start"] - last)).otherwise(""),
+                            mark(s, F.greatest(s["start"], last), F.get(v["ends"], i)))
+
+        return F.concat(F.array_join(F.transform(v["spans"], piece), ""), F.substring(text, F.array_max(v["ends"]) + 1, F.length(text)))
 
-    ordered = F.sort_array(F.transform(strict, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))))
-    return F.when(F.size(strict) == 0, text).otherwise(F.aggregate(
-        ordered, begin, step, lambda acc: F.concat(acc["out"], F.substring(text, acc["at"] + 1, F.length(text)))))
+    ordered = F.sort_array(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
+    parts = F.struct(ordered.alias("spans"), F.sort_array(F.transform(spans, lambda s: s["end"])).alias("ends"), _pieces(text).alias("pieces"))
+    return F.when(F.size(spans) == 0, text).otherwise(let(parts, joined))
+
+
+def _beside(text: Column, strict: Column) -> Column:
+    """``text`` with line ends in place of the strict spans: all else keeps its place, and no pattern reaches across."""
+    return _replaced(text, strict, lambda s, start, end: F.repeat(F.lit("\n"), end - start))
 
 
 def _parts(match: Column, kind: str) -> Column:
@@ -153,7 +190,8 @@ def _parts(match: Column, kind: str) -> Column:
 
         return F.concat(F.array(match), F.flatten(F.transform(groups, from_group)))
 
-    return F.when(match["value"].rlike("[0-9][^0-9]+[0-9]"), let(found(match["value"], kind, "[0-9]++"), runs)).otherwise(F.array(match))
+    several = match["value"].rlike("[0-9][^0-9]+[0-9]") & ~match["value"].rlike(AMOUNT) & ~match["value"].rlike(DATE)
+    return F.when(several, let(found(match["value"], kind, "[0-9]++"), runs)).otherwise(F.array(match))
 
 
 def candidates(text: Column, strict: Column) -> Column:
@@ -167,10 +205,10 @@ def candidates(text: Column, strict: Column) -> Column:
         return F.concat(found(rest, "email", WIDE["email"]), found(rest, "email", CHAINED), *map(numbers, PARTS))
 
     free = F.array_distinct(let(_beside(text, strict), proposed))
-    return F.transform(free, lambda c: F.struct(
+    return let(F.struct(free.alias("spans"), _pieces(text).alias("pieces")), lambda v: F.transform(v["spans"], lambda c: F.struct(
         *(c[x].alias(x) for x in ("kind", "start", "end", "value")),
-        F.substring(text, F.greatest(c["start"] - CONTEXT, F.lit(0)) + 1, F.least(c["start"], F.lit(CONTEXT))).alias("before"),
-        F.substring(text, c["end"] + 1, F.lit(CONTEXT)).alias("after")))
+        _cut(v["pieces"], F.greatest(c["start"] - CONTEXT, F.lit(0)), F.least(c["start"], F.lit(CONTEXT))).alias("before"),
+        _cut(v["pieces"], c["end"], F.lit(CONTEXT)).alias("after"))))
 
 
 def _impossible(c: Column) -> Column:
@@ -178,13 +216,21 @@ def _impossible(c: Column) -> Column:
     value, digits = c["value"], _digits(c["value"])
     groups = F.regexp_extract_all(value, F.lit("[0-9]+"), F.lit(0))
     in_word = c["before"].rlike("[A-Za-z0-9]$") | c["after"].rlike("^[A-Za-z0-9]")
-    date = value.rlike(r"^(?:(?:19|20)[0-9]{2}([./-])[01]?[0-9]\1[0-3]?[0-9]|[0-3]?[0-9]([./-])[0-3]?[0-9]\2(?:19|20)[0-9]{2})$")
+    date = value.rlike(DATE)
     return (F.when(c["kind"] == "email", ~value.rlike(r"(?i)(?:\.|\x20dot\x20|[\[({]dot[\])}])\x20?[a-z][a-z0-9-]+$"))
             .when(c["kind"] == "ip", (F.size(groups) != 4) | ~_valid("ip", F.array_join(groups, ".")))
             .when(c["kind"] == "card", in_word | ~F.call_function("luhn_check", digits))
             .otherwise(in_word | date | (F.length(digits) > 15)))
 
 
+def _ordinary(c: Column) -> Column:
+    """Whether a candidate is a number of another sort: announced as one, an amount, or a list of numbers."""
+    amount = c["value"].rlike(AMOUNT) & ~c["before"].rlike(r"[0-9][\x20.]?$") & ~c["after"].rlike(r"^[\x20.]?[0-9]")
+    cue = F.lower(c["before"]).rlike(CUES["phone"])
+    return (F.when(c["kind"] == "email", False).when(c["kind"] == "ip", c["value"].rlike(r"[0-9][.,]\x20"))
+            .otherwise(c["before"].rlike(ANNOUNCED) | (amount & ~cue)))
+
+
 def features(c: Column) -> list[Column]:
     """What the trees see of a candidate: its kind, its format and its context."""
     value, around = c["value"], F.lower(F.concat(c["before"], F.lit(" "), c["after"]))
@@ -195,7 +241,7 @@ def features(c: Column) -> list[Column]:
         F.array_position(F.array(*map(F.lit, KINDS)), c["kind"]), F.length(value), F.length(digits), F.size(groups),
         F.coalesce(F.array_max(groups), F.lit(0)), F.coalesce(F.get(groups, F.size(groups) - 1), F.lit(0)),
         F.coalesce(F.get(groups, F.lit(0)), F.lit(0)), F.size(F.array_distinct(F.split(digits, ""))),
-        F.regexp_count(value, F.lit(r"[\[({]")), F.regexp_count(value, F.lit(r"[/:]")), F.regexp_count(value, F.lit(r"\.")),
+        F.regexp_count(value, F.lit(r"[\[({]")), F.regexp_count(value, F.lit(r"[/:]")), F.regexp_count(value, F.lit(r"\.|\bdot\b")),
         F.length(F.regexp_extract(value, r"([A-Za-z]*)$", 1)), F.call_function("luhn_check", digits), own_cue, around.rlike(CUES["other"]),
     ]
     return [F.coalesce(x.cast("double"), F.lit(0.0)) for x in columns]
@@ -205,7 +251,8 @@ def _disguised(s: Column) -> Column:
     """A strict span rewritten as people write it to be read by people only."""
     value = s["value"]
     even = F.pmod(F.xxhash64(value), F.lit(2)) == 0
-    at, dot = F.when(even, " at ").otherwise("[at]"), F.when(even, ".").otherwise(" dot ")
+    spelled = F.pmod(F.xxhash64(value), F.lit(4)) > 1
+    at, dot = F.when(even, " at ").otherwise("[at]"), F.when(spelled, " dot ").otherwise(".")
     name, host = F.substring_index(value, "@", 1), F.substring_index(value, "@", -1)
     joint = F.when(even, ".").otherwise(" / ")
     return (F.when(s["kind"] == "email", F.concat(name, at, F.replace(host, F.lit("."), dot)))
@@ -255,7 +302,7 @@ def training_examples(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         # "See you at noon" is no address, nor is "see you at example.com", made with a host of the document.
         host = F.substring_index(F.get(F.filter(strict, lambda s: s["kind"] == "email"), F.lit(0))["value"], "@", -1)
         sited = lambda c: F.when(c["kind"] == "email", F.regexp_replace(c["value"], F.lit(r"(?<=\x20at\x20).*$"), host))
-        negative = F.transform(F.filter(candidates(text, strict), _impossible), lambda c: F.struct(
+        negative = F.transform(F.filter(candidates(text, strict), lambda c: _impossible(c) | _ordinary(c)), lambda c: F.struct(
             c["kind"].alias("kind"), F.coalesce(sited(c), c["value"]).alias("value"),
             c["before"].alias("before"), c["after"].alias("after"), F.lit(0.0).alias("label")))
         return F.concat(positive, negative)
@@ -265,20 +312,45 @@ def training_examples(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         TRAINING_EXAMPLES)
 
 
+def made_examples(spark: SparkSession) -> DataFrame:
+    """Invented examples of every kind: data in other forms, and ordinary numbers and phrases that look like it."""
+    part = lambda salt, n: F.pmod(F.xxhash64(F.lit(salt), "id"), F.lit(n)).cast("int")
+    digits = lambda salt, n: F.lpad(part(salt, 10**n).cast("string"), n, "0")
+    pick = lambda salt, *texts: F.element_at(F.array(*map(F.lit, texts)), part(salt, len(texts)) + 1)
+    head = F.concat(F.lit("4"), digits("a", 7), digits("b", 7))
+    checked = F.filter(F.transform(F.sequence(F.lit(0), F.lit(9)), lambda d: F.concat(head, d.cast("string"))), lambda n: F.call_function("luhn_check", n))[0]
+    groups = F.array(*(part(x, 256).cast("string") for x in "cdef"))
+    good = {"email": (F.concat(pick("g", "jo", "ann.li", "kim7", "b_ray", "info"), F.lit("@"), pick("h", "mail", "post7", "my-site", "uni.example"), pick("j", ".com", ".org", ".net")),
+                      pick("k", "write to ", "mail: ", "I am ", "ask for ")),
+            "ip": (F.array_join(groups, "."), pick("k", "server ", "from ", "client at ", "it is ")),
+            "card": (checked, pick("k", "card ", "pay with ", "mine is ", "use ")),
+            "phone": (F.when(part("i", 2) == 0, F.concat_ws(" ", F.lit("+1"), digits("l", 3), digits("m", 3), digits("n", 4))).otherwise(
+                F.concat(F.lit("+1 ("), digits("l", 3), F.lit(") "), digits("m", 3), F.lit("-"), digits("n", 4))), pick("k", "call ", "phone: ", "reach me on ", "try "))}
+    bad = {"email": (F.concat(pick("o", "back", "meet", "look", "arrive"), F.lit(" at "), pick("p", "noon", "home", "work.", "the")), F.lit("we ")),
+           "ip": (F.concat_ws(", ", digits("q", 1), digits("r", 1), digits("s", 2), digits("t", 2)), pick("k", "see pages ", "rev ", "steps ", "in ")),
+           "card": (F.concat_ws(" ", digits("q", 4), digits("r", 4), digits("s", 4), digits("t", 4)), pick("k", "order ", "token ", "sum ", "no. ")),
+           "phone": (F.when(part("u", 2) == 0, F.concat_ws(" ", part("q", 9) + 1, digits("r", 3), digits("s", 3), digits("t", 3))).otherwise(
+               F.concat_ws(" ", F.lit("978"), digits("q", 1), digits("r", 2), digits("s", 6), digits("t", 1))), pick("k", "has ", "ISBN ", "about ", "invoice "))}
+    rows = []
+    for label, made in ((1.0, good), (0.0, bad)):
+        for kind, (value, before) in made.items():
+            span = F.struct(F.lit(kind).alias("kind"), value.alias("value"))
+            rows.append(F.struct(F.lit(kind).alias("kind"), (let(span, _disguised) if label else value).alias("value"), before.alias("before"),
+                                 pick("v", "", " today", ".", ", thanks").alias("after"), F.lit(label).alias("label")))
+    return spark.range(MADE_EXAMPLES).select(F.explode(F.array(*rows)).alias("c")).select(
+        "c", F.col("c.label").alias("label"), F.xxhash64("c.value", "c.before").alias("_order"))
+
+
 def train_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> SpanModel:
-    """Train the trees and calibrate a threshold per kind.
+    """Train the trees and calibrate a threshold per kind, on examples of the corpus and made ones.
 
-    A kind with too few negative examples takes the threshold of all kinds
-    together. One with too few positive examples, or whose precision is never
-    reached, gets none: only its strict spans count.
+    A kind whose precision is never reached gets no threshold: only its strict spans count.
     """
     named = [f"f{i}" for i in range(15)]
-    examples = stored(training_examples(docs, id_col, text_col).select(
+    examples = training_examples(docs, id_col, text_col).unionByName(made_examples(docs.sparkSession))
+    examples = stored(examples.select(
         "label", "_order", F.col("c.kind").alias("kind"), F.array(*features(F.col("c"))).alias("x")), "span_examples")
     examples = examples.withColumn("held_back", F.pmod("_order", F.lit(4)) == 0)
-    labels = {r["label"] for r in examples.filter(~F.col("held_back")).select("label").distinct().collect()}
-    if len(labels) < 2:
-        return SpanModel([], {})
     vectors = VectorAssembler(inputCols=named, outputCol="features").transform(
         examples.filter(~F.col("held_back")).select("label", *(F.col("x")[i].alias(n) for i, n in enumerate(named))))
     fitted = GBTClassifier(maxIter=15, maxDepth=3, stepSize=0.3, seed=7).fit(vectors.coalesce(2))
@@ -288,24 +360,17 @@ def train_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     steps = examples.filter("held_back").groupBy("kind", F.round(model.score(F.col("x")), 2).alias("score")).agg(
         F.sum("label").alias("right"), F.count("*").alias("n")).collect()
     steps.sort(key=lambda r: -r["score"])
-    pooled = [{"score": x} | {c: sum(r[c] for r in steps if r["score"] == x) for c in ("right", "n")}
-              for x in sorted({r["score"] for r in steps}, reverse=True)]
-
     def least_score(rows: list) -> float | None:
+        """Halfway from the last score that keeps the precision to the next one below it, but never under 0."""
         best, right, n = None, 0, 0
-        for row in rows:
+        for row, below in zip(rows, [*rows[1:], None]):
             right, n = right + row["right"], n + row["n"]
             if row["score"] > 0 and right >= PRECISION * n:
-                best = row["score"]
+                best = max(0.0, (row["score"] + below["score"]) / 2) if below else row["score"]
         return best
 
     for kind in KINDS:
-        own = [r for r in steps if r["kind"] == kind]
-        positive = sum(r["right"] for r in own)
-        if positive < LEAST_EXAMPLES:
-            continue
-        few = sum(r["n"] for r in own) - positive < LEAST_EXAMPLES
-        limit = least_score(pooled if few else own)
+        limit = least_score([r for r in steps if r["kind"] == kind])
         if limit is not None:
             model.limits[kind] = limit
     return model
@@ -332,7 +397,7 @@ def personal_spans(text: Column, model: SpanModel) -> Column:
         limits = F.create_map(*(F.lit(x) for kv in model.limits.items() for x in kv))
         rated = F.transform(candidates(text, strict), lambda c: F.struct(
             let(F.array(*features(c)), model.score).alias("score"), c.alias("c")))
-        passed = F.filter(rated, lambda r: r["score"] >= F.coalesce(F.element_at(limits, r["c"]["kind"]), F.lit(float("inf"))))
+        passed = F.filter(rated, lambda r: ~_impossible(r["c"]) & ~_ordinary(r["c"]) & (r["score"] >= F.coalesce(F.element_at(limits, r["c"]["kind"]), F.lit(float("inf")))))
         return let(passed, _apart)
 
     return let(F.coalesce(text, F.lit("")), lambda t: let(strict_spans(t), lambda s: F.struct(
@@ -351,17 +416,8 @@ def detect(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> D
 
 def redacted(text: Column, spans: Column) -> Column:
     """``text`` with every span replaced by its kind in brackets; overlapping spans become one."""
-    ordered = F.sort_array(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
-    begin = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
-
-    def step(acc: Column, s: Column) -> Column:
-        between = F.substring(text, acc["at"] + 1, s["start"] - acc["at"])
-        mark = F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]"))
-        return F.struct(F.greatest(acc["at"], s["end"]).alias("at"), F.when(
-            s["start"] < acc["at"], acc["out"]).otherwise(F.concat(acc["out"], F.array(between, mark))).alias("out"))
-
-    rest = lambda acc: F.concat(F.array_join(acc["out"], ""), F.substring(text, acc["at"] + 1, F.length(text)))
-    return F.when(F.size(ordered) == 0, text).otherwise(F.aggregate(ordered, begin, step, rest))
+    return _replaced(text, spans, lambda s, start, end: F.when(
+        s["start"] == start, F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]"))).otherwise(""))
 
 
 def redact(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -3,6 +3,7 @@
 import hashlib
 import math
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -77,6 +78,41 @@ def test_kinds_without_negative_examples_find_other_forms(spark):
     assert [(s["kind"], s["value"]) for s in row["s"]["added"]] == [("ip", "10[.]0[.]0[.]1")]
 
 
+# Made up for the test: personal data in forms that no strict pattern has, and harmless numbers.
+DISGUISED = {
+    "email": [f"{lead} {name} at {host} dot {end}" for lead, name in (("write to", "jo"), ("I am", "ann.li"), ("mail", "kim7")) for host, end in (("mail", "com"), ("example", "org"))],
+    "ip": [f"{lead} {a}[.]{b}[.]0[.]{a}" for lead in ("server", "it is", "from") for a, b in ((10, 3), (192, 168))],
+    "card": [f"{lead} {number}" for lead in ("card", "my number is") for number in ("4111.1111.1111.1111", "5500 / 0000 / 0000 / 0004", "4012.8888.8888.1881")],
+    "phone": [f"{lead} {number}" for lead in ("call", "phone:", "reach me on") for number in ("555 123 4567", "(415) 555-0132")],
+}
+HARMLESS = [
+    "see art. 12.3.4 below", "rev 3, 4, 5 and 6", "has 1 234 567 890 inhabitants", "ISBN 978 3 16 148410 0", "sum 1200 300 400 500",
+    "pages 3, 4, 5, 6 and 7", "back at noon", "we met at work. Then we left", "on 2024-01-31 at ten", "order 4711 0815 1234 5678", "version 1.2.3",
+    "about 12 345 678 stars", "from 31.12.1999 on", "invoice 2024/000123/77", "1. 2. 3. 4. and so on", "a loss of 1.234.567 this year",
+    *(f"the town has {n} {n + 111} {n + 222} people" for n in range(110, 450, 40)), *(f"order {n} {n + 7} {n}" for n in range(1100, 9000, 900)),
+]
+
+
+def test_ordinary_numbers_stay_and_other_forms_are_found(spark, none):
+    """The corpus is empty, so that nothing but the invented examples teaches the trees."""
+    model = personal_data.train_spans(none)
+    assert set(model.limits) == set(personal_data.KINDS)
+    cases = [(kind, text) for kind, texts in DISGUISED.items() for text in texts] + [(None, text) for text in HARMLESS]
+    rows = spark.createDataFrame(cases, "kind string, t string").select("kind", "t", personal_data.personal_spans(F.col("t"), model)["added"].alias("s")).collect()
+    assert not [(r["t"], r["s"]) for r in rows if r["kind"] is None and r["s"]]
+    missed = [r["t"] for r in rows if r["kind"] and r["kind"] not in {s["kind"] for s in r["s"]}]
+    assert len(missed) <= 2, missed
+
+
+def test_a_text_full_of_addresses_takes_seconds(spark, none):
+    text = "".join(f"jo{i}@mail.example " for i in range(20_000))
+    begin = time.monotonic()
+    row = spark.createDataFrame([(text,)], "t string").select(
+        personal_data.redacted(F.col("t"), personal_data.strict_spans(F.col("t"))).alias("r"),
+        F.size(personal_data.candidates(F.col("t"), personal_data.strict_spans(F.col("t")))).alias("n")).first()
+    assert row["r"].count("[EMAIL] ") == 20_000 and len(row["r"]) == 160_000 and row["n"] == 0 and time.monotonic() - begin < 40
+
+
 def test_neighbouring_numbers_are_proposed_one_by_one(spark):
     # Made up for the test.
     wanted = {"+1 555 123 4567 / 555 987 6543": [("phone", "555 987 6543")],
