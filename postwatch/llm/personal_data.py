@@ -388,20 +388,21 @@ def _apart(rated: Column) -> Column:
         F.exists(acc, lambda s: _overlap(s, r["span"])), acc).otherwise(F.concat(acc, F.array(r["span"]))))
 
 
-def personal_spans(text: Column, model: SpanModel) -> Column:
-    """A struct of ``strict`` spans and ``added`` ones; added spans overlap no other span."""
+def added_spans(text: Column, strict: Column, model: SpanModel) -> Column:
+    """Personal data in other forms, as the model finds it between the strict spans; added spans overlap no other span."""
+    if not model.limits:
+        return F.array().cast(f"array<{SPAN}>")
+    limits = F.create_map(*(F.lit(x) for kv in model.limits.items() for x in kv))
+    rated = F.transform(candidates(text, strict), lambda c: F.struct(
+        let(F.array(*features(c)), model.score).alias("score"), c.alias("c")))
+    passed = F.filter(rated, lambda r: ~_impossible(r["c"]) & ~_ordinary(r["c"]) & (r["score"] >= F.coalesce(F.element_at(limits, r["c"]["kind"]), F.lit(float("inf")))))
+    return let(passed, _apart)
 
-    def choose(strict: Column) -> Column:
-        if not model.limits:
-            return F.array().cast(f"array<{SPAN}>")
-        limits = F.create_map(*(F.lit(x) for kv in model.limits.items() for x in kv))
-        rated = F.transform(candidates(text, strict), lambda c: F.struct(
-            let(F.array(*features(c)), model.score).alias("score"), c.alias("c")))
-        passed = F.filter(rated, lambda r: ~_impossible(r["c"]) & ~_ordinary(r["c"]) & (r["score"] >= F.coalesce(F.element_at(limits, r["c"]["kind"]), F.lit(float("inf")))))
-        return let(passed, _apart)
 
+def personal_spans(text: Column, model: SpanModel) -> Column:
+    """A struct of ``strict`` spans and ``added`` ones."""
     return let(F.coalesce(text, F.lit("")), lambda t: let(strict_spans(t), lambda s: F.struct(
-        s.alias("strict"), choose(s).alias("added"))))
+        s.alias("strict"), added_spans(text, s, model).alias("added"))))
 
 
 def detect(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -421,10 +422,18 @@ def redacted(text: Column, spans: Column) -> Column:
 
 
 def redact(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with the personal data in its texts redacted; a null text stays null."""
+    """``docs`` with the personal data in its texts redacted; a null text stays null.
+
+    Spark resolves nested expressions level by level and gives up after some hundred. So each step is resolved before the
+    next is built on it, and what the steps find travels in the text's own column.
+    """
     model = train_spans(docs, id_col, text_col)
-    text = F.col(text_col)
-    return docs.withColumn(text_col, let(personal_spans(text, model), lambda s: redacted(text, F.concat(s["strict"], s["added"]))))
+    steps = [
+        lambda t: F.struct(t.alias("text"), strict_spans(F.coalesce(t, F.lit(""))).alias("strict")),
+        lambda v: F.struct(v["text"].alias("text"), v["strict"].alias("strict"), added_spans(F.coalesce(v["text"], F.lit("")), v["strict"], model).alias("added")),
+        lambda v: redacted(v["text"], F.concat(v["strict"], v["added"])),
+    ]
+    return reduce(lambda df, step: df.withColumn(text_col, let(F.col(text_col), step)), steps, docs)
 
 
 def _digest(spans: Column) -> Column:

@@ -57,6 +57,16 @@ def test_redaction_replaces_overlapping_spans_once(spark):
     assert row["r"] == "pay [CARD] or write [EMAIL] now"
 
 
+def test_redacted_documents_keep_all_else(spark):
+    # Made up for the test.
+    rows = [(1, "write x@mail.example or jo at mail dot com now", "a"), (2, None, "b"), (2, "nothing here", None), (None, "", "c")]
+    want = [(1, "write [EMAIL] or [EMAIL] now", "a"), *rows[1:]]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, spans string")
+    out = personal_data.redact(docs)
+    assert out.dtypes == docs.dtypes
+    assert sorted(map(tuple, out.collect()), key=str) == sorted(want, key=str)
+
+
 def test_possible_personal_data_is_no_negative_example(spark):
     # Made up for the test.
     text = ("jo at mail dot com; 555 987 6543; 10[.]0[.]0[.]1; 4111.1111.1111.1111; "
