@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from postwatch import jobs
-from postwatch.plans import backlog, flagship
+from postwatch.plans import backlog, flagship, scans
 from run_log import START, Log, job
 
 
@@ -33,6 +33,13 @@ def test_missed_postings_were_in_no_digest(spark):
     assert got == {"a/cut": (4, at(2)), "a/late": (4, at(4)), "a/outage": (6, at(4))}
 
 
+def test_missed_postings_parse_the_listings_of_both_scans_once(spark, monkeypatch):
+    calls, candidates = [], scans.candidates
+    monkeypatch.setattr(scans, "candidates", lambda *args, **named: calls.append(args) or candidates(*args, **named))
+    backlog.missed_postings(*Log(spark).run(0, {"acme": [job("a/1")]}).inputs())
+    assert len(calls) == 1
+
+
 def test_relisted_postings_follow_a_url_that_was_gone(spark):
     log = Log(spark)
     log.run(0, {"acme": [job("a/1"), job("b/1", "Chef"), job("b/2", "Chef")], "zeta": [job("a/9")]})
